@@ -30,6 +30,10 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, bytearray | memoryview):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -88,7 +88,8 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
                    op: str = "max", keys: Sequence[str] = (), inclusive: bool = True,
                    span: tuple[int | None, int | None, int] | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                   min_blocks: int | None = None) -> DataFrame:
+                   min_blocks: int | None = None,
+                   blocks: Sequence[str] | None = None) -> DataFrame:
     """Add ``out``: ``op`` over ``value`` of the rows with the same ``keys`` that come before
     (``inclusive=False``) or up to and including (``inclusive=True``) each row in ``order``.
 
@@ -97,30 +98,38 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
     the one cut into blocks. ``span`` is ``(min, max, rows)`` of that column if the caller
     already knows it (for example from the raw scan, before a shuffle); otherwise it is
     computed with one small aggregate. Key columns must not be null.
+    ``blocks`` names columns that already cut the order into contiguous blocks (a prefix
+    of ``order``, for example a log file name); then no block width is computed.
     An empty exclusive prefix is null for ``max``/``min`` and 0 for ``sum``/``count``.
     """
     keys = list(keys)
     order = list(order)
-    lead = order[0]
-    if min_blocks is None:
-        min_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    if span is None:
-        span = span_of(df, lead)
-    width = block_width(span, rows_per_block, min_blocks)
-    val = value if value is not None else lead
-
-    part = df.withColumn(_BLOCK, block_of(lead, width))
-
-    blocks = part.groupBy(*keys, _BLOCK).agg(_fold(op, val).alias(_WITHIN))
-    carry_w = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(*keys, _BLOCK, _carry_fold(op, _WITHIN).over(carry_w).alias(_CARRY))
+    val = value if value is not None else order[0]
+    if blocks:
+        block_cols = list(blocks)
+        part = df
+    else:
+        lead = order[0]
+        if min_blocks is None:
+            min_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+        if span is None:
+            span = span_of(df, lead)
+        width = block_width(span, rows_per_block, min_blocks)
+        block_cols = [_BLOCK]
+        part = df.withColumn(_BLOCK, block_of(lead, width))
+
+    folded = part.groupBy(*keys, *block_cols).agg(_fold(op, val).alias(_WITHIN))
+    carry_w = (Window.partitionBy(*keys).orderBy(*block_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = folded.select(*keys, *block_cols,
+                          _carry_fold(op, _WITHIN).over(carry_w).alias(_CARRY))
 
     upper = Window.currentRow if inclusive else -1
-    inner_w = (Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    inner_w = (Window.partitionBy(*keys, *block_cols).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, upper))
     inner_fold = F.count(F.lit(1)) if op == "count" else _fold(op, val)
     scanned = part.withColumn(_WITHIN, inner_fold.over(inner_w))
 
-    joined = scanned.join(carry, on=[*keys, _BLOCK], how="left")
+    joined = scanned.join(carry, on=[*keys, *block_cols], how="left")
     result = joined.withColumn(out, _combine(op, F.col(_CARRY), F.col(_WITHIN)))
-    return result.drop(_BLOCK, _CARRY, _WITHIN)
+    return result.drop(_CARRY, _WITHIN, *([] if blocks else [_BLOCK]))

@@ -44,6 +44,8 @@ SELECT line_id, pos, word,
 FROM t
 """
 
+TEXT_LINES_SQL = "SELECT file, line_no, value FROM word_lines"
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_lines")
