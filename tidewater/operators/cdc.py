@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.prefix import ordered_prefix
+from tidewater.operators.records import distinct_records
 from tidewater.schemas import CHANGE_EVENT
 
 CHANGE_COLUMNS = ("op", "id", "before", "after", "file", "pos", "row", "is_snapshot", "ts_ms")
@@ -49,7 +50,7 @@ def change_rows(events: DataFrame, db: str = "ops", table: str = "t1") -> DataFr
         F.col("__ev.source.row").alias("row"),
         (~F.col("__ev.source.snapshot").eqNullSafe(F.lit("false"))).alias("is_snapshot"),
         F.col("__ev.ts_ms").alias("ts_ms"))
-    return rows.dropDuplicates(["file", "pos", "row", "id"])
+    return distinct_records(rows, ["file", "pos", "row", "id"])
 
 
 def log_order() -> Column:

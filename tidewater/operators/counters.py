@@ -37,6 +37,7 @@ def reshard_union(saved: DataFrame, n: int, checkpoint: str = "checkpoint_id") -
 
 def restored_starts(saved: DataFrame, n: int, checkpoint: str = "checkpoint_id") -> DataFrame:
     """``(shard, start)`` for shards ``0..n-1`` from the latest checkpoint, dealt out."""
-    latest = saved.where(F.col(checkpoint) == saved.select(F.max(checkpoint)).scalar())
+    newest = saved.agg(F.max(checkpoint).alias(checkpoint))
+    latest = saved.join(newest, checkpoint, "left_semi")
     split = reshard_split(latest, n, checkpoint)
     return split.select("shard", F.col("cnt").alias("start"))

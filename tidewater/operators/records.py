@@ -12,10 +12,16 @@ def distinct_records(df: DataFrame, key: str | Sequence[str] = "seq") -> DataFra
     """One row per record id. Copies are exact, so which copy survives does not matter.
 
     Plans as a partial (map-side) de-duplication and one shuffle on the id, which spreads
-    evenly because ids are unique per record.
+    evenly because ids are unique per record. Written as a grouped ``first`` rather than
+    ``dropDuplicates``: the plan is the same hash aggregate, and Spark 4.1 mis-plans
+    ``exceptAll`` over a window above ``dropDuplicates``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).distinct()
+    agg = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+    return agg.select(*df.columns)
 
 
 def non_null(*columns: str) -> Column:

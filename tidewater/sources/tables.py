@@ -24,13 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = 1, glob: str | None = None) -> DataFrame:
     """Read a folder of parquet files of table ``name`` as a stream, with its declared schema.
 
-    ``pathGlobFilter`` keeps other tables that share the folder out of the stream.
+    Files are taken in arrival (modification) order, ``max_files_per_trigger`` per
+    micro-batch. ``glob`` (default ``<name>*.parquet``) keeps other tables that share the
+    folder out of the stream.
     """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", glob or f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
