@@ -162,6 +162,10 @@ SELECT id, min(ts) AS session_start, max(ts) + 10000 AS session_end,
 FROM s GROUP BY id, sid
 """
 
+READINGS_STREAM_INGEST_SQL = (
+    "SELECT DISTINCT seq, batch_id, arrived_at, id, ts, vc FROM readings "
+    "WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL")
+
 _ID_VC = "SELECT DISTINCT seq, id, ts, vc FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL"
 
 SENSOR_LEVEL_REDUCE_SQL = f"""
