@@ -14,17 +14,35 @@ from pyspark.sql import types as T
 
 from tidewater.functions.render import window_report
 from tidewater.operators import evictors, triggers, windows
+from tidewater.operators.cdc import CHANGE_COLUMNS
 from tidewater.operators.counters import restored_starts
 from tidewater.operators.lines import messages, parse_lines, readings_from_lines
 from tidewater.operators.records import non_null
 from tidewater.operators.words import tokenize
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, read_table_stream
-from tidewater.streaming import event_time
+from tidewater.streaming import cdc as cdc_stream
+from tidewater.streaming import event_time, sinks
+from tidewater.streaming import words as word_stream
 from tidewater.streaming.ingest import land_feed, landed
 from tidewater.streaming.runtime import run_available
 from tidewater.streaming.stateful import running_fold_stream
 
+# DuckDB references for the sink jobs (Asia/Shanghai is UTC+8 without daylight saving).
+HOURLY_FILE_SINK_SQL = r"""
+SELECT strftime(arrived_at::TIMESTAMP + INTERVAL 8 HOUR, '%Y-%m-%d %H') AS bucket,
+       'WaterSensor{id=''' || coalesce(id, 'null') || ''', ts=' || coalesce(ts::VARCHAR, 'null')
+       || ', vc=' || coalesce(vc::VARCHAR, 'null') || '}' AS value
+FROM (SELECT DISTINCT seq, arrived_at, id, ts, vc FROM readings)
+"""
+
+DATABASE_APPEND_LOAD_SQL = "SELECT id, ts, vc FROM readings"
+
+DATABASE_EXACTLY_ONCE_LOAD_SQL = """
+SELECT DISTINCT seq, id, ts, vc FROM readings
+WHERE batch_id NOT IN (SELECT batch_id FROM sink_commits WHERE query_name = 'water_sensor_load')
+"""
+
 
 @dataclass
 class Run:
@@ -275,3 +293,149 @@ def topic_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = _stream_job(spark, _lines_stream(spark, data_dir), "topic_window_report_stream",
                           10_000, 5_000, _reports)
     return messages(reports, "ws_report", value="report", key="id")
+
+
+# --- change data capture ----------------------------------------------------------------
+
+
+def run_cdc(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> str:
+    """Run the change pipeline over the change feed in ``source``; returns its output root."""
+    stream = read_table_stream(spark, source, "change_feed", glob=glob)
+    cdc_stream.cdc_pipeline(stream, run.out("cdc"), run.checkpoint)
+    return run.out("cdc")
+
+
+def cdc_change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed change rows ingested by the change stream (invalid records quarantined)."""
+    root = run_cdc(spark, data_dir, new_run(spark, "cdc_change_ingest"))
+    return cdc_stream.change_table(spark, root).select(*CHANGE_COLUMNS)
+
+
+def cdc_upsert_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed target table the change stream keeps merged."""
+    root = run_cdc(spark, data_dir, new_run(spark, "cdc_upsert_target"))
+    return cdc_stream.current_rows(spark, root)
+
+
+def cdc_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows per name, emptied groups deleted, as stored by the change stream."""
+    root = run_cdc(spark, data_dir, new_run(spark, "cdc_group_count"))
+    return cdc_stream.group_counts(spark, root)
+
+
+# --- word counts ----------------------------------------------------------------------
+
+
+def word_count_batch_mode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming word count run over bounded input to completion: final totals only."""
+    run = new_run(spark, "word_count_batch_mode_stream")
+    lines = read_table_stream(spark, data_dir, "word_lines")
+    word_stream.final_word_totals(lines, run.out("totals"), run.checkpoint)
+    return spark.read.parquet(run.out("totals")).select("word", "cnt")
+
+
+def count_words_checkpointed(spark: SparkSession, source: str, run: Run,
+                             glob: str | None = None) -> DataFrame:
+    """One run of the restartable word count over the files now in ``source``."""
+    lines = read_table_stream(spark, source, "word_lines", glob=glob)
+    word_stream.checkpointed_word_totals(lines, run.out("totals"), run.checkpoint)
+    return word_stream.stored_totals(spark, run.out("totals"))
+
+
+def word_count_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals stored by the restartable word count (one run)."""
+    return count_words_checkpointed(spark, data_dir, new_run(spark, "word_count_checkpointed"))
+
+
+# --- sinks ----------------------------------------------------------------------------
+
+
+def write_hourly_files(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> DataFrame:
+    """One run of the hourly text sink over the readings now in ``source``."""
+    stream = _dedup(read_table_stream(spark, source, "readings", glob=glob))
+    sinks.hourly_file_sink(sinks.sensor_text_lines(stream), run.out("files"), run.checkpoint)
+    return sinks.read_hourly_files(spark, run.out("files"))
+
+
+def hourly_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings as text lines in hourly folders by local arrival hour, read back."""
+    return write_hourly_files(spark, data_dir, new_run(spark, "hourly_file_sink"))
+
+
+def roll_parts_compaction(spark: SparkSession, data_dir: str, max_bytes: int = 64 * 1024) -> DataFrame:
+    """Sink the readings into hourly folders, then rewrite the closed buckets into size-bounded
+    ``part-<n>.log`` files; returns the bytes per (bucket, part)."""
+    run = new_run(spark, "roll_parts_compaction")
+    lines = write_hourly_files(spark, data_dir, run)
+    return sinks.roll_parts(spark, lines, run.out("compacted"), max_bytes=max_bytes)
+
+
+def _publish(spark: SparkSession, data_dir: str, job: str, key: str | None,
+             with_ids: bool = False, dedup: bool = True,
+             skip_null: bool = True) -> tuple[Run, DataFrame]:
+    run = new_run(spark, job)
+    stream = read_table_stream(spark, data_dir, "sensor_lines")
+    if dedup:
+        stream = _dedup(stream)
+    lines = stream.where(F.col("value").isNotNull()) if skip_null else stream
+    msgs = messages(lines, "ws", key=key, keep=("seq", "arrived_at"))
+    if with_ids:
+        msgs = sinks.with_record_id(msgs, "seq")
+    msgs = msgs.withColumnRenamed("arrived_at", "timestamp")
+    sinks.topic_sink(msgs, run.checkpoint, topic_dir=run.out("topic"))
+    return run, sinks.read_topic_folder(spark, run.out("topic"))
+
+
+def topic_write_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unkeyed messages on topic ``ws``, one per line, as the topic holds them."""
+    _, topic = _publish(spark, data_dir, "topic_write_values", None)
+    return topic.select("topic", "key", "value")
+
+
+def topic_write_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages on topic ``ws`` keyed by the first comma-separated field."""
+    _, topic = _publish(spark, data_dir, "topic_write_keyed", "first_field")
+    return topic.select("topic", "key", "value")
+
+
+def topic_deliver_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A producer that resends (every copy in the feed is published) tags messages with the
+    record id; the consumer drops copies by that id and lands each record once."""
+    run, _ = _publish(spark, data_dir, "topic_deliver_once", None, with_ids=True, dedup=False,
+                      skip_null=False)
+    consumed = spark.readStream.schema(sinks.read_topic_folder(spark, run.out("topic")).schema) \
+        .parquet(run.out("topic"))
+    with_id = consumed.select(sinks.header_value("record_id").cast("bigint").alias("record_id"),
+                              F.decode("value", "UTF-8").alias("value"), "timestamp")
+    land_feed(with_id, {run.out("consumed"): lambda df: df.drop("timestamp")},
+              run.out("consumer-checkpoint"), key="record_id", arrival="timestamp")
+    return landed(spark, run.out("consumed")).select("record_id", "value")
+
+
+def topic_read_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the topic from the earliest offset, value decoded as UTF-8 text.
+
+    The line table stands for the topic (``seq`` is the offset); a Kafka topic is read with
+    ``sources.topics.read_topic``.
+    """
+    run = new_run(spark, "topic_read_earliest")
+    stream = read_table_stream(spark, data_dir, "sensor_lines")
+    records = stream.select(F.col("seq"), F.encode("value", "UTF-8").alias("raw"), "arrived_at")
+    decoded = records.select("seq", F.decode("raw", "UTF-8").alias("value"), "arrived_at")
+    land_feed(decoded, {run.out("records"): lambda df: df.select("seq", "value")}, run.checkpoint)
+    return landed(spark, run.out("records")).select("seq", "value")
+
+
+def database_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the plain JDBC sink inserts: every delivered reading, copies included.
+    ``sinks.jdbc_append_stream`` performs the inserts against a database."""
+    return read_table(spark, data_dir, "readings").select("id", "ts", "vc")
+
+
+def database_exactly_once_load(spark: SparkSession, data_dir: str,
+                               query: str = "water_sensor_load") -> DataFrame:
+    """The rows the exactly-once JDBC load adds: each record once, from batches not yet
+    logged as committed. ``sinks.jdbc_exactly_once_batch`` applies a micro-batch."""
+    readings = read_table(spark, data_dir, "readings")
+    commits = read_table(spark, data_dir, "sink_commits")
+    return sinks.uncommitted_records(readings, commits, query)
