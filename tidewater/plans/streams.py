@@ -196,12 +196,12 @@ def word_count_unbounded_stream(spark: SparkSession, data_dir: str) -> DataFrame
 _PANE_OUT = ("id", "window_start", "window_end", "cnt", "total")
 
 
-def _readings_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
+def readings_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
     stream = read_table_stream(spark, source, "readings", glob=glob)
     return _dedup(stream).where(non_null("id", "ts", "vc")).select("seq", "id", "ts", "vc")
 
 
-def _lines_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
+def lines_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
     stream = read_table_stream(spark, source, "sensor_lines", glob=glob)
     return readings_from_lines(_dedup(stream), keep=("seq",))
 
@@ -218,14 +218,14 @@ def windowed_counts(spark: SparkSession, stream: DataFrame, run: Run, delay_ms:
 def readings_window_count_sum_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s window, count and sum of readings a 5 s watermark keeps (stream)."""
     run = new_run(spark, "readings_window_count_sum_watermarked")
-    return windowed_counts(spark, _readings_stream(spark, data_dir), run, 5_000)
+    return windowed_counts(spark, readings_stream(spark, data_dir), run, 5_000)
 
 
 def readings_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-data side table the watermarked window stream writes."""
     run = new_run(spark, "readings_late_rows")
     agg = windows.window_count_sum
-    event_time.event_time_windows(_readings_stream(spark, data_dir), run.out("panes"),
+    event_time.event_time_windows(readings_stream(spark, data_dir), run.out("panes"),
                                   run.checkpoint, 10_000, 5_000, agg)
     return event_time.late_rows(spark, run.out("panes")) \
         .select("seq", "id", "ts", "window_start", "max_seen_ms")
@@ -251,29 +251,29 @@ def _trigger_job(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
 
 def readings_trigger_count_or_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-or-close trigger over the readings stream, early rows emitted while open."""
-    return _trigger_job(spark, _readings_stream(spark, data_dir), "readings_trigger_count_or_close")
+    return _trigger_job(spark, readings_stream(spark, data_dir), "readings_trigger_count_or_close")
 
 
 def window_event_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-or-close trigger over the parsed line feed, early rows emitted while open."""
-    return _trigger_job(spark, _lines_stream(spark, data_dir), "window_event_trigger_job")
+    return _trigger_job(spark, lines_stream(spark, data_dir), "window_event_trigger_job")
 
 
 def window_count_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-two-arrivals evictor over the parsed line feed, no allowed disorder."""
-    return _stream_job(spark, _lines_stream(spark, data_dir), "window_count_evictor_job",
+    return _stream_job(spark, lines_stream(spark, data_dir), "window_count_evictor_job",
                        10_000, 0, lambda p: evictors.evict_count(p, 2)).select(*_PANE_OUT)
 
 
 def window_time_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-seconds-from-newest evictor over 20 s windows of the parsed line feed."""
-    return _stream_job(spark, _lines_stream(spark, data_dir), "window_time_evictor_job",
+    return _stream_job(spark, lines_stream(spark, data_dir), "window_time_evictor_job",
                        20_000, 0, lambda p: evictors.evict_time(p, 10_000)).select(*_PANE_OUT)
 
 
 def window_delta_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta evictor (threshold 2 below the last arrival) over the parsed line feed."""
-    return _stream_job(spark, _lines_stream(spark, data_dir), "window_delta_evictor_job",
+    return _stream_job(spark, lines_stream(spark, data_dir), "window_delta_evictor_job",
                        10_000, 0, lambda p: evictors.evict_delta(p, 2)).select(*_PANE_OUT)
 
 
@@ -284,13 +284,13 @@ def _reports(panes: DataFrame) -> DataFrame:
 
 def window_custom_watermark_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report line per pane under the hand-written 5 s watermark (stream)."""
-    return _stream_job(spark, _lines_stream(spark, data_dir),
+    return _stream_job(spark, lines_stream(spark, data_dir),
                        "window_custom_watermark_report_job", 10_000, 5_000, _reports)
 
 
 def topic_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report messages for topic ``ws_report``, keyed by sensor id (stream)."""
-    reports = _stream_job(spark, _lines_stream(spark, data_dir), "topic_window_report_stream",
+    reports = _stream_job(spark, lines_stream(spark, data_dir), "topic_window_report_stream",
                           10_000, 5_000, _reports)
     return messages(reports, "ws_report", value="report", key="id")
 
