@@ -208,3 +208,18 @@ def test_change_feed_current_table_and_counts(spark):
         final[r["name"]] = r["cnts"]
     assert {k: v for k, v in final.items() if v} == counts
     assert final["a"] == 0
+
+
+def test_text_scan_numbers_lines_across_splits(spark, tmp_path):
+    from tidewater.sources.text import text_scan
+    lines = ["first", "", "  two spaces", "tab\there", "carriage\r", "last line"] * 400
+    path = tmp_path / "notes.txt"
+    path.write_bytes("\n".join(lines).encode("utf-8"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = text_scan(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = sorted((r["line_no"], r["value"]) for r in rows)
+    assert got == [(i + 1, v) for i, v in enumerate(lines)]

@@ -50,7 +50,7 @@ def change_rows(events: DataFrame, db: str = "ops", table: str = "t1") -> DataFr
         F.col("__ev.source.row").alias("row"),
         (~F.col("__ev.source.snapshot").eqNullSafe(F.lit("false"))).alias("is_snapshot"),
         F.col("__ev.ts_ms").alias("ts_ms"))
-    return distinct_records(rows, ["file", "pos", "row", "id"])
+    return distinct_records(rows, ["file", "pos", "row", "id"], exact_copies=False)
 
 
 def log_order() -> Column:

@@ -89,7 +89,8 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
                    span: tuple[int | None, int | None, int] | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                    min_blocks: int | None = None,
-                   blocks: Sequence[str] | None = None) -> DataFrame:
+                   blocks: Sequence[str] | None = None,
+                   drop_copies: bool = False) -> DataFrame:
     """Add ``out``: ``op`` over ``value`` of the rows with the same ``keys`` that come before
     (``inclusive=False``) or up to and including (``inclusive=True``) each row in ``order``.
 
@@ -101,7 +102,13 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
     ``blocks`` names columns that already cut the order into contiguous blocks (a prefix
     of ``order``, for example a log file name); then no block width is computed.
     An empty exclusive prefix is null for ``max``/``min`` and 0 for ``sum``/``count``.
+
+    ``drop_copies`` removes rows whose ``order`` repeats the previous row's (records
+    delivered twice). Copies sit next to each other after the block sort, so this costs no
+    extra shuffle; it is allowed for ``max``/``min`` only, where a copy cannot change a fold.
     """
+    if drop_copies and op not in ("max", "min"):
+        raise ValueError("drop_copies needs an idempotent fold (max or min)")
     keys = list(keys)
     order = list(order)
     val = value if value is not None else order[0]
@@ -129,6 +136,12 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
                .rowsBetween(Window.unboundedPreceding, upper))
     inner_fold = F.count(F.lit(1)) if op == "count" else _fold(op, val)
     scanned = part.withColumn(_WITHIN, inner_fold.over(inner_w))
+    if drop_copies:
+        ordered = Window.partitionBy(*keys, *block_cols).orderBy(*order)
+        same = F.lit(True)
+        for c in order:
+            same = same & F.lag(c).over(ordered).eqNullSafe(F.col(c))
+        scanned = scanned.withColumn("__copy", same).where(~F.col("__copy")).drop("__copy")
 
     joined = scanned.join(carry, on=[*keys, *block_cols], how="left")
     result = joined.withColumn(out, _combine(op, F.col(_CARRY), F.col(_WITHIN)))

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, key: str | Sequence[str] = "seq") -> DataFrame:
-    """One row per record id. Copies are exact, so which copy survives does not matter.
-
-    Plans as a partial (map-side) de-duplication and one shuffle on the id, which spreads
-    evenly because ids are unique per record. Written as a grouped ``first`` rather than
-    ``dropDuplicates``: the plan is the same hash aggregate, and Spark 4.1 mis-plans
-    ``exceptAll`` over a window above ``dropDuplicates``.
+def distinct_records(df: DataFrame, key: str | Sequence[str] = "seq",
+                     exact_copies: bool = True) -> DataFrame:
+    """One row per record id.
+
+    When copies of a record are exact (the feed resends whole records), a row-level
+    ``distinct`` is the same as keeping one row per id, and it plans as a hash aggregate
+    with map-side partial de-duplication and no sort. Otherwise (``exact_copies=False``)
+    one row per id is kept with a grouped ``first``, which Spark evaluates with a sort-based
+    aggregate for text columns.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    if not others:
-        return df.select(*keys).distinct()
+    if exact_copies or not others:
+        return df.distinct()
     agg = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
     return agg.select(*df.columns)
 

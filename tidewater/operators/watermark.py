@@ -21,21 +21,27 @@ from tidewater.operators.prefix import ordered_prefix
 
 def with_max_seen(df: DataFrame, time_col: str = "ts", order: str = "seq",
                   out: str = "max_seen_ms", span: tuple | None = None,
-                  rows_per_block: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``time_col`` among rows with a smaller ``order`` (null first)."""
+                  rows_per_block: int | None = None, drop_copies: bool = False) -> DataFrame:
+    """Add ``out``: the largest ``time_col`` among rows with a smaller ``order`` (null first).
+
+    With ``drop_copies`` the input may hold records delivered twice (same ``order``); one of
+    each is kept, without a separate de-duplication shuffle.
+    """
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
     return ordered_prefix(df, time_col, [order], out, op="max", inclusive=False, span=span,
-                          **kwargs)
+                          drop_copies=drop_copies, **kwargs)
 
 
 def watermark_trace(df: DataFrame, delay_ms: int, time_col: str = "ts", order: str = "seq",
-                    span: tuple | None = None, rows_per_block: int | None = None) -> DataFrame:
+                    span: tuple | None = None, rows_per_block: int | None = None,
+                    drop_copies: bool = False) -> DataFrame:
     """Add ``watermark_ms = max_seen - delay - 1``: the watermark each row met on arrival.
 
     The ``- 1`` makes the watermark the last millisecond known to be complete, so a window
     is complete when the watermark reaches its last millisecond ``end - 1``.
     """
-    seen = with_max_seen(df, time_col, order, span=span, rows_per_block=rows_per_block)
+    seen = with_max_seen(df, time_col, order, span=span, rows_per_block=rows_per_block,
+                         drop_copies=drop_copies)
     return seen.withColumn("watermark_ms",
                            F.col("max_seen_ms") - F.lit(delay_ms) - F.lit(1)).drop("max_seen_ms")
 
@@ -49,11 +55,11 @@ def assign_window(df: DataFrame, size_ms: int, time_col: str = "ts") -> DataFram
 
 def mark_late(df: DataFrame, size_ms: int, delay_ms: int, time_col: str = "ts",
               order: str = "seq", span: tuple | None = None,
-              rows_per_block: int | None = None) -> DataFrame:
+              rows_per_block: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Add window bounds, ``max_seen_ms`` and ``late``: the row's window had closed before
     it arrived (``max_seen_ms >= window_end + delay``)."""
     seen = with_max_seen(assign_window(df, size_ms, time_col), time_col, order, span=span,
-                         rows_per_block=rows_per_block)
+                         rows_per_block=rows_per_block, drop_copies=drop_copies)
     late = F.coalesce(F.col("max_seen_ms") >= F.col("window_end") + F.lit(delay_ms),
                       F.lit(False))
     return seen.withColumn("late", late)
@@ -61,7 +67,7 @@ def mark_late(df: DataFrame, size_ms: int, delay_ms: int, time_col: str = "ts",
 
 def drop_late(df: DataFrame, size_ms: int, delay_ms: int, time_col: str = "ts",
               order: str = "seq", span: tuple | None = None,
-              rows_per_block: int | None = None) -> DataFrame:
+              rows_per_block: int | None = None, drop_copies: bool = False) -> DataFrame:
     """The rows a watermarked window keeps (see ``mark_late``)."""
-    return mark_late(df, size_ms, delay_ms, time_col, order, span, rows_per_block) \
-        .where(~F.col("late"))
+    return mark_late(df, size_ms, delay_ms, time_col, order, span, rows_per_block,
+                     drop_copies).where(~F.col("late"))

@@ -177,9 +177,12 @@ def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(_lines(spark, data_dir))
 
 
-def _used_with_span(spark: SparkSession, data_dir: str):
+def _used_with_span(spark: SparkSession, data_dir: str, dedup: bool = False):
+    """Parsed lines and the span of seq. Without ``dedup`` copies stay in: the watermark
+    scan drops them inside its own sort, sparing a de-duplication shuffle."""
     raw = _lines(spark, data_dir)
-    used = readings_from_lines(distinct_records(raw), keep=("seq", "arrived_at"))
+    lines = distinct_records(raw) if dedup else raw
+    used = readings_from_lines(lines, keep=("seq", "arrived_at"))
     return used, span_of(raw.select("seq"), "seq")
 
 
@@ -196,7 +199,7 @@ def sensor_lines_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_avg_processing_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer average level per sensor and 10-second arrival-time window."""
-    used, _ = _used_with_span(spark, data_dir)
+    used, _ = _used_with_span(spark, data_dir, dedup=True)
     timed = assign_window(used.withColumn("arrival_ms", epoch_ms("arrived_at")), 10_000,
                           "arrival_ms")
     return windows.window_int_avg(timed)
@@ -205,32 +208,32 @@ def window_avg_processing_time_job(spark: SparkSession, data_dir: str) -> DataFr
 def window_count_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pane, count and sum of the last two lines to arrive; late lines dropped."""
     used, span = _used_with_span(spark, data_dir)
-    return evictors.evict_count(drop_late(used, 10_000, 0, span=span), keep=2).select(*_PANE_OUT)
+    return evictors.evict_count(drop_late(used, 10_000, 0, span=span, drop_copies=True), keep=2).select(*_PANE_OUT)
 
 
 def window_time_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 20-second pane, count and sum of lines within 10 s of the newest one."""
     used, span = _used_with_span(spark, data_dir)
-    return evictors.evict_time(drop_late(used, 20_000, 0, span=span), keep_ms=10_000) \
+    return evictors.evict_time(drop_late(used, 20_000, 0, span=span, drop_copies=True), keep_ms=10_000) \
         .select(*_PANE_OUT)
 
 
 def window_delta_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pane, count and sum after evicting levels 2 or more below the last arrival's."""
     used, span = _used_with_span(spark, data_dir)
-    return evictors.evict_delta(drop_late(used, 10_000, 0, span=span), threshold=2) \
+    return evictors.evict_delta(drop_late(used, 10_000, 0, span=span, drop_copies=True), threshold=2) \
         .select(*_PANE_OUT)
 
 
 def window_event_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early firings on every fifth line and a final firing per pane, cumulative."""
     used, span = _used_with_span(spark, data_dir)
-    return triggers.count_or_close(drop_late(used, 10_000, 0, span=span), every=5)
+    return triggers.count_or_close(drop_late(used, 10_000, 0, span=span, drop_copies=True), every=5)
 
 
 def _report_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     used, span = _used_with_span(spark, data_dir)
-    kept = drop_late(used, 10_000, 5_000, span=span)
+    kept = drop_late(used, 10_000, 5_000, span=span, drop_copies=True)
     return windows.window_count_sum(kept).select(*_PANE_OUT)
 
 

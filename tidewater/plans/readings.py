@@ -220,6 +220,14 @@ def _clean_with_span(spark: SparkSession, data_dir: str):
     return complete_readings(raw), span_of(raw.select("seq"), "seq")
 
 
+def _arrivals_with_span(spark: SparkSession, data_dir: str):
+    """Complete readings as delivered (copies included) and the span of seq. The watermark
+    scan drops copies inside its own sort, so these plans need no separate de-duplication."""
+    raw = _readings(spark, data_dir)
+    rows = raw.where(non_null("id", "ts", "vc")).select("seq", "id", "ts", "vc")
+    return rows, span_of(raw.select("seq"), "seq")
+
+
 _PANE_OUT = ("id", "window_start", "window_end", "cnt", "total")
 
 
@@ -237,21 +245,21 @@ def readings_window_int_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-second bounded-disorder watermark each reading met on arrival."""
-    clean, span = _clean_with_span(spark, data_dir)
-    return watermark_trace(clean, DELAY_MS, span=span).select("seq", "watermark_ms")
+    clean, span = _arrivals_with_span(spark, data_dir)
+    return watermark_trace(clean, DELAY_MS, span=span, drop_copies=True).select("seq", "watermark_ms")
 
 
 def readings_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose 10-second window a 5-second watermark had closed before they arrived."""
-    clean, span = _clean_with_span(spark, data_dir)
-    marked = mark_late(clean, WINDOW_MS, DELAY_MS, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    marked = mark_late(clean, WINDOW_MS, DELAY_MS, span=span, drop_copies=True)
     return marked.where("late").select("seq", "id", "ts", "window_start", "max_seen_ms")
 
 
 def readings_window_count_sum_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and window, count and sum of the readings a 5-second watermark keeps."""
-    clean, span = _clean_with_span(spark, data_dir)
-    kept = drop_late(clean, WINDOW_MS, DELAY_MS, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    kept = drop_late(clean, WINDOW_MS, DELAY_MS, span=span, drop_copies=True)
     return windows.window_count_sum(kept).select(*_PANE_OUT)
 
 
@@ -264,8 +272,8 @@ def readings_arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFr
 
 def late_rate_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, readings dropped as late by a 5-second watermark and their share."""
-    clean, span = _clean_with_span(spark, data_dir)
-    marked = mark_late(clean, WINDOW_MS, DELAY_MS, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    marked = mark_late(clean, WINDOW_MS, DELAY_MS, span=span, drop_copies=True)
     agg = marked.groupBy("id").agg(F.count(F.lit(1)).alias("readings"),
                                    F.sum(F.col("late").cast("bigint")).alias("late"))
     return agg.select("id", "readings", "late",
@@ -274,43 +282,43 @@ def late_rate_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_evict_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pane, count and sum of the last two readings to arrive (no allowed disorder)."""
-    clean, span = _clean_with_span(spark, data_dir)
-    kept = drop_late(clean, WINDOW_MS, 0, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    kept = drop_late(clean, WINDOW_MS, 0, span=span, drop_copies=True)
     return evictors.evict_count(kept, keep=2).select(*_PANE_OUT)
 
 
 def readings_evict_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 20-second pane, count and sum of readings within 10 s of the newest one."""
-    clean, span = _clean_with_span(spark, data_dir)
-    kept = drop_late(clean, 20_000, 0, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    kept = drop_late(clean, 20_000, 0, span=span, drop_copies=True)
     return evictors.evict_time(kept, keep_ms=10_000).select(*_PANE_OUT)
 
 
 def readings_evict_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pane, count and sum after evicting levels 2 or more below the last arrival's."""
-    clean, span = _clean_with_span(spark, data_dir)
-    kept = drop_late(clean, WINDOW_MS, 0, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    kept = drop_late(clean, WINDOW_MS, 0, span=span, drop_copies=True)
     return evictors.evict_delta(kept, threshold=2).select(*_PANE_OUT)
 
 
 def readings_trigger_count_or_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early firings every fifth reading and a final firing per pane, cumulative."""
-    clean, span = _clean_with_span(spark, data_dir)
-    kept = drop_late(clean, WINDOW_MS, 0, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    kept = drop_late(clean, WINDOW_MS, 0, span=span, drop_copies=True)
     return triggers.count_or_close(kept, every=5)
 
 
 def readings_pane_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per pane under a 5-second watermark."""
-    clean, span = _clean_with_span(spark, data_dir)
-    kept = drop_late(clean, WINDOW_MS, DELAY_MS, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    kept = drop_late(clean, WINDOW_MS, DELAY_MS, span=span, drop_copies=True)
     return windows.pane_summary(kept)
 
 
 def trigger_late_refire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-or-close firings with 60 s allowed lateness: late readings fire again at once."""
-    clean, span = _clean_with_span(spark, data_dir)
-    marked = mark_late(clean, WINDOW_MS, DELAY_MS, span=span)
+    clean, span = _arrivals_with_span(spark, data_dir)
+    marked = mark_late(clean, WINDOW_MS, DELAY_MS, span=span, drop_copies=True)
     return triggers.late_refire(marked, DELAY_MS, 60_000, every=5)
 
 

@@ -89,7 +89,7 @@ def cdc_pipeline(stream: DataFrame, root: str, checkpoint: str, db: str = "ops",
 def change_table(spark: SparkSession, root: str) -> DataFrame:
     """The ingested changes, one row per change (copies resent across batches removed)."""
     changes = read_epochs(spark, f"{root}/changes").drop("epoch")
-    return distinct_records(changes, ["file", "pos", "row", "id"])
+    return distinct_records(changes, ["file", "pos", "row", "id"], exact_copies=False)
 
 
 def current_rows(spark: SparkSession, root: str, by: str = "name") -> DataFrame:
