@@ -223,3 +223,14 @@ def test_text_scan_numbers_lines_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     got = sorted((r["line_no"], r["value"]) for r in rows)
     assert got == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_user_function_folds(spark):
+    from tidewater.operators.reduce import reduce_by_key, running_reduce
+    rows = [(i, f"s{i % 3}", (i * 13) % 17) for i in range(1, 80)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int").repartition(5)
+    got = {r["id"]: r["reduced"] for r in reduce_by_key(df, ["id"], "vc", max).collect()}
+    assert got == {k: max(v for _, kk, v in rows if kk == k) for k in ("s0", "s1", "s2")}
+    running = {r["seq"]: r["running"] for r in
+               running_reduce(df, ["id"], "vc", "seq", lambda a, b: a + b, rows_per_block=6).collect()}
+    assert running == {s: sum(v for ss, kk, v in rows if kk == k and ss <= s) for s, k, _ in rows}

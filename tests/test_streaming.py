@@ -126,3 +126,21 @@ def test_watermark_marks_match_batch_definition(spark, tmp_path):
     assert got == want
     late_want = sorted(r["seq"] for r in mark_late(batch, 10_000, 5_000).where("late").collect())
     assert sorted(r["seq"] for r in event_time.late_rows(spark, root).collect()) == late_want
+
+
+def test_session_trigger_merges_pending_counts(spark, tmp_path):
+    from tidewater.streaming.sessions import open_sessions, session_trigger_stream
+    # Two sessions grow apart, then one reading bridges them: counts 2 + 2 + 1 fire at 5.
+    rows = [(1, "a", 0, 1), (2, "a", 20_000, 2), (3, "a", 2_000, 4), (4, "a", 22_000, 8),
+            (5, "a", 10_000, 16), (6, "a", 11_000, 32)]
+    src = str(tmp_path / "src")
+    _write_files(src, [rows[:3], rows[3:]])
+    stream = (_stream(spark, src).withWatermark("arrived_at", "10 minutes")
+              .select("seq", "arrived_at", "id", "ts", "vc"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_available(session_trigger_stream(stream, 10_000, 5).writeStream.format("parquet")
+                  .option("path", out).option("checkpointLocation", ck))
+    fired = spark.read.parquet(out).unionByName(open_sessions(spark, ck))
+    got = sorted((r["kind"], r["firing"], r["session_start"], r["session_end"], r["cnt"], r["total"])
+                 for r in fired.collect())
+    assert got == [("early", 1, 0, 32_000, 5, 31), ("final", 2, 0, 32_000, 6, 63)]

@@ -23,6 +23,7 @@ from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming import cdc as cdc_stream
 from tidewater.streaming import event_time, sinks
+from tidewater.streaming import sessions as session_stream
 from tidewater.streaming import words as word_stream
 from tidewater.streaming.ingest import land_feed, landed
 from tidewater.streaming.runtime import run_available
@@ -439,3 +440,19 @@ def database_exactly_once_load(spark: SparkSession, data_dir: str,
     readings = read_table(spark, data_dir, "readings")
     commits = read_table(spark, data_dir, "sink_commits")
     return sinks.uncommitted_records(readings, commits, query)
+
+
+# --- session windows with a count trigger ------------------------------------------------
+
+
+def session_trigger_early_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-triggered session windows (gap 10 s, every fifth reading) over the readings
+    stream: early firings as sessions grow and merge, and each session's final firing."""
+    run = new_run(spark, "session_trigger_early_firings")
+    stream = _dedup(read_table_stream(spark, data_dir, "readings")) \
+        .where(non_null("id", "ts", "vc")).select("seq", "arrived_at", "id", "ts", "vc")
+    fired = session_stream.session_trigger_stream(stream)
+    run_available(fired.writeStream.format("parquet").option("path", run.out("firings"))
+                  .option("checkpointLocation", run.checkpoint))
+    emitted = spark.read.parquet(run.out("firings"))
+    return emitted.unionByName(session_stream.open_sessions(spark, run.checkpoint))
