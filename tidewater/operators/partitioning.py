@@ -23,12 +23,14 @@ def partition_spread(df: DataFrame, n: int, key: str = "id",
                      record: str = "seq") -> DataFrame:
     """Per partition ``0..n-1`` (empty ones included): records sent there and distinct keys.
 
-    Both counts are partial aggregates, so the hot key costs nothing extra. The ``n``
-    partition numbers come from ``range(n)``, a parameter-sized table.
+    Records are first counted per key (a partial aggregate, so a hot key is pre-folded), and
+    the partitioner's hash, an interpreted per-character fold, then runs once per distinct
+    key rather than once per record. The ``n`` partition numbers come from ``range(n)``, a
+    parameter-sized table.
     """
-    parts = assign_partition(df, n, key)
-    per_part = parts.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_distinct(F.col(key)).alias("ids"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__records"))
+    per_part = assign_partition(per_key, n, key).groupBy("partition").agg(
+        F.sum("__records").alias("readings"), F.count(F.col(key)).alias("ids"))
     all_parts = df.sparkSession.range(n).select(F.col("id").cast("int").alias("partition"))
     return (all_parts.join(per_part, "partition", "left")
             .select("partition", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
