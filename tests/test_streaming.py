@@ -144,3 +144,39 @@ def test_session_trigger_merges_pending_counts(spark, tmp_path):
     got = sorted((r["kind"], r["firing"], r["session_start"], r["session_end"], r["cnt"], r["total"])
                  for r in fired.collect())
     assert got == [("early", 1, 0, 32_000, 5, 31), ("final", 2, 0, 32_000, 6, 63)]
+
+
+def test_cdc_stream_across_batches(spark, tmp_path):
+    from test_semantics import _event
+
+    from tidewater.streaming.cdc import cdc_pipeline, change_table, changelog, current_rows, group_counts
+    batches = [
+        [_event(1, "r", None, ("1", "a"), True), _event(2, "r", None, ("2", "a"), True)],
+        [_event(3, "u", ("1", "a"), ("1", "b")), _event(4, "d", ("2", "a"), None), "not json"],
+        # The update of id 1 is resent after later changes; it must not undo them.
+        [_event(5, "c", None, ("2", "c")), _event(3, "u", ("1", "a"), ("1", "b")),
+         _event(6, "u", ("1", "b"), ("1", "c"))],
+    ]
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    offset = 0
+    for i, values in enumerate(batches):
+        rows = []
+        for v in values:
+            rows.append({"feed_offset": offset, "value": v})
+            offset += 1
+        path = os.path.join(src, f"change_feed-{i:04d}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema(
+            [("feed_offset", pa.int64()), ("value", pa.string())])), path)
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+    stream = (spark.readStream.schema("feed_offset bigint, value string")
+              .option("maxFilesPerTrigger", 1).parquet(src))
+    root = str(tmp_path / "cdc")
+    cdc_pipeline(stream, root, str(tmp_path / "ck"))
+    assert {r["id"]: r["name"] for r in current_rows(spark, root).collect()} == {"1": "c", "2": "c"}
+    assert {r["name"]: r["cnts"] for r in group_counts(spark, root).collect()} == {"c": 2}
+    assert change_table(spark, root).count() == 6
+    kinds = {(r["batch_id"], r["name"]): (r["cnts"], r["kind"]) for r in changelog(spark, root).collect()}
+    assert kinds[(0, "a")] == (2, "insert")
+    assert kinds[(1, "a")] == (0, "delete") and kinds[(1, "b")] == (1, "insert")
+    assert kinds[(2, "b")] == (0, "delete") and kinds[(2, "c")] == (2, "insert")
