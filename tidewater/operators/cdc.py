@@ -33,7 +33,8 @@ def decode_events(feed: DataFrame, value: str = "value") -> DataFrame:
     return ev.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def change_rows(events: DataFrame, db: str = "ops", table: str = "t1") -> DataFrame:
+def change_rows(events: DataFrame, db: str = "ops", table: str = "t1",
+                distinct: bool = True) -> DataFrame:
     """Typed change rows of table ``db.table``, one per change.
 
     ``id`` is the after image's key, or the before image's for a delete. Events equal in
@@ -50,6 +51,8 @@ def change_rows(events: DataFrame, db: str = "ops", table: str = "t1") -> DataFr
         F.col("__ev.source.row").alias("row"),
         (~F.col("__ev.source.snapshot").eqNullSafe(F.lit("false"))).alias("is_snapshot"),
         F.col("__ev.ts_ms").alias("ts_ms"))
+    if not distinct:
+        return rows
     return distinct_records(rows, ["file", "pos", "row", "id"], exact_copies=False)
 
 
@@ -63,7 +66,8 @@ def current_table(changes: DataFrame, key: str = "id") -> DataFrame:
     """``(id, name)`` of every key whose last change in log order is not a delete.
 
     ``max_by`` over the log-order struct is a partial aggregate: each key's changes are
-    folded map-side before the shuffle.
+    folded map-side before the shuffle. A change delivered twice ties with itself, so the
+    changes need not be de-duplicated first.
     """
     last = changes.groupBy(key).agg(
         F.max_by(F.struct("op", F.col("after.name").alias("name")), log_order()).alias("last"))

@@ -99,8 +99,9 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
     the one cut into blocks. ``span`` is ``(min, max, rows)`` of that column if the caller
     already knows it (for example from the raw scan, before a shuffle); otherwise it is
     computed with one small aggregate. Key columns must not be null.
-    ``blocks`` names columns that already cut the order into contiguous blocks (a prefix
-    of ``order``, for example a log file name); then no block width is computed.
+    ``blocks`` names columns that already cut the order into contiguous blocks (values
+    that never decrease along ``order``, for example a log file name); then no block width
+    is computed, and scans that share the block columns share one partitioning.
     An empty exclusive prefix is null for ``max``/``min`` and 0 for ``sum``/``count``.
 
     ``drop_copies`` removes rows whose ``order`` repeats the previous row's (records

@@ -34,9 +34,10 @@ def non_null(*columns: str) -> Column:
 
 
 def complete_readings(readings: DataFrame, required: Sequence[str] = ("id", "ts", "vc"),
-                      key: str = "seq") -> DataFrame:
-    """Readings with all ``required`` fields present, one per ``key``.
+                      key: str = "seq", columns: Sequence[str] = ("seq", "id", "ts", "vc")) -> DataFrame:
+    """Readings with all ``required`` fields present, one per ``key``, with ``columns``.
 
-    The filter runs before the de-duplication so it reaches the scan and fewer rows shuffle.
+    The filter and the projection run before the de-duplication, so the scan reads only
+    the needed columns and fewer rows shuffle.
     """
-    return distinct_records(readings.where(non_null(*required)), key)
+    return distinct_records(readings.where(non_null(*required)).select(*columns), key)

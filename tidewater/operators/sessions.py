@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.prefix import ordered_prefix, span_of
+from tidewater.operators.prefix import (DEFAULT_ROWS_PER_BLOCK, block_of, block_width,
+                                        ordered_prefix, span_of)
 
 
 def session_windows(rows: DataFrame, gap_ms: int = 10_000, keys: Sequence[str] = ("id",),
@@ -25,16 +26,20 @@ def session_windows(rows: DataFrame, gap_ms: int = 10_000, keys: Sequence[str] =
                     rows_per_block: int | None = None) -> DataFrame:
     """``(keys..., session_start, session_end, cnt, total)``: one row per session."""
     keys = list(keys)
-    kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
     span = span_of(rows, time_col)
+    shuffle_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    width = block_width(span, rows_per_block or DEFAULT_ROWS_PER_BLOCK, shuffle_parts)
+    # One block column for both scans: the second reuses the first's partitioning and sort.
+    rows = rows.withColumn("__tblk", block_of(time_col, width))
     order = [time_col, tiebreak]
+    kwargs = {"blocks": ["__tblk"]}
     prev = ordered_prefix(rows, time_col, order, "__prev", op="max", keys=keys,
-                          inclusive=False, span=span, **kwargs)
+                          inclusive=False, **kwargs)
     starts = prev.withColumn(
         "__start", F.when(F.col("__prev").isNull()
                           | (F.col(time_col) - F.col("__prev") > F.lit(gap_ms)), F.col(time_col)))
     labelled = ordered_prefix(starts, "__start", order, "session_start", op="max", keys=keys,
-                              inclusive=True, span=span, **kwargs)
+                              inclusive=True, **kwargs)
     sessions = labelled.groupBy(*keys, "session_start").agg(
         F.max(time_col).alias("__last"), F.count(F.lit(1)).alias("cnt"),
         F.sum(F.col(value).cast("bigint")).alias("total"))

@@ -43,9 +43,11 @@ SELECT name, count(*)::BIGINT AS cnts FROM ({CDC_CURRENT_TABLE_SQL}) GROUP BY na
 """
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _changes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Typed changes of ops.t1. Without ``distinct`` a change resent at a later offset stays
+    in twice, which the current-table fold tolerates (it picks one row per key)."""
     feed = read_table(spark, data_dir, "change_feed")
-    return cdc.change_rows(cdc.decode_events(feed))
+    return cdc.change_rows(cdc.decode_events(feed), distinct=distinct)
 
 
 def cdc_change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +57,13 @@ def cdc_change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_current_table(spark: SparkSession, data_dir: str, view: str = "t1_current") -> DataFrame:
     """The current rows of ``ops.t1``, registered as the SQL view ``view``."""
-    cdc.current_table(_changes(spark, data_dir)).createOrReplaceTempView(view)
+    cdc.current_table(_changes(spark, data_dir, distinct=False)).createOrReplaceTempView(view)
     return spark.sql(f"SELECT id, name FROM `{view}`")
 
 
 def cdc_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per name in the current table; emptied groups are gone (batch form)."""
-    return cdc.group_count(cdc.current_table(_changes(spark, data_dir)))
+    return cdc.group_count(cdc.current_table(_changes(spark, data_dir, distinct=False)))
 
 
 def cdc_group_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,7 +265,8 @@ def readings_window_count_sum_watermarked(spark: SparkSession, data_dir: str) ->
 
 def readings_arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and level sum per sensor and 10-second processing-time (arrival) window."""
-    rows = complete_readings(_readings(spark, data_dir), required=("id", "vc"))
+    rows = complete_readings(_readings(spark, data_dir), required=("id", "vc"),
+                             columns=("seq", "id", "vc", "arrived_at"))
     timed = rows.withColumn("arrival_ms", epoch_ms("arrived_at"))
     return windows.window_count_sum(assign_window(timed, WINDOW_MS, "arrival_ms")).select(*_PANE_OUT)
 
@@ -330,7 +331,8 @@ def session_window_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _id_vc_readings(spark: SparkSession, data_dir: str):
     raw = _readings(spark, data_dir)
-    return complete_readings(raw, required=("id", "vc")), span_of(raw.select("seq"), "seq")
+    rows = complete_readings(raw, required=("id", "vc"), columns=("seq", "id", "vc"))
+    return rows, span_of(raw.select("seq"), "seq")
 
 
 def sensor_level_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
