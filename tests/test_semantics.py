@@ -234,3 +234,22 @@ def test_user_function_folds(spark):
     running = {r["seq"]: r["running"] for r in
                running_reduce(df, ["id"], "vc", "seq", lambda a, b: a + b, rows_per_block=6).collect()}
     assert running == {s: sum(v for ss, kk, v in rows if kk == k and ss <= s) for s, k, _ in rows}
+
+
+def test_line_stream_reads_new_files(spark, tmp_path):
+    from tidewater.sources.text import line_stream
+    from tidewater.streaming.runtime import run_available
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"rain sun rain\nsun rain fog")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        run_available(line_stream(spark, str(folder)).writeStream.format("parquet")
+                      .option("path", out).option("checkpointLocation", ck))
+
+    run()
+    (folder / "b.txt").write_bytes(b"fog\r\n")
+    run()
+    assert sorted(r["value"] for r in spark.read.parquet(out).collect()) == \
+        ["fog\r", "rain sun rain", "sun rain fog"]

@@ -52,3 +52,29 @@ def test_level_percentiles_rank_error(spark, odd_dir):
             assert v in vs
             assert sum(x < v for x in vs) <= q * n + 0.01 * n
             assert sum(x <= v for x in vs) >= q * n - 0.01 * n
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_disorder_profile(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    con = duck(data_dir)
+    rows = con.execute("""
+        WITH r AS (SELECT DISTINCT seq, id, ts, vc FROM readings
+                   WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL),
+        m AS (SELECT id, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                       AND 1 PRECEDING) - ts AS lag FROM r)
+        SELECT id, count(*), count(*) FILTER (WHERE lag > 0), max(lag) FILTER (WHERE lag > 0),
+               list(lag) FILTER (WHERE lag > 0) FROM m GROUP BY id""").fetchall()
+    exact = {r[0]: r[1:] for r in rows}
+    got = {r["id"]: r for r in readings.disorder_profile_per_sensor(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for sensor, (n, behind, max_lag, lags) in exact.items():
+        r = got[sensor]
+        assert (r["readings"], r["behind"], r["max_lag_ms"]) == (n, behind, max_lag)
+        if behind:
+            v = r["p95_lag_ms"]
+            assert v in lags
+            assert sum(x < v for x in lags) <= 0.95 * behind + 0.01 * behind + 1
+            assert sum(x <= v for x in lags) >= 0.95 * behind - 0.01 * behind - 1
+        else:
+            assert r["p95_lag_ms"] is None

@@ -35,3 +35,10 @@ def partition_spread(df: DataFrame, n: int, key: str = "id",
     return (all_parts.join(per_part, "partition", "left")
             .select("partition", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
                     F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")))
+
+
+def one_writer_per(df: DataFrame, column: str) -> DataFrame:
+    """Send all rows of each value of ``column`` to one task, so each output folder gets one
+    writer. With a constant column this is a single global writer; per value it scales
+    with the number of values."""
+    return df.repartition(F.col(column))

@@ -17,7 +17,8 @@ from tidewater.operators.prefix import span_of
 from tidewater.operators.records import complete_readings, distinct_records, non_null
 from tidewater.operators.running import running_max, running_total
 from tidewater.operators.sessions import session_windows
-from tidewater.operators.watermark import assign_window, drop_late, mark_late, watermark_trace
+from tidewater.operators.watermark import (assign_window, drop_late, mark_late, watermark_trace,
+                                            with_max_seen)
 from tidewater.sources.tables import read_table
 
 WINDOW_MS = 10_000
@@ -382,3 +383,23 @@ def approx_level_percentiles_per_sensor(spark: SparkSession, data_dir: str) -> D
     """Per sensor, exact reading count and approximate median and 95th percentile level."""
     rows, _ = _id_vc_readings(spark, data_dir)
     return sketches.approx_quantiles(rows, ["id"], "vc", [0.5, 0.95], ["p50", "p95"])
+
+
+def disorder_profile_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's readings trail the stream's event-time front on arrival: the
+    figures to pick a watermark delay from.
+
+    ``lag`` is the largest event time seen before a reading (any sensor) minus the reading's
+    own event time; a reading is behind when its lag is positive. Per sensor: readings, how
+    many are behind, the largest lag and an approximate 95th percentile of the lags of the
+    readings behind (rank error at most 0.01%).
+    """
+    rows, span = _arrivals_with_span(spark, data_dir)
+    seen = with_max_seen(rows, span=span, drop_copies=True)
+    lag = F.col("max_seen_ms") - F.col("ts")
+    behind = lag > 0
+    return seen.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(behind, 1)).alias("behind"),
+        F.max(F.when(behind, lag)).alias("max_lag_ms"),
+        F.percentile_approx(F.when(behind, lag), 0.95, 10_000).alias("p95_lag_ms"))

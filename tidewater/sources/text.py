@@ -38,3 +38,15 @@ def text_scan(spark: SparkSession, path: str, file_col: str | None = None) -> Da
     line_no = (F.col("__offset") + F.col("__row") - F.col("__first") + 1).cast("int")
     file_out = F.col(file_col) if file_col else F.col("__path")
     return numbered.select(file_out.alias("file"), line_no.alias("line_no"), "value")
+
+
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """An endless stream of text lines from a folder that keeps receiving files.
+
+    Files are replayable and taken in arrival order; the checkpoint records which files were
+    processed, so a restarted query resumes without losing or repeating lines.
+    """
+    reader = spark.readStream.schema("value string").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
