@@ -29,13 +29,18 @@ def partition_spread(df: DataFrame, n: int, key: str = "id",
     parameter-sized table.
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__records"))
-    per_part = assign_partition(per_key, n, key).groupBy("partition").agg(
-        F.sum("__records").alias("readings"), F.count(F.col(key)).alias("ids"))
-    all_parts = df.sparkSession.range(n).select(F.col("id").cast("int").alias("partition"))
-    return (all_parts.join(per_part, "partition", "left")
-            .select("partition", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
-                    F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")))
-
+    per_part = assign_partition(per_key, n, key).select(
+        "partition", F.col("__records").alias("readings"),
+        F.col(key).isNotNull().cast("bigint").alias("ids"))
+    # Empty partitions come from a union with zero rows, not an outer join: a join on the
+    # partition would let Catalyst infer a not-null filter on the hash and push it below the
+    # aggregates, evaluating the hash once per record again.
+    zeros = df.sparkSession.range(n).select(F.col("id").cast("int").alias("partition"),
+                                            F.lit(0).cast("bigint").alias("readings"),
+                                            F.lit(0).cast("bigint").alias("ids"))
+    return (per_part.unionByName(zeros).groupBy("partition")
+            .agg(F.sum("readings").cast("bigint").alias("readings"),
+                 F.sum("ids").cast("bigint").alias("ids")))
 
 def one_writer_per(df: DataFrame, column: str) -> DataFrame:
     """Send all rows of each value of ``column`` to one task, so each output folder gets one

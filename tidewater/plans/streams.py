@@ -332,7 +332,7 @@ def word_count_batch_mode_stream(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run(spark, "word_count_batch_mode_stream")
     lines = read_table_stream(spark, data_dir, "word_lines")
     word_stream.final_word_totals(lines, run.out("totals"), run.checkpoint)
-    return spark.read.parquet(run.out("totals")).select("word", "cnt")
+    return word_stream.latest_totals(spark, run.out("totals"))
 
 
 def count_words_checkpointed(spark: SparkSession, source: str, run: Run,

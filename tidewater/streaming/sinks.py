@@ -181,7 +181,8 @@ def jdbc_exactly_once_batch(spark: SparkSession, batch: DataFrame, batch_id: int
                             record_id: str = "seq", properties: dict | None = None) -> None:
     """Apply one micro-batch once: skip it if ``(query, batch_id)`` is logged; otherwise
     write it to ``staging`` in parallel, then in one transaction copy the record ids not yet
-    in ``table`` and log the batch."""
+    in ``table`` and log the batch. ``staging`` is a table owned by this load: each batch
+    replaces its rows."""
     props = properties or {}
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))

@@ -8,19 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.words import word_count
 from tidewater.streaming import keyed_table
-from tidewater.streaming.runtime import run_available
+from tidewater.streaming.runtime import EPOCH, read_epochs, run_available, write_epoch
 
 
 def final_word_totals(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Run the streaming word count over bounded input to completion (``availableNow``) in
-    complete mode; the table at ``out`` holds only each word's final total."""
+    complete mode. Each micro-batch writes the complete totals to ``out/epoch=<id>``; the
+    last one holds each word's final total (``latest_totals``)."""
     counts = word_count(lines)
+    return run_available(counts.writeStream.outputMode("complete")
+                         .foreachBatch(lambda df, batch_id: write_epoch(df, out, batch_id))
+                         .option("checkpointLocation", checkpoint))
 
-    def replace(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
 
-    return run_available(counts.writeStream.outputMode("complete").foreachBatch(replace)
-                         .option("checkpointLocation", checkpoint))
+def latest_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals written by the last micro-batch of ``final_word_totals``."""
+    epochs = read_epochs(spark, out)
+    newest = epochs.agg(F.max(EPOCH).alias(EPOCH))
+    return epochs.join(newest, EPOCH, "left_semi").select("word", "cnt")
 
 
 def checkpointed_word_totals(lines: DataFrame, table_root: str, checkpoint: str,
