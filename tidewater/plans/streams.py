@@ -371,11 +371,12 @@ def roll_parts_compaction(spark: SparkSession, data_dir: str, max_bytes: int = 6
     return sinks.roll_parts(spark, lines, run.out("compacted"), max_bytes=max_bytes)
 
 
-def _publish(spark: SparkSession, data_dir: str, job: str, key: str | None,
-             with_ids: bool = False, dedup: bool = True,
-             skip_null: bool = True) -> tuple[Run, DataFrame]:
-    run = new_run(spark, job)
-    stream = read_table_stream(spark, data_dir, "sensor_lines")
+def publish_lines(spark: SparkSession, source: str, run: Run, key: str | None,
+                  with_ids: bool = False, dedup: bool = True, skip_null: bool = True,
+                  glob: str | None = None) -> DataFrame:
+    """One run of the line producer for topic ``ws`` over the files now in ``source``;
+    returns what the topic holds."""
+    stream = read_table_stream(spark, source, "sensor_lines", glob=glob)
     if dedup:
         stream = _dedup(stream)
     lines = stream.where(F.col("value").isNotNull()) if skip_null else stream
@@ -384,26 +385,26 @@ def _publish(spark: SparkSession, data_dir: str, job: str, key: str | None,
         msgs = sinks.with_record_id(msgs, "seq")
     msgs = msgs.withColumnRenamed("arrived_at", "timestamp")
     sinks.topic_sink(msgs, run.checkpoint, topic_dir=run.out("topic"))
-    return run, sinks.read_topic_folder(spark, run.out("topic"))
+    return sinks.read_topic_folder(spark, run.out("topic"))
 
 
 def topic_write_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unkeyed messages on topic ``ws``, one per line, as the topic holds them."""
-    _, topic = _publish(spark, data_dir, "topic_write_values", None)
+    topic = publish_lines(spark, data_dir, new_run(spark, "topic_write_values"), None)
     return topic.select("topic", "key", "value")
 
 
 def topic_write_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages on topic ``ws`` keyed by the first comma-separated field."""
-    _, topic = _publish(spark, data_dir, "topic_write_keyed", "first_field")
+    topic = publish_lines(spark, data_dir, new_run(spark, "topic_write_keyed"), "first_field")
     return topic.select("topic", "key", "value")
 
 
 def topic_deliver_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """A producer that resends (every copy in the feed is published) tags messages with the
     record id; the consumer drops copies by that id and lands each record once."""
-    run, _ = _publish(spark, data_dir, "topic_deliver_once", None, with_ids=True, dedup=False,
-                      skip_null=False)
+    run = new_run(spark, "topic_deliver_once")
+    publish_lines(spark, data_dir, run, None, with_ids=True, dedup=False, skip_null=False)
     consumed = spark.readStream.schema(sinks.read_topic_folder(spark, run.out("topic")).schema) \
         .parquet(run.out("topic"))
     with_id = consumed.select(sinks.header_value("record_id").cast("bigint").alias("record_id"),
