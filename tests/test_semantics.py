@@ -253,3 +253,22 @@ def test_line_stream_reads_new_files(spark, tmp_path):
     run()
     assert sorted(r["value"] for r in spark.read.parquet(out).collect()) == \
         ["fog\r", "rain sun rain", "sun rain fog"]
+
+
+def test_generated_readings_are_repeatable(spark):
+    from tidewater.sources.generator import sensor_generate
+    a = sensor_generate(spark, 1000, 1_772_409_600_000).collect()
+    b = sensor_generate(spark, 1000, 1_772_409_600_000).repartition(7).collect()
+    assert sorted(a) == sorted(b)
+    assert {r["id"] for r in a} == {str(i) for i in range(1000)}
+    assert all(0 <= r["vc"] <= 99 for r in a)
+    assert sorted(r["ts"] for r in a)[:2] == [1_772_409_600_000, 1_772_409_600_100]
+
+
+def test_routing_puts_each_partition_value_in_its_partition(spark):
+    from tidewater.operators.partitioning import one_writer_per, route_to_partition
+    df = spark.createDataFrame([(i, f"gauge-{i % 13}") for i in range(300)], "seq bigint, id string")
+    routed = route_to_partition(df, 4).withColumn("pid", F.spark_partition_id())
+    assert routed.where("pid != partition").count() == 0
+    per = one_writer_per(df, "id").withColumn("pid", F.spark_partition_id())
+    assert per.groupBy("id").agg(F.count_distinct("pid").alias("n")).where("n > 1").count() == 0

@@ -49,8 +49,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tidewater/{purpose}/{uuid.uuid4().hex}"
 
-
-def ensure_utc(spark: SparkSession) -> None:
-    """Window bounds and folder names are computed in UTC; make the session agree."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")

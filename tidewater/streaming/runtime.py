@@ -60,14 +60,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p)
-
-
-def drop_epoch(df: DataFrame) -> DataFrame:
-    return df.drop(EPOCH) if EPOCH in df.columns else df
-
-
-def latest(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the one with the largest ``order``."""
-    cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__r")) \
-        .select(key, "__r.*")
