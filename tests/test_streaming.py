@@ -180,3 +180,23 @@ def test_cdc_stream_across_batches(spark, tmp_path):
     assert kinds[(0, "a")] == (2, "insert")
     assert kinds[(1, "a")] == (0, "delete") and kinds[(1, "b")] == (1, "insert")
     assert kinds[(2, "b")] == (0, "delete") and kinds[(2, "c")] == (2, "insert")
+
+
+def test_builtin_watermark_keeps_at_least_the_exact_rows(spark, tmp_path):
+    # Spark's watermark starts at 0, so the rows are moved to a real date; the last row, under
+    # a key of its own, is made up for the test to move the watermark past every window.
+    shift = 1_704_067_200_000
+    rows = [(s, k, t + shift, v) for s, k, t, v in F5] + [(9, "zz", 1_000_000 + shift, 0)]
+    src = str(tmp_path / "src")
+    _write_files(src, [[r] for r in rows])
+    counted = event_time.builtin_window_counts(_stream(spark, src).select("seq", "id", "ts", "vc"),
+                                              10_000, 5_000)
+    out = str(tmp_path / "out")
+    run_available(counted.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", str(tmp_path / "ck")))
+    got = {(r["id"], r["window_start"] - shift): (r["cnt"], r["total"])
+           for r in spark.read.parquet(out).collect()}
+    assert set(got) == {("s1", 0), ("s1", 10_000), ("s2", 10_000)}
+    assert got[("s1", 10_000)] == (3, 138) and got[("s2", 10_000)] == (1, 32)
+    # The exact rule keeps (3, 21); Spark's batch-late filter may also keep seq 7 (level 64).
+    assert got[("s1", 0)] in {(3, 21), (4, 85)}
