@@ -457,3 +457,27 @@ def session_trigger_early_firings(spark: SparkSession, data_dir: str) -> DataFra
                   .option("checkpointLocation", run.checkpoint))
     emitted = spark.read.parquet(run.out("firings"))
     return emitted.unionByName(session_stream.open_sessions(spark, run.checkpoint))
+
+
+# --- processing-time windows -------------------------------------------------------------
+
+
+def window_avg_processing_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer average level per sensor and 10 s arrival-time window over the parsed line
+    feed, as a stream keyed by arrival windows."""
+    run = new_run(spark, "window_avg_processing_time_job")
+    lines = readings_from_lines(_dedup(read_table_stream(spark, data_dir, "sensor_lines")),
+                                keep=("seq", "arrived_at"))
+    event_time.arrival_window_stream(lines, run.out("windows"), run.checkpoint, 10_000)
+    stored = event_time.arrival_window_results(spark, run.out("windows"))
+    return stored.select("id", "window_start", "window_end",
+                         windows.int_avg("total", "cnt").alias("avg_vc"))
+
+
+def readings_arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and level sum per sensor and 10 s arrival-time window, as a stream."""
+    run = new_run(spark, "readings_arrival_window_counts")
+    rows = _dedup(read_table_stream(spark, data_dir, "readings")).where(non_null("id", "vc"))
+    event_time.arrival_window_stream(rows, run.out("windows"), run.checkpoint, 10_000)
+    return event_time.arrival_window_results(spark, run.out("windows")) \
+        .select("id", "window_start", "window_end", "cnt", "total")
