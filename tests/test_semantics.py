@@ -272,3 +272,22 @@ def test_routing_puts_each_partition_value_in_its_partition(spark):
     assert routed.where("pid != partition").count() == 0
     per = one_writer_per(df, "id").withColumn("pid", F.spark_partition_id())
     assert per.groupBy("id").agg(F.count_distinct("pid").alias("n")).where("n > 1").count() == 0
+
+
+def test_snapshot_rows_come_first(spark):
+    table = spark.createDataFrame([("1", "a"), ("2", None)], "id string, name string")
+    snap = cdc.snapshot_as_changes(table)
+    later = spark.createDataFrame(
+        [("u", "1", ("1", "a"), ("1", "b"), "binlog.000001", 10, 0, False, 5)],
+        "op string, id string, before struct<id:string,name:string>, "
+        "after struct<id:string,name:string>, file string, pos bigint, row int, "
+        "is_snapshot boolean, ts_ms bigint")
+    current = {r["id"]: r["name"] for r in cdc.current_table(snap.unionByName(later)).collect()}
+    assert current == {"1": "b", "2": None}
+
+
+def test_event_time_units(spark):
+    from tidewater.functions.time import event_time
+    row = spark.range(1).select(event_time(F.lit(1_704_067_200), "s").alias("s"),
+                                event_time(F.lit(1_704_067_200_007), "ms").alias("ms")).first()
+    assert str(row["s"]) == "2024-01-01 00:00:00" and str(row["ms"]) == "2024-01-01 00:00:00.007000"

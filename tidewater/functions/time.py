@@ -28,3 +28,12 @@ def seconds_to_ms(ts_s: Column | str) -> Column:
 def epoch_ms(ts: Column | str) -> Column:
     """A timestamp as epoch milliseconds."""
     return F.unix_millis(_c(ts))
+
+
+def event_time(ts: Column | str, unit: str = "ms") -> Column:
+    """An epoch number as a timestamp, read as seconds (``unit='s'``) or milliseconds."""
+    if unit == "s":
+        return F.timestamp_seconds(_c(ts))
+    if unit == "ms":
+        return F.timestamp_millis(_c(ts))
+    raise ValueError(f"unsupported time unit {unit!r}")

@@ -132,3 +132,17 @@ def group_count_changelog(changes: DataFrame, by: str = "name",
 
 def cdc_columns(rows: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
     return rows.select(*columns)
+
+
+def snapshot_as_changes(table_rows: DataFrame, key: str = "id", name: str = "name",
+                        file: str = "", pos: int = 0) -> DataFrame:
+    """A table read in full (for example with ``spark.read.jdbc``) as snapshot change rows:
+    ``op = 'r'``, the row as the after image, all at one log position ahead of the changes.
+    ``unionByName`` with ``change_rows`` gives the snapshot-then-changes feed."""
+    image = F.struct(F.col(key).cast("string").alias("id"), F.col(name).cast("string").alias("name"))
+    return table_rows.select(
+        F.lit("r").alias("op"), F.col(key).cast("string").alias("id"),
+        F.lit(None).cast("struct<id:string,name:string>").alias("before"), image.alias("after"),
+        F.lit(file).alias("file"), F.lit(pos).cast("bigint").alias("pos"),
+        F.lit(0).alias("row"), F.lit(True).alias("is_snapshot"),
+        F.lit(None).cast("bigint").alias("ts_ms"))

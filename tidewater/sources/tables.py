@@ -36,3 +36,15 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int | None = None) -> DataFrame:
+    """A database table read in parallel over ``partitions`` ranges of ``partition_column``
+    (a single connection without one)."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                               upperBound=upper, numPartitions=partitions,
+                               properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})
