@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same parquet tables."""
+"""Compare a Spark result with the rows a DuckDB query states over the same parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a DuckDB reference query gives the same rows, on clean and on odd data."""
+"""Every job gives the rows its DuckDB query states, on clean and on odd data."""
 
 import pytest
 
@@ -56,6 +56,6 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference(spark, small_dir, odd_dir, job, sql, which):
+def test_matches_expected_rows(spark, small_dir, odd_dir, job, sql, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, data_dir), sql, data_dir)

@@ -1,4 +1,4 @@
-"""Streaming forms of the jobs give the same rows as their DuckDB references on odd data."""
+"""Streaming forms of the jobs give the rows their DuckDB queries state, on odd data."""
 
 import pytest
 
@@ -41,5 +41,5 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_stream_matches_reference(spark, odd_dir, job, sql):
+def test_stream_matches_expected_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)

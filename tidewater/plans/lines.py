@@ -21,7 +21,7 @@ from tidewater.operators.running import running_count
 from tidewater.operators.watermark import assign_window, drop_late
 from tidewater.sources.tables import read_table
 
-# --- DuckDB references ------------------------------------------------------------------
+# --- DuckDB queries stating the expected rows ---------------------------------------------
 
 # Java split(","): trailing empty fields dropped; field 2 and 3 are untrimmed integers.
 _PARSED = """

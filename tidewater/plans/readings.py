@@ -24,7 +24,7 @@ from tidewater.sources.tables import read_table
 WINDOW_MS = 10_000
 DELAY_MS = 5_000
 
-# --- DuckDB references ------------------------------------------------------------------
+# --- DuckDB queries stating the expected rows ---------------------------------------------
 
 _CLEAN = ("SELECT DISTINCT seq, id, ts, vc FROM readings "
           "WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL")

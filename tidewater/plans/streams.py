@@ -29,7 +29,7 @@ from tidewater.streaming.ingest import land_feed, landed
 from tidewater.streaming.runtime import run_available
 from tidewater.streaming.stateful import running_fold_stream
 
-# DuckDB references for the sink jobs (Asia/Shanghai is UTC+8 without daylight saving).
+# DuckDB queries stating the expected rows of the sink jobs (Asia/Shanghai is UTC+8 without daylight saving).
 HOURLY_FILE_SINK_SQL = r"""
 SELECT strftime(arrived_at::TIMESTAMP + INTERVAL 8 HOUR, '%Y-%m-%d %H') AS bucket,
        'WaterSensor{id=''' || coalesce(id, 'null') || ''', ts=' || coalesce(ts::VARCHAR, 'null')

@@ -9,7 +9,7 @@ from tidewater.operators import words as W
 from tidewater.operators.prefix import span_of
 from tidewater.sources.tables import read_table
 
-# DuckDB reference for the batch word count: Java single-space splitting, then a count.
+# DuckDB query stating the expected rows of the batch word count: Java single-space splitting, then a count.
 WORD_COUNT_SQL = """
 WITH tok AS (
   SELECT unnest(CASE WHEN value = '' THEN [''::VARCHAR]
