@@ -200,3 +200,54 @@ def test_builtin_watermark_keeps_at_least_the_exact_rows(spark, tmp_path):
     assert got[("s1", 10_000)] == (3, 138) and got[("s2", 10_000)] == (1, 32)
     # The exact rule keeps (3, 21); Spark's batch-late filter may also keep seq 7 (level 64).
     assert got[("s1", 0)] in {(3, 21), (4, 85)}
+
+
+def test_hourly_sink_restart_and_compaction(spark, tmp_path):
+    from tidewater.streaming import sinks
+    rows = [(i, f"s{i % 2}", i * 1000, i) for i in range(1, 41)]
+    src = str(tmp_path / "src")
+    _write_files(src, [rows[:15]])
+    files, ck = str(tmp_path / "files"), str(tmp_path / "ck")
+
+    def run():
+        stream = _stream(spark, src).withWatermark("arrived_at", "10 minutes") \
+            .dropDuplicatesWithinWatermark(["seq"])
+        sinks.hourly_file_sink(sinks.sensor_text_lines(stream), files, ck)
+
+    run()
+    _write_files(src, [rows[10:]], start=1)  # seq 11-15 are sent again after the restart
+    run()
+    lines = sinks.read_hourly_files(spark, files).collect()
+    assert len(lines) == 40
+    assert {r["bucket"] for r in lines} == {"2026-03-02 08"}
+    assert "WaterSensor{id='s1', ts=1000, vc=1}" in {r["value"] for r in lines}
+    dst = tmp_path / "compacted"
+    plan = sinks.roll_parts(spark, sinks.read_hourly_files(spark, files), str(dst), max_bytes=300)
+    parts = sorted(p.name for p in (dst / "2026-03-02 08").iterdir() if not p.name.startswith("."))
+    assert parts and all(p.startswith("part-") and p.endswith(".log") for p in parts)
+    written = [(dst / "2026-03-02 08" / p).read_bytes() for p in parts]
+    assert sum(len(b.splitlines()) for b in written) == 40
+    assert all(len(b) <= 300 + 64 for b in written)
+    assert plan.agg(F.sum("bytes")).first()[0] == sum(len(b) for b in written)
+
+
+def test_deliver_once_through_a_resending_producer(spark, tmp_path):
+    from tidewater.operators.lines import messages
+    from tidewater.streaming import sinks
+    rows = [(i, "s1", i * 1000, i) for i in range(1, 9)]
+    src = str(tmp_path / "src")
+    # The second file resends seq 3 and 4, as a producer retrying a batch would.
+    _write_files(src, [rows[:4], rows[2:]])
+    lines = _stream(spark, src).select("seq", "arrived_at", F.col("id").alias("value"))
+    msgs = sinks.with_record_id(messages(lines, "ws", keep=("seq", "arrived_at")), "seq") \
+        .withColumnRenamed("arrived_at", "timestamp")
+    topic = str(tmp_path / "topic")
+    sinks.topic_sink(msgs, str(tmp_path / "ck-producer"), topic_dir=topic)
+    assert spark.read.parquet(topic).count() == 10
+    consumed = spark.readStream.schema(spark.read.parquet(topic).schema).parquet(topic)
+    with_id = consumed.select(sinks.header_value("record_id").cast("bigint").alias("record_id"),
+                              F.decode("value", "UTF-8").alias("value"), "timestamp")
+    land_feed(with_id, {str(tmp_path / "consumed"): lambda df: df.drop("timestamp")},
+              str(tmp_path / "ck-consumer"), key="record_id", arrival="timestamp")
+    got = sorted(r["record_id"] for r in landed(spark, str(tmp_path / "consumed")).collect())
+    assert got == list(range(1, 9))
