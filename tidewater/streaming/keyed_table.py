@@ -41,11 +41,21 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 def read_version(spark: SparkSession, root: str, before: int | None = None,
                  live_only: bool = True) -> DataFrame | None:
-    """The latest committed version (below ``before`` if given), or None if there is none."""
-    versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
-    if not versions:
+    """The latest committed version (below ``before`` if given), or None if there is none.
+
+    Micro-batch ids are consecutive, so while a stream runs the version just below
+    ``before`` is normally the one wanted; it is checked first, without listing the history.
+    """
+    latest = None
+    if before is not None and before > 0 and path_exists(
+            spark, f"{root}/{VERSION}={before - 1}/_SUCCESS"):
+        latest = before - 1
+    else:
+        versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
+        latest = versions[-1] if versions else None
+    if latest is None:
         return None
-    df = spark.read.parquet(f"{root}/{VERSION}={versions[-1]}")
+    df = spark.read.parquet(f"{root}/{VERSION}={latest}")
     return df.where(~F.col(DELETED)).drop(DELETED) if live_only else df
 
 
