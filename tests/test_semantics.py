@@ -291,3 +291,18 @@ def test_event_time_units(spark):
     row = spark.range(1).select(event_time(F.lit(1_704_067_200), "s").alias("s"),
                                 event_time(F.lit(1_704_067_200_007), "ms").alias("ms")).first()
     assert str(row["s"]) == "2024-01-01 00:00:00" and str(row["ms"]) == "2024-01-01 00:00:00.007000"
+
+
+def test_hour_bucket_ignores_session_zone(spark):
+    import datetime
+
+    from tidewater.streaming.sinks import sensor_text_lines
+    instant = datetime.datetime(2024, 1, 1, 0, 0, 7, tzinfo=datetime.timezone.utc)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(instant, "s1", 1, 2)], "arrived_at timestamp, id string, ts bigint, vc int")
+            assert sensor_text_lines(df).first()["bucket"] == "2024-01-01 08", zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

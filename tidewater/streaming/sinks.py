@@ -30,14 +30,23 @@ SHANGHAI = "Asia/Shanghai"
 HOUR_PATTERN = "yyyy-MM-dd HH"
 
 
-def hour_bucket(ts: str = "arrived_at", zone: str = SHANGHAI, pattern: str = HOUR_PATTERN):
-    """The local hour of a UTC instant, as folder text (24-hour clock)."""
-    return F.date_format(F.from_utc_timestamp(F.col(ts), zone), pattern)
+def hour_bucket(ts: str = "arrived_at", zone: str = SHANGHAI, pattern: str = HOUR_PATTERN,
+                session_zone: str = "UTC"):
+    """The wall-clock hour of an instant in ``zone``, as folder text (24-hour clock).
+
+    ``date_format`` renders in the session time zone, so the instant is first moved to the
+    one whose session-zone wall clock reads like ``zone``'s: the folder name does not depend
+    on how the session is configured.
+    """
+    local = F.to_utc_timestamp(F.from_utc_timestamp(F.col(ts), zone), session_zone)
+    return F.date_format(local, pattern)
 
 
-def sensor_text_lines(readings: DataFrame, ts: str = "arrived_at") -> DataFrame:
+def sensor_text_lines(readings: DataFrame, ts: str = "arrived_at", zone: str = SHANGHAI) -> DataFrame:
     """``(bucket, value)``: the reading rendered as a text line and its arrival-hour folder."""
-    return readings.select(hour_bucket(ts).alias("bucket"), render_sensor().alias("value"))
+    session_zone = readings.sparkSession.conf.get("spark.sql.session.timeZone")
+    return readings.select(hour_bucket(ts, zone, session_zone=session_zone).alias("bucket"),
+                           render_sensor().alias("value"))
 
 
 def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool = True,
