@@ -59,3 +59,10 @@ PAIRS = [
 def test_matches_expected_rows(spark, small_dir, odd_dir, job, sql, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_hourly_rollup(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    assert_same(readings.sensor_hourly_rollup(spark, data_dir), readings.SENSOR_HOURLY_ROLLUP_SQL,
+                data_dir)

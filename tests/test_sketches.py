@@ -78,3 +78,22 @@ def test_disorder_profile(spark, small_dir, odd_dir, which):
             assert sum(x <= v for x in lags) >= 0.95 * behind - 0.01 * behind - 1
         else:
             assert r["p95_lag_ms"] is None
+
+
+def test_ingest_delay_per_feed(spark, odd_dir):
+    from tidewater.plans import lines
+    con = duck(odd_dir)
+    exact = {r[0]: (r[1], r[2], r[3]) for r in con.execute(f"""
+        SELECT feed, count(*), max(d), list(d) FROM (
+          SELECT feed, epoch_us(arrived_at) // 1000 - ts AS d FROM ({lines._USED.replace(
+              "SELECT seq, arrived_at, id,", "SELECT seq, arrived_at, feed, id,")}))
+        GROUP BY feed""").fetchall()}
+    got = {r["feed"]: r for r in lines.ingest_delay_per_feed(spark, odd_dir).collect()}
+    assert set(got) == set(exact)
+    for feed, (n, mx, ds) in exact.items():
+        r = got[feed]
+        assert (r["lines"], r["max_delay_ms"]) == (n, mx)
+        for q, v in ((0.5, r["p50_delay_ms"]), (0.95, r["p95_delay_ms"])):
+            assert v in ds
+            assert sum(x < v for x in ds) <= q * n + 0.01 * n + 1
+            assert sum(x <= v for x in ds) >= q * n - 0.01 * n - 1

@@ -304,3 +304,16 @@ def running_count_resume(spark: SparkSession, data_dir: str, shards: int = 4) ->
     joined = counted.withColumn("shard", shard).join(F.broadcast(starts), "shard", "left")
     return joined.select("seq", "feed",
                          (F.coalesce("start", F.lit(0)) + F.col("running_cnt")).alias("running_cnt"))
+
+
+def ingest_delay_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed partition, how long parsed lines took to arrive: arrival time minus event
+    time, in ms. Lines, the largest delay and approximate median and 95th percentile
+    (rank error at most 0.01%), all from mergeable aggregates."""
+    used = readings_from_lines(_distinct_lines(spark, data_dir), keep=("seq", "arrived_at", "feed"))
+    delay = epoch_ms("arrived_at") - F.col("ts")
+    return used.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"), F.max(delay).alias("max_delay_ms"),
+        F.percentile_approx(delay, [0.5, 0.95], 10_000).alias("__q")) \
+        .select("feed", "lines", "max_delay_ms", F.col("__q")[0].alias("p50_delay_ms"),
+                F.col("__q")[1].alias("p95_delay_ms"))

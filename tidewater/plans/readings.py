@@ -403,3 +403,22 @@ def disorder_profile_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.when(behind, 1)).alias("behind"),
         F.max(F.when(behind, lag)).alias("max_lag_ms"),
         F.percentile_approx(F.when(behind, lag), 0.95, 10_000).alias("p95_lag_ms"))
+
+
+SENSOR_HOURLY_ROLLUP_SQL = """
+SELECT id, ts - (((ts % 3600000) + 3600000) % 3600000) AS hour_start,
+       count(*)::BIGINT AS cnt, sum(vc)::BIGINT AS total, min(vc) AS min_vc, max(vc) AS max_vc
+FROM (SELECT DISTINCT seq, id, ts, vc FROM readings
+      WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
+def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and event-time hour: readings, level sum and extremes (downsampling for
+    dashboards and long-term storage). All partial aggregates, so hot sensors pre-fold."""
+    clean, _ = _clean_with_span(spark, data_dir)
+    hourly = assign_window(clean, 3_600_000)
+    return hourly.groupBy("id", F.col("window_start").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("bigint")).alias("total"),
+        F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"))
