@@ -183,7 +183,7 @@ def _used_with_span(spark: SparkSession, data_dir: str, dedup: bool = False):
     raw = _lines(spark, data_dir)
     lines = distinct_records(raw) if dedup else raw
     used = readings_from_lines(lines, keep=("seq", "arrived_at"))
-    return used, span_of(raw.select("seq"), "seq")
+    return used, (None if dedup else span_of(raw.select("seq"), "seq"))
 
 
 def sensor_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:

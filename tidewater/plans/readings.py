@@ -214,16 +214,16 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
-def _clean_with_span(spark: SparkSession, data_dir: str):
-    raw = _readings(spark, data_dir)
-    # The block scan needs the range of seq; reading it from the raw scan (one column,
-    # before any shuffle) keeps that pass cheap.
-    return complete_readings(raw), span_of(raw.select("seq"), "seq")
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete readings, one per seq."""
+    return complete_readings(_readings(spark, data_dir))
 
 
 def _arrivals_with_span(spark: SparkSession, data_dir: str):
     """Complete readings as delivered (copies included) and the span of seq. The watermark
-    scan drops copies inside its own sort, so these plans need no separate de-duplication."""
+    scan drops copies inside its own sort, so these plans need no separate de-duplication.
+    The span is read from the raw scan (one column, before any shuffle), which keeps that
+    pass cheap."""
     raw = _readings(spark, data_dir)
     rows = raw.where(non_null("id", "ts", "vc")).select("seq", "id", "ts", "vc")
     return rows, span_of(raw.select("seq"), "seq")
@@ -234,13 +234,13 @@ _PANE_OUT = ("id", "window_start", "window_end", "cnt", "total")
 
 def readings_window_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and level sum per sensor and 10-second event-time window; none dropped."""
-    clean, _ = _clean_with_span(spark, data_dir)
+    clean = _clean(spark, data_dir)
     return windows.window_count_sum(assign_window(clean, WINDOW_MS)).select(*_PANE_OUT)
 
 
 def readings_window_int_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer average level per sensor and 10-second window, truncated toward zero."""
-    clean, _ = _clean_with_span(spark, data_dir)
+    clean = _clean(spark, data_dir)
     return windows.window_int_avg(assign_window(clean, WINDOW_MS))
 
 
@@ -326,19 +326,19 @@ def trigger_late_refire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_window_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, sessions separated by event-time gaps over 10 s, with count and sum."""
-    clean, _ = _clean_with_span(spark, data_dir)
+    clean = _clean(spark, data_dir)
     return session_windows(clean, gap_ms=10_000)
 
 
-def _id_vc_readings(spark: SparkSession, data_dir: str):
+def _id_vc_readings(spark: SparkSession, data_dir: str, with_span: bool = True):
     raw = _readings(spark, data_dir)
     rows = complete_readings(raw, required=("id", "vc"), columns=("seq", "id", "vc"))
-    return rows, span_of(raw.select("seq"), "seq")
+    return rows, (span_of(raw.select("seq"), "seq") if with_span else None)
 
 
 def sensor_level_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings, level sum and highest level (a grouped fold)."""
-    rows, _ = _id_vc_readings(spark, data_dir)
+    rows, _ = _id_vc_readings(spark, data_dir, with_span=False)
     return rows.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"),
                                   F.sum(F.col("vc").cast("bigint")).alias("total"),
                                   F.max("vc").alias("max_vc"))
@@ -381,7 +381,7 @@ def approx_distinct_sensors_per_window(spark: SparkSession, data_dir: str) -> Da
 
 def approx_level_percentiles_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, exact reading count and approximate median and 95th percentile level."""
-    rows, _ = _id_vc_readings(spark, data_dir)
+    rows, _ = _id_vc_readings(spark, data_dir, with_span=False)
     return sketches.approx_quantiles(rows, ["id"], "vc", [0.5, 0.95], ["p50", "p95"])
 
 
@@ -417,7 +417,7 @@ GROUP BY 1, 2
 def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and event-time hour: readings, level sum and extremes (downsampling for
     dashboards and long-term storage). All partial aggregates, so hot sensors pre-fold."""
-    clean, _ = _clean_with_span(spark, data_dir)
+    clean = _clean(spark, data_dir)
     hourly = assign_window(clean, 3_600_000)
     return hourly.groupBy("id", F.col("window_start").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("bigint")).alias("total"),
