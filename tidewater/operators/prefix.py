@@ -50,6 +50,22 @@ def block_width(span: tuple[int | None, int | None, int], rows_per_block: int,
     return max(1, math.ceil((int(hi) - int(lo) + 1) / blocks))
 
 
+def lazy_width(source: DataFrame, column: str, rows_per_block: int, min_blocks: int = 1) -> Column:
+    """The block width of ``column`` as a scalar subquery over ``source``: the same rule as
+    ``block_width``, evaluated once when the plan runs instead of by a separate job."""
+    lo, hi, n = F.min(column), F.max(column), F.count(F.lit(1))
+    blocks = F.least(F.lit(MAX_BLOCKS), F.greatest(F.lit(min_blocks),
+                                                   F.ceil(n / F.lit(max(1, rows_per_block)))))
+    width = F.greatest(F.lit(1), F.ceil((hi.cast("double") - lo.cast("double") + 1) / blocks))
+    return source.agg(F.coalesce(width, F.lit(1)).cast("long").alias("w")).scalar()
+
+
+def lazy_block_of(order_col: str, width: Column) -> Column:
+    """Monotone block number for a width known only when the plan runs. Division and floor
+    in floating point are monotone, which is all a block number needs."""
+    return F.floor(F.col(order_col).cast("double") / width.cast("double")).cast("long")
+
+
 def block_of(order_col: str, width: int) -> Column:
     """Monotone (non-decreasing) block number of an integral order column.
 
@@ -86,7 +102,7 @@ def _combine(op: str, carry: Column, within: Column) -> Column:
 
 def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out: str,
                    op: str = "max", keys: Sequence[str] = (), inclusive: bool = True,
-                   span: tuple[int | None, int | None, int] | None = None,
+                   span: tuple[int | None, int | None, int] | DataFrame | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                    min_blocks: int | None = None,
                    blocks: Sequence[str] | None = None,
@@ -96,9 +112,11 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
 
     ``op`` is ``max``, ``min``, ``sum`` or ``count`` (``value`` is ignored for ``count``).
     ``order`` must identify rows within a key; its first column must be integral and is
-    the one cut into blocks. ``span`` is ``(min, max, rows)`` of that column if the caller
-    already knows it (for example from the raw scan, before a shuffle); otherwise it is
-    computed with one small aggregate. Key columns must not be null.
+    the one cut into blocks. The block width follows from the column's range and row count:
+    ``span`` is either ``(min, max, rows)`` when the caller knows them, or a DataFrame
+    holding that column to take them from (for example the raw scan, before any shuffle);
+    by default they come from ``df``. A DataFrame span becomes a scalar subquery, so the plan
+    stays lazy. Key columns must not be null.
     ``blocks`` names columns that already cut the order into contiguous blocks (values
     that never decrease along ``order``, for example a log file name); then no block width
     is computed, and scans that share the block columns share one partitioning.
@@ -120,11 +138,13 @@ def ordered_prefix(df: DataFrame, value: str | None, order: Sequence[str], out:
         lead = order[0]
         if min_blocks is None:
             min_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-        if span is None:
-            span = span_of(df, lead)
-        width = block_width(span, rows_per_block, min_blocks)
+        if isinstance(span, tuple):
+            block = block_of(lead, block_width(span, rows_per_block, min_blocks))
+        else:
+            source = df if span is None else span
+            block = lazy_block_of(lead, lazy_width(source, lead, rows_per_block, min_blocks))
         block_cols = [_BLOCK]
-        part = df.withColumn(_BLOCK, block_of(lead, width))
+        part = df.withColumn(_BLOCK, block)
 
     folded = part.groupBy(*keys, *block_cols).agg(_fold(op, val).alias(_WITHIN))
     carry_w = (Window.partitionBy(*keys).orderBy(*block_cols)

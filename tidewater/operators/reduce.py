@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidewater.operators.prefix import DEFAULT_ROWS_PER_BLOCK, block_of, block_width, span_of
+from tidewater.operators.prefix import DEFAULT_ROWS_PER_BLOCK, lazy_block_of, lazy_width
 
 Fn = Callable[[object, object], object]
 
@@ -63,9 +63,9 @@ def running_reduce(df: DataFrame, keys: Sequence[str], value: str, order: str, f
     in ``order``. ``order`` must be integral and identify rows within a key."""
     keys = list(keys)
     out_type = out_type or df.schema[value].dataType
-    width = block_width(span_of(df, order), rows_per_block,
-                        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    part = df.withColumn("__blk", block_of(order, width))
+    width = lazy_width(df, order, rows_per_block,
+                       int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    part = df.withColumn("__blk", lazy_block_of(order, width))
 
     block_schema = T.StructType([*(df.schema[k] for k in keys), T.StructField("__blk", T.LongType()),
                                  T.StructField("__fold", out_type, True)])

@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.prefix import (DEFAULT_ROWS_PER_BLOCK, block_of, block_width,
-                                        ordered_prefix, span_of)
+from tidewater.operators.prefix import (DEFAULT_ROWS_PER_BLOCK, lazy_block_of, lazy_width,
+                                        ordered_prefix)
 
 
 def session_windows(rows: DataFrame, gap_ms: int = 10_000, keys: Sequence[str] = ("id",),
@@ -26,11 +26,10 @@ def session_windows(rows: DataFrame, gap_ms: int = 10_000, keys: Sequence[str] =
                     rows_per_block: int | None = None) -> DataFrame:
     """``(keys..., session_start, session_end, cnt, total)``: one row per session."""
     keys = list(keys)
-    span = span_of(rows, time_col)
     shuffle_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    width = block_width(span, rows_per_block or DEFAULT_ROWS_PER_BLOCK, shuffle_parts)
+    width = lazy_width(rows, time_col, rows_per_block or DEFAULT_ROWS_PER_BLOCK, shuffle_parts)
     # One block column for both scans: the second reuses the first's partitioning and sort.
-    rows = rows.withColumn("__tblk", block_of(time_col, width))
+    rows = rows.withColumn("__tblk", lazy_block_of(time_col, width))
     order = [time_col, tiebreak]
     kwargs = {"blocks": ["__tblk"]}
     prev = ordered_prefix(rows, time_col, order, "__prev", op="max", keys=keys,

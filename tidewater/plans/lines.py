@@ -15,7 +15,6 @@ from tidewater.functions.time import epoch_ms
 from tidewater.operators import evictors, triggers, windows
 from tidewater.operators.counters import restored_starts
 from tidewater.operators.lines import messages, parse_lines, readings_from_lines, reject_report
-from tidewater.operators.prefix import span_of
 from tidewater.operators.records import distinct_records
 from tidewater.operators.running import running_count
 from tidewater.operators.watermark import assign_window, drop_late
@@ -183,7 +182,7 @@ def _used_with_span(spark: SparkSession, data_dir: str, dedup: bool = False):
     raw = _lines(spark, data_dir)
     lines = distinct_records(raw) if dedup else raw
     used = readings_from_lines(lines, keep=("seq", "arrived_at"))
-    return used, (None if dedup else span_of(raw.select("seq"), "seq"))
+    return used, (None if dedup else raw.select("seq"))
 
 
 def sensor_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +284,7 @@ def feed_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record, the records its feed partition has seen so far (batch form)."""
     raw = _lines(spark, data_dir)
     rows = distinct_records(raw.select("seq", "feed"))
-    counted = running_count(rows, keys=["feed"], span=span_of(raw.select("seq"), "seq"))
+    counted = running_count(rows, keys=["feed"], span=raw.select("seq"))
     return counted.select("seq", "feed", "running_cnt")
 
 
@@ -299,7 +298,7 @@ def running_count_resume(spark: SparkSession, data_dir: str, shards: int = 4) ->
     starts = restored_starts(saved, shards)
     raw = _lines(spark, data_dir)
     rows = distinct_records(raw.select("seq", "feed"))
-    counted = running_count(rows, keys=["feed"], span=span_of(raw.select("seq"), "seq"))
+    counted = running_count(rows, keys=["feed"], span=raw.select("seq"))
     shard = F.regexp_extract("feed", r"^feed-([0-9]+)$", 1).try_cast("int")
     joined = counted.withColumn("shard", shard).join(F.broadcast(starts), "shard", "left")
     return joined.select("seq", "feed",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import epoch_ms
 from tidewater.operators import evictors, sketches, triggers, windows
 from tidewater.operators.partitioning import partition_spread, route_to_partition
-from tidewater.operators.prefix import span_of
 from tidewater.operators.records import complete_readings, distinct_records, non_null
 from tidewater.operators.running import running_max, running_total
 from tidewater.operators.sessions import session_windows
@@ -226,7 +225,7 @@ def _arrivals_with_span(spark: SparkSession, data_dir: str):
     pass cheap."""
     raw = _readings(spark, data_dir)
     rows = raw.where(non_null("id", "ts", "vc")).select("seq", "id", "ts", "vc")
-    return rows, span_of(raw.select("seq"), "seq")
+    return rows, raw.select("seq")
 
 
 _PANE_OUT = ("id", "window_start", "window_end", "cnt", "total")
@@ -333,7 +332,7 @@ def session_window_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def _id_vc_readings(spark: SparkSession, data_dir: str, with_span: bool = True):
     raw = _readings(spark, data_dir)
     rows = complete_readings(raw, required=("id", "vc"), columns=("seq", "id", "vc"))
-    return rows, (span_of(raw.select("seq"), "seq") if with_span else None)
+    return rows, (raw.select("seq") if with_span else None)
 
 
 def sensor_level_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import words as W
-from tidewater.operators.prefix import span_of
 from tidewater.sources.tables import read_table
 
 # DuckDB query stating the expected rows of the batch word count: Java single-space splitting, then a count.
@@ -69,7 +68,7 @@ def word_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every token occurrence in line order, its word's total so far (batch form)."""
     lines = _lines(spark, data_dir)
-    span = span_of(lines, "line_id")
+    span = lines.select("line_id")
     tokens = W.tokenize(lines, keep=("line_id",))
     return W.running_word_count(tokens, span=span).select("line_id", "pos", "word", "cnt")
 
