@@ -290,10 +290,15 @@ def window_custom_watermark_report_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def topic_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report messages for topic ``ws_report``, keyed by sensor id (stream)."""
-    reports = _stream_job(spark, lines_stream(spark, data_dir), "topic_window_report_stream",
-                          10_000, 5_000, _reports)
-    return messages(reports, "ws_report", value="report", key="id")
+    """One keyed report message per sensor window for topic ``ws_report``, published as each
+    window closes: the closed-window output of the stream holds the messages, written once
+    per micro-batch, so a restart replaces rather than repeats them."""
+
+    def report_messages(panes: DataFrame) -> DataFrame:
+        return messages(_reports(panes), "ws_report", value="report", key="id")
+
+    return _stream_job(spark, lines_stream(spark, data_dir), "topic_window_report_stream",
+                       10_000, 5_000, report_messages)
 
 
 # --- change data capture ----------------------------------------------------------------
