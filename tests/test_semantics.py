@@ -178,6 +178,7 @@ def test_reshard(spark):
         {0: 3, 1: 4, 2: 5, 3: 0, 4: 0}
 
 
+# Change events made up for the test, shaped like the envelope the change feed carries.
 def _event(seq, op, before, after, snapshot=False):
     def img(x):
         return "null" if x is None else \
@@ -212,6 +213,7 @@ def test_change_feed_current_table_and_counts(spark):
 
 def test_text_scan_numbers_lines_across_splits(spark, tmp_path):
     from tidewater.sources.text import text_scan
+    # Lines made up for the test, with the awkward characters a real file may hold.
     lines = ["first", "", "  two spaces", "tab\there", "carriage\r", "last line"] * 400
     path = tmp_path / "notes.txt"
     path.write_bytes("\n".join(lines).encode("utf-8"))

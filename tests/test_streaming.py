@@ -21,8 +21,8 @@ BASE = pd.Timestamp("2026-03-02 00:00:00", tz="UTC")
 
 
 def _write_files(folder, chunks, start=0):
-    """One parquet file per chunk of (seq, id, ts, vc) rows, with increasing mtimes so the
-    file source takes them in order."""
+    """One parquet file per chunk of made-up (seq, id, ts, vc) readings, with increasing
+    mtimes so the file source takes them in order."""
     os.makedirs(folder, exist_ok=True)
     arrow_schema = pa.schema([("seq", pa.int64()), ("batch_id", pa.int64()),
                               ("arrived_at", pa.timestamp("us", tz="UTC")), ("id", pa.string()),
