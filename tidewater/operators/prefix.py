@@ -14,7 +14,10 @@ column is cut into contiguous blocks and the scan runs in two levels:
    carry table moves; AQE may broadcast it when its measured size is small.
 
 The only full shuffle is the one that clusters rows by ``(key, block)``; no task ever holds
-more than one block of one key.
+more than one block of one key. The block width comes from the order column's range and
+row count, as a scalar subquery that Spark evaluates once per plan (``lazy_width``), so
+blocks hold about ``rows_per_block`` rows whatever the column's values look like (arrival
+positions can be sparse and far from zero).
 """
 
 from __future__ import annotations
