@@ -251,3 +251,20 @@ def test_deliver_once_through_a_resending_producer(spark, tmp_path):
               str(tmp_path / "ck-consumer"), key="record_id", arrival="timestamp")
     got = sorted(r["record_id"] for r in landed(spark, str(tmp_path / "consumed")).collect())
     assert got == list(range(1, 9))
+
+
+def test_counts_mode_matches_rows_mode_across_batches(spark, tmp_path):
+    rows = [(i, f"s{i % 4}", ((i * 7919) % 97) * 700, i % 9) for i in range(1, 120)]
+    src = str(tmp_path / "src")
+    _write_files(src, [rows[j:j + 17] for j in range(0, len(rows), 17)])
+    root = str(tmp_path / "panes")
+    finish = triggers.close_firing_from_counts
+    event_time.event_time_windows(_stream(spark, src).select("seq", "id", "ts", "vc"), root,
+                                  str(tmp_path / "ck"), 10_000, 5_000, early_every=5, finish=finish)
+    got = event_time.early_rows(spark, root).unionByName(
+        event_time.results(spark, root, None, 5_000, finish=finish))
+    batch = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
+    want = triggers.count_or_close(drop_late(batch, 10_000, 5_000), 5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    stored = spark.read.parquet(f"{root}/kept")
+    assert set(stored.columns) >= {"cnt", "total"} and "seq" not in stored.columns

@@ -207,13 +207,19 @@ def lines_stream(spark: SparkSession, source: str, glob: str | None = None) -> D
     return readings_from_lines(_dedup(stream), keep=("seq",))
 
 
+def pane_counts(counts: DataFrame) -> DataFrame:
+    """Window results that are just each pane's count and level sum."""
+    return counts.select(*_PANE_OUT)
+
+
 def windowed_counts(spark: SparkSession, stream: DataFrame, run: Run, delay_ms: int,
                     size_ms: int = 10_000) -> DataFrame:
     """Count and sum per pane of the rows the exact watermark keeps; windows are written
-    once when they close (the remaining ones on read at the end of a bounded input)."""
-    agg = windows.window_count_sum
-    event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, size_ms, delay_ms, agg)
-    return event_time.results(spark, run.out("panes"), agg, delay_ms).select(*_PANE_OUT)
+    once when they close (the remaining ones on read at the end of a bounded input). The
+    job keeps per-pane counts, not rows."""
+    event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, size_ms, delay_ms,
+                                  finish=pane_counts)
+    return event_time.results(spark, run.out("panes"), None, delay_ms, finish=pane_counts)
 
 
 def readings_window_count_sum_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,27 +231,27 @@ def readings_window_count_sum_watermarked(spark: SparkSession, data_dir: str) ->
 def readings_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-data side table the watermarked window stream writes."""
     run = new_run(spark, "readings_late_rows")
-    agg = windows.window_count_sum
     event_time.event_time_windows(readings_stream(spark, data_dir), run.out("panes"),
-                                  run.checkpoint, 10_000, 5_000, agg)
+                                  run.checkpoint, 10_000, 5_000, finish=pane_counts)
     return event_time.late_rows(spark, run.out("panes")) \
         .select("seq", "id", "ts", "window_start", "max_seen_ms")
 
 
 def _stream_job(spark: SparkSession, stream: DataFrame, job: str, size_ms: int, delay_ms: int,
-                agg) -> DataFrame:
+                agg=None, finish=None) -> DataFrame:
     run = new_run(spark, job)
-    event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, size_ms, delay_ms, agg)
-    return event_time.results(spark, run.out("panes"), agg, delay_ms)
+    event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, size_ms, delay_ms,
+                                  agg, finish=finish)
+    return event_time.results(spark, run.out("panes"), agg, delay_ms, finish=finish)
 
 
 def _trigger_job(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
     """Early firings while windows are open, final firings when they close."""
     run = new_run(spark, job)
-    agg = triggers.close_firing
-    event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, 10_000, 0, agg,
-                                  early_every=5)
-    final = event_time.results(spark, run.out("panes"), agg, 0)
+    finish = triggers.close_firing_from_counts
+    event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, 10_000, 0,
+                                  early_every=5, finish=finish)
+    final = event_time.results(spark, run.out("panes"), None, 0, finish=finish)
     early = event_time.early_rows(spark, run.out("panes"))
     return final if early is None else early.unionByName(final)
 
@@ -278,15 +284,15 @@ def window_delta_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        10_000, 0, lambda p: evictors.evict_delta(p, 2)).select(*_PANE_OUT)
 
 
-def _reports(panes: DataFrame) -> DataFrame:
-    counted = windows.window_count_sum(panes).select(*_PANE_OUT)
-    return counted.withColumn("report", window_report("window_start", "window_end", "cnt", "total"))
+def _reports(counts: DataFrame) -> DataFrame:
+    return pane_counts(counts).withColumn(
+        "report", window_report("window_start", "window_end", "cnt", "total"))
 
 
 def window_custom_watermark_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report line per pane under the hand-written 5 s watermark (stream)."""
     return _stream_job(spark, lines_stream(spark, data_dir),
-                       "window_custom_watermark_report_job", 10_000, 5_000, _reports)
+                       "window_custom_watermark_report_job", 10_000, 5_000, finish=_reports)
 
 
 def topic_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +304,7 @@ def topic_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return messages(_reports(panes), "ws_report", value="report", key="id")
 
     return _stream_job(spark, lines_stream(spark, data_dir), "topic_window_report_stream",
-                       10_000, 5_000, report_messages)
+                       10_000, 5_000, finish=report_messages)
 
 
 # --- change data capture ----------------------------------------------------------------
