@@ -268,3 +268,22 @@ def test_counts_mode_matches_rows_mode_across_batches(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     stored = spark.read.parquet(f"{root}/kept")
     assert set(stored.columns) >= {"cnt", "total"} and "seq" not in stored.columns
+
+
+def test_hourly_log_sink_names_parts_and_survives_replays(spark, tmp_path):
+    from tidewater.streaming import sinks
+    rows = [(i, f"s{i % 2}", i * 1000, i) for i in range(1, 31)]
+    src = str(tmp_path / "src")
+    _write_files(src, [rows[:12], rows[12:]])
+    out, ck = str(tmp_path / "logs"), str(tmp_path / "ck")
+    lines = sinks.sensor_text_lines(_stream(spark, src))
+    sinks.hourly_log_sink(lines, out, ck, max_bytes=400, line_bytes=40)
+    names = sorted(p.name for p in (tmp_path / "logs" / "2026-03-02 08").iterdir()
+                   if not p.name.startswith("."))
+    assert names and all(n.startswith("part-") and n.endswith(".log") for n in names)
+    # Replaying every batch (a fresh checkpoint over the same input) adds nothing visible.
+    sinks.hourly_log_sink(sinks.sensor_text_lines(_stream(spark, src)), out, str(tmp_path / "ck2"),
+                          max_bytes=400, line_bytes=40)
+    got = sinks.read_hourly_logs(spark, out).collect()
+    assert len(got) == 30 and {r["bucket"] for r in got} == {"2026-03-02 08"}
+    assert sorted(r["value"] for r in got)[0] == "WaterSensor{id='s0', ts=10000, vc=10}"

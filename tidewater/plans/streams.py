@@ -369,6 +369,13 @@ def write_hourly_files(spark: SparkSession, source: str, run: Run, glob: str | N
     return sinks.read_hourly_files(spark, run.out("files"))
 
 
+def write_hourly_logs(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> DataFrame:
+    """One run of the hourly log sink (named ``part-<batch>-<n>.log`` files per bucket)."""
+    stream = _dedup(read_table_stream(spark, source, "readings", glob=glob))
+    sinks.hourly_log_sink(sinks.sensor_text_lines(stream), run.out("logs"), run.checkpoint)
+    return sinks.read_hourly_logs(spark, run.out("logs"))
+
+
 def hourly_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as text lines in hourly folders by local arrival hour, read back."""
     return write_hourly_files(spark, data_dir, new_run(spark, "hourly_file_sink"))

@@ -1,9 +1,11 @@
 """Sinks: hourly text folders, part-file compaction, message topics and JDBC tables.
 
-* ``hourly_file_sink`` writes one text line per reading into ``bucket=<yyyy-MM-dd HH>``
-  folders named by local arrival hour. Spark's file sink commits files with each
-  checkpoint and lists them in ``_spark_metadata``, so readers never see a partial or
-  repeated micro-batch.
+* ``hourly_log_sink`` writes one text line per reading into ``<yyyy-MM-dd HH>`` folders
+  named by local arrival hour, as size-bounded ``<prefix>-<batch>-<n>.log`` part files,
+  exactly once per micro-batch.
+* ``hourly_file_sink`` does the same with Spark's file sink (``bucket=<hour>`` folders,
+  Spark's part names): files commit with each checkpoint and are listed in
+  ``_spark_metadata``, so readers never see a partial or repeated micro-batch.
 * ``roll_parts`` rewrites closed buckets into part files bounded by size, with a name
   prefix and a ``.log`` suffix (the file sink cannot name files; this is a batch job over
   closed buckets that writes a separate folder).
@@ -61,6 +63,58 @@ def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool
     return writer.trigger(processingTime=interval).start()
 
 
+def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str = "part",
+                    suffix: str = ".log", max_bytes: int = 1 << 30, line_bytes: int = 64,
+                    bounded: bool = True, interval: str = "2 seconds") -> StreamingQuery:
+    """Write ``(bucket, value)`` rows as text part files ``path/<bucket>/<prefix>-<batch>-<n>
+    <suffix>``, one folder per bucket (the local hour, so a part never spans more than an
+    hour) and parts of about ``max_bytes`` (rows per file from ``line_bytes`` per line).
+
+    Each micro-batch is written to ``path/_staging/epoch=<batch>`` and then moved into the
+    bucket folders. A replayed micro-batch writes the same lines again; where its part names
+    are already taken it leaves its copy in staging, so readers see every line once.
+    """
+    rows_per_file = max(1, max_bytes // max(1, line_bytes))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        staging = f"{path}/_staging/epoch={batch_id}"
+        # Sorted, so a replay splits a bucket into the same files as the first attempt.
+        (df.repartition("bucket").sortWithinPartitions("bucket", "value").write
+         .mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+         .partitionBy("bucket").text(staging))
+        jvm = spark.sparkContext._jvm
+        Path = jvm.org.apache.hadoop.fs.Path
+        fs = Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for bucket_dir in fs.listStatus(Path(staging)):
+            name = bucket_dir.getPath().getName()
+            if not name.startswith("bucket="):
+                continue
+            bucket = name.split("=", 1)[1]
+            target_dir = Path(f"{path}/{bucket}")
+            fs.mkdirs(target_dir)
+            files = sorted((f.getPath() for f in fs.listStatus(bucket_dir.getPath())
+                            if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+            for i, f in enumerate(files):
+                target = Path(target_dir, f"{prefix}-{batch_id}-{i}{suffix}")
+                if not fs.exists(target):
+                    fs.rename(f, target)
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if bounded:
+        return run_available(writer)
+    return writer.trigger(processingTime=interval).start()
+
+
+def read_hourly_logs(spark: SparkSession, path: str, prefix: str = "part",
+                     suffix: str = ".log") -> DataFrame:
+    """The lines of an hourly log folder as ``(bucket, value)``; the bucket is the folder."""
+    lines = (spark.read.schema("value string").option("lineSep", "\n")
+             .text(f"{path}/*/{prefix}-*{suffix}"))
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return lines.select(F.url_decode(folder).alias("bucket"), "value")
+
+
 def read_hourly_files(spark: SparkSession, path: str) -> DataFrame:
     """The committed lines of an hourly sink folder as ``(bucket, value)``."""
     return spark.read.schema("value string, bucket string").text(path).select("bucket", "value")
