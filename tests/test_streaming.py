@@ -287,3 +287,19 @@ def test_hourly_log_sink_names_parts_and_survives_replays(spark, tmp_path):
     got = sinks.read_hourly_logs(spark, out).collect()
     assert len(got) == 30 and {r["bucket"] for r in got} == {"2026-03-02 08"}
     assert sorted(r["value"] for r in got)[0] == "WaterSensor{id='s0', ts=10000, vc=10}"
+
+
+def test_stream_state_partitions_follow_the_cluster_not_the_session(spark, tmp_path):
+    from tidewater.streaming.ingest import land_feed as land
+    src = str(tmp_path / "src")
+    _write_files(src, [[(1, "s1", 1000, 1), (2, "s1", 2000, 2)]])
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        query = land(_stream(spark, src), {str(tmp_path / "out"): lambda df: df},
+                     str(tmp_path / "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+        used = query.lastProgress["stateOperators"][0]["numShufflePartitions"]
+        assert used == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators.cdc import change_rows, decode_events, log_order
 from tidewater.operators.records import distinct_records
 from tidewater.streaming import keyed_table
-from tidewater.streaming.runtime import read_epochs, run_available, write_epoch
+from tidewater.streaming.runtime import read_epochs, run_available, start, write_epoch
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, col: str, how: str) -> DataFrame:
@@ -83,7 +83,7 @@ def cdc_pipeline(stream: DataFrame, root: str, checkpoint: str, db: str = "ops",
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if bounded:
         return run_available(writer)
-    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    return start(writer, **(trigger or {"processingTime": "5 seconds"}))
 
 
 def change_table(spark: SparkSession, root: str) -> DataFrame:

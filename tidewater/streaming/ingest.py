@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.streaming.runtime import read_epochs, run_available, write_epoch
+from tidewater.streaming.runtime import read_epochs, run_available, start, write_epoch
 
 Selector = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +48,7 @@ def land_feed(stream: DataFrame, outputs: Mapping[str, Selector], checkpoint: st
     writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if bounded:
         return run_available(writer)
-    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+    return start(writer, **(trigger or {"processingTime": "2 seconds"}))
 
 
 def landed(spark: SparkSession, folder: str, schema=None) -> DataFrame:

@@ -33,9 +33,32 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+STATE_PARTITIONS_CONF = "spark.tidewater.statePartitions"
+
+
+def start(writer: DataStreamWriter, **trigger) -> StreamingQuery:
+    """Start ``writer`` with ``trigger``, with its state sized to the cluster.
+
+    A stateful query fixes its number of state partitions (one state store each) from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created, and keeps it across
+    restarts. A batch-oriented setting (Spark's default 200, or thousands for large joins)
+    would give a stream that many stores; new queries get the cluster's default parallelism
+    instead, or ``spark.tidewater.statePartitions`` when set. The session's own setting is
+    restored as soon as the query has started (the query keeps its own copy).
+    """
+    spark = writer._spark
+    wanted = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        return writer.trigger(**trigger).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` over the data available now and wait until it has processed it."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(writer, availableNow=True)
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.render import render_sensor
 from tidewater.operators.prefix import ordered_prefix
-from tidewater.streaming.runtime import run_available
+from tidewater.streaming.runtime import run_available, start
 
 SHANGHAI = "Asia/Shanghai"
 HOUR_PATTERN = "yyyy-MM-dd HH"
@@ -60,7 +60,7 @@ def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if bounded:
         return run_available(writer)
-    return writer.trigger(processingTime=interval).start()
+    return start(writer, processingTime=interval)
 
 
 def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str = "part",
@@ -103,7 +103,7 @@ def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str =
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if bounded:
         return run_available(writer)
-    return writer.trigger(processingTime=interval).start()
+    return start(writer, processingTime=interval)
 
 
 def read_hourly_logs(spark: SparkSession, path: str, prefix: str = "part",
@@ -184,7 +184,7 @@ def topic_sink(messages: DataFrame, checkpoint: str, topic_dir: str | None = Non
                   .option("checkpointLocation", checkpoint))
     if bounded:
         return run_available(writer)
-    return writer.trigger(processingTime=interval).start()
+    return start(writer, processingTime=interval)
 
 
 def read_topic_folder(spark: SparkSession, topic_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def jdbc_append_stream(readings: DataFrame, url: str, table: str, checkpoint: st
     rows = readings.select("id", "ts", "vc")
     writer = (rows.writeStream.foreachBatch(lambda df, _: jdbc_append(df, url, table, properties))
               .option("checkpointLocation", checkpoint))
-    return run_available(writer) if bounded else writer.trigger(processingTime=interval).start()
+    return run_available(writer) if bounded else start(writer, processingTime=interval)
 
 
 def uncommitted_records(readings: DataFrame, commits: DataFrame, query: str,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.words import word_count
 from tidewater.streaming import keyed_table
-from tidewater.streaming.runtime import EPOCH, read_epochs, run_available, write_epoch
+from tidewater.streaming.runtime import EPOCH, read_epochs, run_available, start, write_epoch
 
 
 def final_word_totals(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -42,7 +42,7 @@ def checkpointed_word_totals(lines: DataFrame, table_root: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if bounded:
         return run_available(writer)
-    return writer.trigger(processingTime="2 seconds").start()
+    return start(writer, processingTime="2 seconds")
 
 
 def stored_totals(spark: SparkSession, table_root: str) -> DataFrame:
