@@ -308,3 +308,17 @@ def test_hour_bucket_ignores_session_zone(spark):
             assert sensor_text_lines(df).first()["bucket"] == "2024-01-01 08", zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_user_fold_sends_one_partial_per_partition_for_a_hot_key(spark):
+    from tidewater.operators.reduce import partial_reduce, reduce_by_key
+    # A third of the rows share one key, spread over 6 partitions.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i}", i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int").repartition(6)
+    folded = reduce_by_key(df, ["id"], "vc", lambda a, b: a + b)
+    partials = folded._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in partials
+    got = {r["id"]: r["reduced"] for r in folded.collect()}
+    assert got["hot"] == sum(v for _, k, v in rows if k == "hot")
+    partials = partial_reduce(df, ["id"], "vc", lambda a, b: a + b)
+    assert partials.where("id = 'hot'").count() <= df.rdd.getNumPartitions()

@@ -32,9 +32,10 @@ def _schema(df: DataFrame, keys: Sequence[str], out: str, out_type: T.DataType,
     return T.StructType(fields + [T.StructField(out, out_type, True)])
 
 
-def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str, fn: Fn,
-                  out: str = "reduced", out_type: T.DataType | None = None) -> DataFrame:
-    """``(keys..., out)``: ``fn`` folded over each key's values (order not defined)."""
+def partial_reduce(df: DataFrame, keys: Sequence[str], value: str, fn: Fn,
+                   out: str = "reduced", out_type: T.DataType | None = None) -> DataFrame:
+    """Per input partition, one ``(keys..., out)`` row per key: ``fn`` folded over the
+    partition's values of that key. No shuffle."""
     keys = list(keys)
     out_type = out_type or df.schema[value].dataType
     partial_schema = _schema(df, keys, out, out_type)
@@ -48,12 +49,20 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str, fn: Fn,
         rows = [(*(k if isinstance(k, tuple) else (k,)), v) for k, v in acc.items()]
         yield pd.DataFrame(rows, columns=[*keys, out])
 
+    return df.select(*keys, value).mapInPandas(partials, partial_schema)
+
+
+def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str, fn: Fn,
+                  out: str = "reduced", out_type: T.DataType | None = None) -> DataFrame:
+    """``(keys..., out)``: ``fn`` folded over each key's values (order not defined)."""
+    keys = list(keys)
+    stage = partial_reduce(df, keys, value, fn, out, out_type)
+
     def final(group: pd.DataFrame) -> pd.DataFrame:
         folded = functools.reduce(fn, group[out].tolist())
         return group.head(1).assign(**{out: [folded]})[[*keys, out]]
 
-    stage = df.select(*keys, value).mapInPandas(partials, partial_schema)
-    return stage.groupBy(*keys).applyInPandas(final, partial_schema)
+    return stage.groupBy(*keys).applyInPandas(final, stage.schema)
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], value: str, order: str, fn: Fn,
