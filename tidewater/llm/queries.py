@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.language import fit_languages, predict_languages
 from tidewater.llm.lines import drop_repeated_units
+from tidewater.llm.minhash import near_copies
+from tidewater.llm.mixing import fit_domains, mixing_rates
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import fit_quality, held_out, quality_scores
 from tidewater.llm.quality_rules import quality_verdicts
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.tables import read_table
+from tidewater.llm.vectors import near_vectors
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of documents whose sets of word pairs are at least 80 percent alike."""
+    return near_copies(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,11 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """How often each document should appear so that rarer languages get a larger share."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing_rates(docs, fit_domains(docs, "lang"))
