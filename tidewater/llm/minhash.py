@@ -128,7 +128,8 @@ def _linked(percent: int):
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``kept`` and
+    ``text_hash`` (Spark's ``xxhash64``, to tell rows apart that share an id).
 
     Two documents are linked if their sets' intersection is at least ``percent`` hundredths of
     their union. ``component_id`` is the smallest id reachable by links, and ``kept`` marks the
@@ -195,6 +196,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     names = ids.groupBy("root").agg(F.min("least").alias("component_id"))
     named = ids.join(names, "root").select("set_key", "component_id")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return (signed.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
+    return (signed.select("id", "n_shingles", "set_key", "text_hash").join(named, "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                    F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
+                    F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
+                    "text_hash"))

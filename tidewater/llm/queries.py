@@ -10,6 +10,7 @@ from tidewater.llm.lines import drop_repeated_units
 from tidewater.llm.minhash import near_copies
 from tidewater.llm.mixing import fit_domains, mixing_rates
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.passages import drop_passages
 from tidewater.llm.quality_model import fit_quality, held_out, quality_scores
 from tidewater.llm.quality_rules import quality_verdicts
 from tidewater.llm.sharding import assign_shards
@@ -61,7 +62,9 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What remains of each document without the passages of 400 bytes that occur twice or more."""
+    found = drop_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
