@@ -97,3 +97,16 @@ def test_ingest_delay_per_feed(spark, odd_dir):
             assert v in ds
             assert sum(x < v for x in ds) <= q * n + 0.01 * n + 1
             assert sum(x <= v for x in ds) >= q * n - 0.01 * n - 1
+
+
+def test_distinct_count_includes_the_empty_string(spark):
+    from tidewater.operators.sketches import approx_distinct
+    df = spark.createDataFrame([(1, ""), (1, "a"), (1, None)], "k int, id string")
+    assert [r["approx"] for r in approx_distinct(df, ["k"], "id").collect()] == [2.0]
+
+
+def test_text_scan_keeps_numeric_file_names(spark, tmp_path):
+    from tidewater.sources.text import text_scan
+    (tmp_path / "name=007").mkdir()
+    (tmp_path / "name=007" / "part.txt").write_text("one\n")
+    assert [tuple(r) for r in text_scan(spark, str(tmp_path), "name").collect()] == [("007", 1, "one")]

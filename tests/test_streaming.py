@@ -146,6 +146,40 @@ def test_session_trigger_merges_pending_counts(spark, tmp_path):
     assert got == [("early", 1, 0, 32_000, 5, 31), ("final", 2, 0, 32_000, 6, 63)]
 
 
+def test_session_trigger_adds_pending_counts_on_merge(spark, tmp_path):
+    from tidewater.streaming.sessions import open_sessions, session_trigger_stream
+    # Sessions of 3 and 3 hold 6 pending readings once the seventh bridges them: 7 fire together.
+    rows = [(1, "a", 0, 1), (2, "a", 1_000, 1), (3, "a", 2_000, 1), (4, "a", 20_000, 1),
+            (5, "a", 21_000, 1), (6, "a", 22_000, 1), (7, "a", 11_000, 1)]
+    src = str(tmp_path / "src")
+    _write_files(src, [rows[:4], rows[4:]])
+    stream = (_stream(spark, src).withWatermark("arrived_at", "10 minutes")
+              .select("seq", "arrived_at", "id", "ts", "vc"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_available(session_trigger_stream(stream, 10_000, 5).writeStream.format("parquet")
+                  .option("path", out).option("checkpointLocation", ck))
+    fired = spark.read.parquet(out).unionByName(open_sessions(spark, ck))
+    assert sorted((r["kind"], r["cnt"]) for r in fired.collect()) == [("early", 7), ("final", 7)]
+
+
+def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from tidewater.sources.tables import read_table_stream
+    from tidewater.streaming.ingest import land_feed, landed
+    noon = datetime(2026, 3, 2, 12)
+    parts = [[(1, noon), (2, noon)], [(3, noon + timedelta(hours=2))],
+             [(4, noon - timedelta(minutes=30)), (1, noon + timedelta(days=1))]]
+    for i, part in enumerate(parts):  # a table stored as a folder of part files
+        rows = [(seq, 0, at, "a", 0, 1) for seq, at in part]
+        spark.createDataFrame(rows, "seq long, batch_id long, arrived_at timestamp, id string, ts long, vc int") \
+            .coalesce(1).write.mode("append").parquet(str(tmp_path / "src" / "readings.parquet"))
+    out = str(tmp_path / "out")
+    land_feed(read_table_stream(spark, str(tmp_path / "src"), "readings", max_files_per_trigger=1),
+              {out: lambda df: df}, str(tmp_path / "ck"))
+    assert sorted(r["seq"] for r in landed(spark, out).collect()) == [1, 2, 3, 4]
+
+
 def test_cdc_stream_across_batches(spark, tmp_path):
     from test_semantics import _event
 

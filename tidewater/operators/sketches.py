@@ -16,7 +16,8 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, lg_k: int =
     exactly by the sketch's list mode. Sketches merge across partitions, so a group's
     memory stays at ``2^lg_k`` registers whatever its size.
     """
-    agg = df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(column), lg_k).alias("__sk"))
+    marked = F.concat(F.lit("="), F.col(column).cast("string"))  # the sketch skips empty strings
+    agg = df.groupBy(*keys).agg(F.hll_sketch_agg(marked, lg_k).alias("__sk"))
     return agg.select(*keys, F.hll_sketch_estimate("__sk").cast("double").alias(out))
 
 

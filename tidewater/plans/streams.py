@@ -26,7 +26,7 @@ from tidewater.streaming import event_time, sinks
 from tidewater.streaming import sessions as session_stream
 from tidewater.streaming import words as word_stream
 from tidewater.streaming.ingest import land_feed, landed
-from tidewater.streaming.runtime import run_available
+from tidewater.streaming.runtime import run_available, use_rocksdb_state
 from tidewater.streaming.stateful import running_fold_stream
 
 # DuckDB queries stating the expected rows of the sink jobs (Asia/Shanghai is UTC+8 without daylight saving).
@@ -62,10 +62,11 @@ def new_run(spark: SparkSession, job: str) -> Run:
     return Run(fresh_dir(spark, job))
 
 
-def _dedup(stream: DataFrame, key: str = "seq", arrival: str = "arrived_at",
-           delay: str = "10 minutes") -> DataFrame:
-    """Copies of a record share its id and arrival time: drop them with bounded state."""
-    return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark([key])
+def _dedup(stream: DataFrame, key: str = "seq") -> DataFrame:
+    """Drop copies of a record, however late they are sent again. Only the ids seen are kept, in
+    RocksDB; no record is ever too late to count."""
+    use_rocksdb_state(stream.sparkSession)
+    return stream.dropDuplicates([key])
 
 
 # --- landing --------------------------------------------------------------------------
@@ -381,7 +382,7 @@ def hourly_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_hourly_files(spark, data_dir, new_run(spark, "hourly_file_sink"))
 
 
-def roll_parts_compaction(spark: SparkSession, data_dir: str, max_bytes: int = 64 * 1024) -> DataFrame:
+def roll_parts_compaction(spark: SparkSession, data_dir: str, max_bytes: int = 1 << 30) -> DataFrame:
     """Sink the readings into hourly folders, then rewrite the closed buckets into size-bounded
     ``part-<n>.log`` files; returns the bytes per (bucket, part)."""
     run = new_run(spark, "roll_parts_compaction")
@@ -468,7 +469,7 @@ def session_trigger_early_firings(spark: SparkSession, data_dir: str) -> DataFra
     """Count-triggered session windows (gap 10 s, every fifth reading) over the readings
     stream: early firings as sessions grow and merge, and each session's final firing."""
     run = new_run(spark, "session_trigger_early_firings")
-    stream = _dedup(read_table_stream(spark, data_dir, "readings")) \
+    stream = _dedup(read_table_stream(spark, data_dir, "readings").withWatermark("arrived_at", "10 minutes")) \
         .where(non_null("id", "ts", "vc")).select("seq", "arrived_at", "id", "ts", "vc")
     fired = session_stream.session_trigger_stream(stream)
     run_available(fired.writeStream.format("parquet").option("path", run.out("firings"))

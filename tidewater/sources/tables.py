@@ -23,19 +23,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+#: Input of a micro-batch for each core: four tasks of Spark's default split size.
+BYTES_PER_CORE = 512 << 20
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = 1, glob: str | None = None) -> DataFrame:
-    """Read a folder of parquet files of table ``name`` as a stream, with its declared schema.
+                      max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Read the parquet files of table ``name`` in a folder as a stream, with its declared schema.
 
-    Files are taken in arrival (modification) order, ``max_files_per_trigger`` per
-    micro-batch. ``glob`` (default ``<name>*.parquet``) keeps other tables that share the
-    folder out of the stream.
+    ``glob`` (default ``<name>*.parquet``) says which entries of the folder belong to the
+    table; each may be a file or a folder of part files. Files are taken in arrival
+    (modification) order. A micro-batch takes ``max_files_per_trigger`` of them or, by default,
+    as many bytes as keep all of the cluster's cores busy for a few tasks each.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.parquet(f"{folder}/{glob or f'{name}*.parquet'}")
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -23,7 +23,8 @@ def text_scan(spark: SparkSession, path: str, file_col: str | None = None) -> Da
     ``file_col`` names a partition column to report as ``file`` (for folders laid out as
     ``name=<file>/``); by default ``file`` is the file's path.
     """
-    raw = spark.read.schema("value string").option("lineSep", "\n").text(path)
+    schema = "value string" + (f", `{file_col}` string" if file_col else "")
+    raw = spark.read.schema(schema).option("lineSep", "\n").text(path)
     rows = raw.select(
         "value", *( [F.col(file_col)] if file_col else []),
         F.col("_metadata.file_path").alias("__path"),

@@ -1,8 +1,8 @@
 """Exactly-once landing of a replayable feed into tables, with a quarantine for bad records.
 
-The feed may deliver a record twice (a resent micro-batch). Copies share the record id and
-arrival time, so ``dropDuplicatesWithinWatermark`` on the id with a watermark on arrival
-time removes them while keeping the de-duplication state bounded. Each micro-batch is
+The feed may deliver a record twice, at once or much later, and records may arrive far behind
+others. Copies share the record id, so the ids seen are kept (in RocksDB, which spills to disk)
+and no time limit decides: every record lands once. Each micro-batch is
 split into its outputs (landed rows, quarantined rows) inside ``foreachBatch``, and every
 output is written to its own ``epoch=<batch_id>`` folder, so a replayed micro-batch after
 a failure or a restart overwrites its own files: no record is lost or repeated whatever
@@ -16,14 +16,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.streaming.runtime import read_epochs, run_available, start, write_epoch
+from tidewater.streaming.runtime import read_epochs, run_available, start, use_rocksdb_state, write_epoch
 
 Selector = Callable[[DataFrame], DataFrame]
 
 
 def land_feed(stream: DataFrame, outputs: Mapping[str, Selector], checkpoint: str,
               key: str = "seq", arrival: str | None = "arrived_at",
-              dedup_delay: str = "10 minutes", trigger: dict | None = None,
+              trigger: dict | None = None,
               bounded: bool = True) -> StreamingQuery:
     """Land ``stream`` into the folders of ``outputs`` (folder -> rows to write there).
 
@@ -32,7 +32,8 @@ def land_feed(stream: DataFrame, outputs: Mapping[str, Selector], checkpoint: st
     Without an ``arrival`` column, copies are removed within each micro-batch only.
     """
     if arrival:
-        deduped = stream.withWatermark(arrival, dedup_delay).dropDuplicatesWithinWatermark([key])
+        use_rocksdb_state(stream.sparkSession)
+        deduped = stream.dropDuplicates([key])
     else:
         deduped = stream
 

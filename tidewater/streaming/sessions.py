@@ -32,7 +32,7 @@ from tidewater.streaming.runtime import ship_by_value, use_rocksdb_state
 SESSION = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
     T.StructField("cnt", T.LongType()), T.StructField("total", T.LongType()),
-    T.StructField("fired", T.IntegerType()),
+    T.StructField("fired", T.IntegerType()), T.StructField("pending", T.LongType()),
 ])
 
 FIRING = T.StructType([
@@ -65,18 +65,20 @@ class SessionCountTrigger(StatefulProcessor):
         sessions = self._load()
         fired = []
         for ts, vc in zip(batch["ts"].tolist(), batch["vc"].tolist()):
-            new = [ts, ts + self.gap, 0, 0, 0]
+            new = [ts, ts + self.gap, 0, 0, 0, 0]
             keep = []
             for s in sessions:
                 if s[0] <= new[1] and new[0] <= s[1]:
                     new = [min(s[0], new[0]), max(s[1], new[1]), s[2] + new[2], s[3] + new[3],
-                           s[4] + new[4]]
+                           s[4] + new[4], s[5] + new[5]]
                 else:
                     keep.append(s)
             new[2] += 1
             new[3] += vc
-            if new[2] % self.every == 0:
+            new[5] += 1
+            if new[5] >= self.every:  # readings since the last firing; merged sessions add theirs up
                 new[4] += 1
+                new[5] = 0
                 fired.append((key[0], new[0], new[1], new[4], "early", new[2], new[3]))
             keep.append(new)
             sessions = keep
