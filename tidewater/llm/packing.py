@@ -11,13 +11,14 @@ one-at-a-time best fit would; ranking documents and placing them run in parallel
 
 from __future__ import annotations
 
+import base64
 import bisect
 import os
 import re
+import struct
 import zlib
 from collections.abc import Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,37 +29,40 @@ from tidewater.llm.tables import numbered, stored
 #: can be encoded word by word, each with the white space before it.
 _SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
+#: How the vocabulary splits text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit integers; repeated words are encoded once."""
+class WordEncoder(dict):
+    """Token ids of texts as little-endian 32-bit integers; a repeated word is encoded once.
+
+    ``path`` is a file of byte-pair ranks. Strings that look like special tokens are ordinary text.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ids_of = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores already have a task each
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+    def __missing__(self, word: str) -> bytes:
+        ids = self.ids_of(word)
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text)
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > _CACHED_WORDS:
-                self.known = {}
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self) > _CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise each text, end it with ``end_id`` and cut it into pieces of ``capacity`` tokens,
     of which only the first may be shorter: ``id_col, piece, start, length, ids_crc32``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     end = int(end_id).to_bytes(4, "little")
     kind = docs.schema[id_col].dataType.simpleString()
 
