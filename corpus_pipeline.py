@@ -21,7 +21,7 @@ from tidewater.llm.tables import read_table, stored
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model can tell; those without a letter go."""
     others = tuple(c for c in docs.columns if c != "doc_id")
-    found = predict_languages(docs.withColumn("__text", F.col("text")), fit_languages(docs), text_col="__text", keep=others)
+    found = predict_languages(docs, fit_languages(docs), keep=others)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -6,7 +6,7 @@ text's score is the product over its words, and the answer is the language whose
 languages' scores is largest. The piece probabilities come from expectation-maximisation on the
 words of a bounded sample of labelled texts; the vocabulary itself is never trained.
 
-Distinct words of a slice of texts are scored once, all together, as arrays.
+Distinct words of a slice of texts are scored together, as arrays, and remembered for the next ones.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ UNKNOWN = "und"
 #: Longest piece, and longest stretch of a word scored at once, in bytes; longer words are scored
 #: in stretches, since their probability would underflow.
 PIECE_BYTES, STRETCH_BYTES = 12, 32
-SLICE_BYTES = 4 << 20
+#: Distinct words whose scores a task remembers.
+KNOWN_WORDS = 1 << 18
 
 
 @dataclass
@@ -175,24 +176,47 @@ def fit_languages(docs: DataFrame, vocabulary: str | None = None, lang_col: str
     return fit_pieces(list(table.index), table.to_numpy(float), list(table.columns), vocabulary_pieces(path))
 
 
-def text_scores(texts: pa.Array, pieces: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """``[text, language]``: log-likelihood of each text's words."""
-    out, index = np.zeros((len(texts), chances.shape[1])), _Index(pieces)
-    for part in slices(texts, lower=True, kinds=WORDS_AND_SIGNS, limit=SLICE_BYTES):
-        letters = WORDS_AND_SIGNS[part.data[part.word_starts]] == 1
-        starts, ends = part.word_starts[letters], part.word_ends[letters]
-        if not len(starts):
-            continue
-        _, first, same = np.unique(part.hashes(starts, ends), return_index=True, return_inverse=True)
-        at, lengths, word = _stretches(part, starts[first], ends[first])
-        scores = np.zeros((len(first), chances.shape[1]))
-        for some in _blocks(lengths, chances.shape[1]):
-            whole = _forward(_lattice(part, index, at[some], lengths[some]), chances)
-            np.add.at(scores, word[some], np.log(whole[lengths[some], np.arange(len(some))]))
-        text = np.searchsorted(part.offsets, starts, "right") - 1
-        for k in range(chances.shape[1]):
-            out[part.start:part.start + len(part.offsets) - 1, k] = np.bincount(text, scores[same, k], len(part.offsets) - 1)
-    return out
+class WordScorer:
+    """Log-likelihood of words by language. A word met before is looked up by its hash."""
+
+    def __init__(self, pieces: np.ndarray, chances: np.ndarray):
+        self.index, self.chances = _Index(pieces), chances
+        self.known, self.scores = np.zeros(0, np.uint64), np.zeros((0, chances.shape[1]))
+
+    def word_scores(self, part: Slice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``[word, language]`` of the byte ranges ``starts:ends``."""
+        hashes, first, same = np.unique(part.hashes(starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if new.any():
+            if len(self.known) + new.sum() > KNOWN_WORDS:  # start again from this slice's words
+                self.known, self.scores, new = self.known[:0], self.scores[:0], np.ones(len(hashes), bool)
+            known = np.append(self.known, hashes[new])
+            scores = np.vstack([self.scores, self._scored(part, starts[first[new]], ends[first[new]])])
+            order = np.argsort(known)
+            self.known, self.scores = known[order], scores[order]
+        return self.scores[np.searchsorted(self.known, hashes)[same]]
+
+    def _scored(self, part: Slice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        at, lengths, word = _stretches(part, starts, ends)
+        out = np.zeros((len(starts), self.chances.shape[1]))
+        for some in _blocks(lengths, self.chances.shape[1]):
+            whole = _forward(_lattice(part, self.index, at[some], lengths[some]), self.chances)
+            np.add.at(out, word[some], np.log(whole[lengths[some], np.arange(len(some))]))
+        return out
+
+    def text_scores(self, texts: pa.Array) -> np.ndarray:
+        """``[text, language]``: log-likelihood of each text's words."""
+        out = np.zeros((len(texts), self.chances.shape[1]))
+        for part in slices(texts, lower=True, kinds=WORDS_AND_SIGNS):
+            letters = WORDS_AND_SIGNS[part.data[part.word_starts]] == 1
+            starts, ends = part.word_starts[letters], part.word_ends[letters]
+            if not len(starts):
+                continue
+            scores = self.word_scores(part, starts, ends)
+            text = np.searchsorted(part.offsets, starts, "right") - 1
+            for k in range(self.chances.shape[1]):
+                out[part.start:part.start + len(part.offsets) - 1, k] = np.bincount(text, scores[:, k], len(part.offsets) - 1)
+        return out
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
@@ -204,25 +228,27 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     with score 0. Ties go to the language first in the alphabet. Repeated rows keep their rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.chances))
+    names = (id_col, *keep)
+    sent = names if text_col in names else (*names, text_col)
     lettered = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
-    rows = docs.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate((id_col, *keep))),
-                       F.when(lettered, F.col(text_col)).alias("text"))
+    rows = docs.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(sent)), lettered.alias("lettered"))
 
     def predicted(batches):
         languages, pieces, chances = shared.value
+        scorer = WordScorer(pieces, chances) if languages else None
         for batch in batches:
-            kept, texts = batch.columns[:-1], batch.column(batch.num_columns - 1)
-            if languages:
-                logs = text_scores(texts, pieces, chances)
+            known = batch.column("lettered").to_numpy(zero_copy_only=False) & bool(languages)
+            if scorer:
+                logs = scorer.text_scores(batch.column(sent.index(text_col)))
                 best = logs.argmax(1)
                 score = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
             else:
-                best, score = np.zeros(len(texts), int), np.zeros(len(texts))
-            known = np.asarray(texts.is_valid()) & bool(languages)
-            names = pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string())
-            yield pa.RecordBatch.from_arrays([*kept, names, pa.array(np.where(known, score, 0.0))],
-                                             [*(f"kept_{i}" for i in range(len(kept))), "lang_pred", "score"])
+                best, score = np.zeros(len(known), int), np.zeros(len(known))
+            found = pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], found, pa.array(np.where(known, score, 0.0))],
+                                             [*(f"kept_{i}" for i in range(len(names))), "lang_pred", "score"])
 
-    schema = rows.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    kept = [f"kept_{i}" for i in range(len(names))]
+    schema = rows.select(kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     out = rows.mapInArrow(predicted, schema)
-    return out.select(*(F.col(f"kept_{i}").alias(c) for i, c in enumerate((id_col, *keep))), "lang_pred", "score")
+    return out.select(*(F.col(k).alias(c) for k, c in zip(kept, names)), "lang_pred", "score")
