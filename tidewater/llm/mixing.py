@@ -129,11 +129,12 @@ def mixing_rates(docs: DataFrame, model: DomainModel, weights: Mapping[str, floa
     n_domains = len(model.domains)
     shared = docs.sparkSession.sparkContext.broadcast(model.logs)
     names = [id_col, *keep]
+    sent = names if text_col in names else [*names, text_col]
 
-    def measuring(kept: int, steps: list[np.ndarray]):
+    def measuring(kept: int, text_at: int, steps: list[np.ndarray]):
         def measured(batches):
             for batch in batches:
-                n, shares = posteriors(batch.column("text"), shared.value)
+                n, shares = posteriors(batch.column(text_at), shared.value)
                 rate = rates(shares, steps)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:kept], pa.array(n), pa.array(list(shares), pa.list_(pa.float64())), pa.array(rate)],
@@ -141,13 +142,13 @@ def mixing_rates(docs: DataFrame, model: DomainModel, weights: Mapping[str, floa
         return measured
 
     added = "n_tokens long, shares array<double>, rate double"
-    small = stored(docs.select(F.col(text_col).alias("text")).mapInArrow(measuring(0, []), added), "shares")
+    small = stored(docs.select(text_col).mapInArrow(measuring(0, 0, []), added), "shares")
     given = None if weights is None else np.array([float(weights.get(d, 0)) for d in model.domains])
     steps = fit_steps(small.select("n_tokens", "shares"), n_domains, given) if n_domains else []
-    rows = docs.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(names)), F.col(text_col).alias("text"))
-    schema = rows.drop("text").withColumns({"n_tokens": F.lit(0).cast("long"), "shares": F.array(F.lit(0.0)),
+    rows = docs.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(sent)))
+    schema = rows.select([f"kept_{i}" for i in range(len(names))]).withColumns({"n_tokens": F.lit(0).cast("long"), "shares": F.array(F.lit(0.0)),
                                             "rate": F.lit(0.0)}).schema
     chance = F.pmod(F.xxhash64("kept_0", "n_tokens"), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
-    return (rows.mapInArrow(measuring(len(names), steps), schema).withColumn("copies", copies.cast("int"))
+    return (rows.mapInArrow(measuring(len(names), sent.index(text_col), steps), schema).withColumn("copies", copies.cast("int"))
             .withColumnsRenamed({f"kept_{i}": c for i, c in enumerate(names)}))
