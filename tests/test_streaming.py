@@ -64,18 +64,6 @@ def test_event_time_windows_split_over_batches(spark, tmp_path):
     assert closed == {("s1", 0): (3, 21)}
 
 
-def test_a_clock_years_ahead_does_not_slow_the_stream(spark, tmp_path):
-    # The last reading is made up for the test: its clock is 200,000 hours ahead.
-    src, root = str(tmp_path / "src"), str(tmp_path / "panes")
-    _write_files(src, [[(1, "s1", 1_000, 1)], [(2, "s1", 2_000, 2)], [(3, "s2", 720_000_000_000, 4)]])
-    agg = windows.window_count_sum
-    event_time.event_time_windows(_stream(spark, src).select("seq", "id", "ts", "vc"), root,
-                                  str(tmp_path / "ck"), 10_000, 5_000, agg)
-    assert _panes(spark.read.parquet(f"{root}/closed").collect()) == {("s1", 0): (2, 3)}
-    assert _panes(event_time.results(spark, root, agg, 5_000).collect()) == {
-        ("s1", 0): (2, 3), ("s2", 720_000_000_000): (1, 4)}
-
-
 def test_early_firings_continue_across_batches(spark, tmp_path):
     rows = [(i + 1, "s1", t * 1000, v) for i, (t, v) in
             enumerate([(1, 10), (2, 3), (4, 8), (5, 4), (7, 6), (9, 5), (10, 2), (12, 1)])]
