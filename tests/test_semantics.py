@@ -3,10 +3,10 @@
 from pyspark.sql import functions as F
 
 from tidewater.functions.hashing import java_string_hash, masked_partition
-from tidewater.functions.parse import parsed_columns
 from tidewater.functions.tokens import split_tokens
 from tidewater.operators import cdc, evictors, triggers, windows
 from tidewater.operators.counters import reshard_split, reshard_union
+from tidewater.operators.lines import parse_lines
 from tidewater.operators.prefix import ordered_prefix
 from tidewater.operators.sessions import session_windows
 from tidewater.operators.watermark import drop_late, mark_late, watermark_trace
@@ -41,8 +41,7 @@ def test_parse_rules(spark):
         "s1,99999999999999999999,2": (None, None, None, "bad_ts"),
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "value string")
-    cols = parsed_columns("value")
-    rows = df.select("value", *(cols[c].alias(c) for c in ("id", "ts", "vc", "reason"))).collect()
+    rows = parse_lines(df, keep=("value",)).collect()
     got = {r["value"]: (r["id"], r["ts"], r["vc"], r["reason"]) for r in rows}
     assert got.pop(None) == (None, None, None, "missing_field")
     assert got == cases

@@ -64,6 +64,19 @@ def test_event_time_windows_split_over_batches(spark, tmp_path):
     assert closed == {("s1", 0): (3, 21)}
 
 
+def test_wild_sensor_clocks_neither_stop_nor_stall_event_time_windows(spark, tmp_path):
+    # Made-up clocks: one at the end of the number range, one 2,000 years ahead.
+    ahead = 2_000 * 365 * 86_400_000
+    rows = [(1, "s1", 1_000, 1), (2, "s1", (1 << 63) - 1, 2), (3, "s1", 2_000, 4), (4, "s1", ahead, 8), (5, "s1", 3_000, 16)]
+    src, root = str(tmp_path / "src"), str(tmp_path / "panes")
+    _write_files(src, [rows[:3], rows[3:]])
+    event_time.event_time_windows(_stream(spark, src).select("seq", "id", "ts", "vc"), root, str(tmp_path / "ck"),
+                                  10_000, 5_000, finish=lambda counts: counts)
+    got = _panes(event_time.results(spark, root, None, 5_000, finish=lambda counts: counts).collect())
+    assert got == {("s1", 0): (2, 5), ("s1", ahead): (1, 8)}
+    assert [r["seq"] for r in spark.read.parquet(f"{root}/unplaced").collect()] == [2]
+
+
 def test_early_firings_continue_across_batches(spark, tmp_path):
     rows = [(i + 1, "s1", t * 1000, v) for i, (t, v) in
             enumerate([(1, 10), (2, 3), (4, 8), (5, 4), (7, 6), (9, 5), (10, 2), (12, 1)])]
@@ -261,7 +274,7 @@ def test_hourly_sink_restart_and_compaction(spark, tmp_path):
     assert parts and all(p.startswith("part-") and p.endswith(".log") for p in parts)
     written = [(dst / "2026-03-02 08" / p).read_bytes() for p in parts]
     assert sum(len(b.splitlines()) for b in written) == 40
-    assert all(len(b) <= 300 + 64 for b in written)
+    assert all(len(b) <= 300 for b in written)
     assert plan.agg(F.sum("bytes")).first()[0] == sum(len(b) for b in written)
 
 

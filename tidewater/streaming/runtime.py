@@ -78,6 +78,13 @@ def read_epochs(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in the folder ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

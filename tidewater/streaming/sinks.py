@@ -63,6 +63,12 @@ def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool
     return start(writer, processingTime=interval)
 
 
+def _move(fs, source, target) -> None:
+    """Rename a file; file systems report some failures only by returning false."""
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+
 def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str = "part",
                     suffix: str = ".log", max_bytes: int = 1 << 30, line_bytes: int = 64,
                     bounded: bool = True, interval: str = "2 seconds") -> StreamingQuery:
@@ -98,7 +104,7 @@ def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str =
             for i, f in enumerate(files):
                 target = Path(target_dir, f"{prefix}-{batch_id}-{i}{suffix}")
                 if not fs.exists(target):
-                    fs.rename(f, target)
+                    _move(fs, f, target)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if bounded:
@@ -124,9 +130,10 @@ def roll_parts(spark: SparkSession, lines: DataFrame, dst: str, max_bytes: int =
                prefix: str = "part", suffix: str = ".log") -> DataFrame:
     """Rewrite ``(bucket, value)`` lines into parts of at most ``max_bytes`` per bucket.
 
-    A line's part is ``floor(bytes before it in its bucket / max_bytes)``, from an ordered
+    A line's part is ``floor(bytes before it in its bucket / step)``, from an ordered
     prefix sum (block scan, so a large bucket is spread over tasks) in a deterministic
-    order (hash, then text). Each part is written as one file and then named
+    order (hash, then text). ``step`` leaves room for the longest line, which may start just
+    before a part is full; only lines longer than half of ``max_bytes`` can exceed it. Each part is written as one file and then named
     ``<dst>/<bucket>/<prefix>-<part><suffix>``. Returns the ``(bucket, part, bytes)`` plan.
     """
     sized = lines.select("bucket", "value",
@@ -134,7 +141,9 @@ def roll_parts(spark: SparkSession, lines: DataFrame, dst: str, max_bytes: int =
                          F.xxhash64("value").alias("h"))
     placed = ordered_prefix(sized, "bytes", ["h", "value"], "upto", op="sum", keys=["bucket"],
                             inclusive=False)
-    parts = placed.withColumn("part", F.floor(F.col("upto") / F.lit(max_bytes)).cast("long"))
+    longest = sized.agg(F.coalesce(F.max("bytes"), F.lit(1)).alias("longest")).scalar()
+    step = F.greatest(F.lit(-(-max_bytes // 2)), F.lit(max_bytes + 1) - longest)
+    parts = placed.withColumn("part", F.floor(F.col("upto") / step).cast("long"))
     staging = f"{dst}/_staging"
     (parts.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "h", "value")
      .select("bucket", "part", "value").write.mode("overwrite")
@@ -155,7 +164,7 @@ def roll_parts(spark: SparkSession, lines: DataFrame, dst: str, max_bytes: int =
             files = [f for f in fs.listStatus(part_dir.getPath()) if f.getPath().getName().startswith("part-")]
             for i, f in enumerate(sorted(files, key=lambda s: s.getPath().getName())):
                 label = f"{prefix}-{part}" if i == 0 else f"{prefix}-{part}-{i}"
-                fs.rename(f.getPath(), Path(target_dir, f"{label}{suffix}"))
+                _move(fs, f.getPath(), Path(target_dir, f"{label}{suffix}"))
     return plan
 
 
