@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps in turn: each node hands its neighbours the smallest id it
     knows, until every component is a star around its smallest id. That takes a number of steps
-    about logarithmic in the size, and no node's neighbours ever meet in one task. Edges with
+    about logarithmic in the size. The smallest ids are written before they are joined, as Spark splits
+    a node with very many neighbours over several tasks only in a join of two plain tables. Edges with
     a null end are ignored; a node that only points to itself is its own component.
     """
     edges = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a IS NOT NULL AND b IS NOT NULL"), "edges")
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -29,7 +29,7 @@ from tidewater.llm.words import mixed, slices, text_bytes
 
 ANCHOR_BYTES = 100
 #: Bytes of stretches that a task aims at, and that one transform holds at least where there are more.
-TASK_BYTES, BLOCK_BYTES = 16 << 20, 2 << 20
+TASK_BYTES, BLOCK_BYTES = 16 << 20, 1 << 20
 _PLACE_BITS = np.uint64(28)
 
 
@@ -78,38 +78,56 @@ def _stretches(length: int):
     return found, ", ".join(f"{c} long" for c in names)
 
 
+def _order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The order of ``keys`` of at most ``bits`` bits. Where a place fits below its key, both are sorted
+    as one number, several times faster than ``argsort``."""
+    below = len(keys).bit_length()
+    if bits + below > 64:
+        return np.argsort(keys)
+    packed = np.sort(keys << np.uint64(below) | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64((1 << below) - 1)).astype(np.int64)
+
+
 def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     """Which positions of ``symbols`` (0 to 256) start a string of ``length`` that also starts elsewhere."""
     n = len(symbols)
     # Suffixes in order of their first symbols, by doubling the sorted length until it exceeds ``length``.
     padded = np.append(symbols, np.zeros(8, np.int64)).astype(np.uint64)
-    key, depth = np.zeros(n, np.uint64), 7
+    key, depth, half = np.zeros(n, np.uint64), 4, n.bit_length()
+    bits = 9 * depth
     for k in range(depth):
         key = key << np.uint64(9) | padded[k:n + k]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = _order(key, bits)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
         if depth > length or rank[order[-1]] == n - 1:
             break
         later = np.zeros(n, np.int64)
         later[:max(0, n - depth)] = rank[depth:] + 1
-        key, depth = (rank.astype(np.uint64) << np.uint64(32)) | later.astype(np.uint64), 2 * depth
+        key, depth, bits = (rank.astype(np.uint64) << np.uint64(half)) | later.astype(np.uint64), 2 * depth, 2 * half
     before = symbols[order - 1]
     # Where each suffix's extension by the symbol before it stands in the order.
     extended = np.empty(n, np.int64)
-    extended[np.argsort(before, kind="stable")] = np.arange(n)
+    extended[np.argsort(before.astype(np.uint16), kind="stable")] = np.arange(n)
+
+    # Where the run of equal symbols that each place belongs to stops.
+    runs = np.cumsum(np.diff(before, prepend=before[0]) != 0)
+    run_stop = np.append(np.flatnonzero(np.diff(before)) + 1, n)[runs]
 
     apart = np.zeros(n + 1, bool)
     apart[[0, n]] = True
     lows, highs = np.array([0]), np.array([n])
     for _ in range(length):
-        widths = highs - lows
+        # An interval within one run has a single extension, as wide as itself; only others are counted out.
+        single = run_stop[lows] >= highs
+        moved, kept = extended[lows[single]], (highs - lows)[single]
+        lows, widths = lows[~single], (highs - lows)[~single]
         interval = np.repeat(np.arange(len(lows)), widths)
         at = np.arange(len(interval)) + np.repeat(lows - (np.cumsum(widths) - widths), widths)
-        groups, first, counts = np.unique(interval * 257 + before[at], return_index=True, return_counts=True)
-        lows = extended[at[first]]
-        highs = lows + counts
+        _, first, counts = np.unique(interval * 257 + before[at], return_index=True, return_counts=True)
+        lows = np.concatenate([moved, extended[at[first]]])
+        highs = lows + np.concatenate([kept, counts])
         new = ~apart[highs]
         lows, highs = lows[new], highs[new]
         apart[highs] = True
@@ -158,7 +176,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                         F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
     function, schema = _stretches(length)
     rows = stored(texts.mapInArrow(function, schema), "stretches")
-    again = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("n > 1")
+    # Written first: Spark splits a frequent anchor over several tasks only in a join of two plain tables.
+    again = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
+                   .where("n > 1"), "anchors")
     rows = stored(rows.join(again.select("anchor", (F.col("a") != F.col("b")).alias("several")), "anchor"), "anchored")
     kinds = stored(rows.groupBy("anchor", "stretch", "several").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row_hash", "start", "windows")).alias("at")), "kinds")
