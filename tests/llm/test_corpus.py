@@ -74,6 +74,17 @@ def test_near_copies_are_those_of_an_exact_join(spark, texts):
     assert all(r["kept"] == (r["component_id"] in (None, r["doc_id"])) for r in got)
 
 
+def test_near_copies_meet_among_many_texts_that_share_words(spark):
+    # Made-up texts from one small pool of words, and copies with a tenth of the words replaced.
+    rng = random.Random(4)
+    pool = [f"w{k}" for k in range(220)]
+    docs = [(i, rng.sample(pool, 100)) for i in range(3000)]
+    docs += [(10000 + i, docs[i][1][9:] + [f"new{i}x{k}" for k in range(9)]) for i in range(200)]
+    rows = near_copies(_table(spark, [(i, " ".join(words), None) for i, words in docs]), shingle_words=1).collect()
+    got = {r["doc_id"]: r["component_id"] for r in rows}
+    assert all(got[10000 + i] == got[i] for i in range(200))
+
+
 def test_repeated_passages_are_cut_byte_by_byte(spark, texts):
     data = [(i, (text or "").encode()) for i, text, _ in texts]
     seen = collections.Counter(b[k:k + 400] for _, b in data for k in range(len(b) - 399))

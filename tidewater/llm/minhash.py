@@ -7,6 +7,8 @@
 2. Bands of ``ROWS`` signature values are bucket keys. Two sets at a similarity of 0.8 miss
    each other in all buckets once in 300,000 cases. Each bucket gives a star of edges around one
    member, not all pairs, and edges between sets whose signatures hardly agree are dropped.
+   Members not close to the centre form further stars among themselves until none is left over, so
+   two similar sets of a bucket stay connected whatever else the bucket holds.
 3. Connected stars make clusters. Only their members' full sets are compared: a search takes a
    member, finds all not yet reached that are similar enough, and goes on from those, so
    a large group of near copies is mostly settled by its first few members. A cluster too
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 #: Share of equal signature values below which a bucket's edge is a chance meeting.
 LEAST_AGREEMENT = 0.4
+#: From this share on a member needs no star but its centre's. Unequal shares obey the triangle
+#: inequality, so whatever agrees with such a member by 0.65 or more has an edge to the centre too. Two
+#: sets at a similarity of 0.8 agree by less once in about 500,000 cases.
+COVERED_AGREEMENT = 0.75
+#: Members of a bucket that are compared with each other at once, and that a task of small buckets aims at.
+BLOCK_MEMBERS, TASK_MEMBERS = 4096, 50_000
 #: Shingles of a cluster that one task may hold, and that a task of small clusters aims at.
 TASK_SHINGLES = 1_000_000
 
@@ -47,6 +56,29 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return values
 
 
+def further_stars(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (centre, member) of stars over one bucket's signatures, until each member is close to a centre."""
+    left, ones, others = np.arange(len(marks)), [], []
+    while len(left) > 1:
+        centre, left = left[0], left[1:]
+        agreement = (marks[left] == marks[centre]).mean(1)
+        found = left[agreement >= LEAST_AGREEMENT]
+        ones.append(np.full(len(found), centre))
+        others.append(found)
+        left = left[agreement < COVERED_AGREEMENT]
+    return (np.concatenate(ones), np.concatenate(others)) if ones else (left[:0], left[:0])
+
+
+def _starred(table: pa.Table) -> pa.Table:
+    """The further stars of each bucket of a task."""
+    table = table.sort_by("band")
+    bands, keys = table.column("band").to_numpy(), table.column("set_key").to_numpy()
+    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS)
+    edges = np.append(np.flatnonzero(np.diff(bands, prepend=bands[0] - 1)), len(bands))
+    found = np.concatenate([a + np.stack(further_stars(marks[a:b])) for a, b in zip(edges, edges[1:])], 1)
+    return pa.table({"a": keys[found[0]], "b": keys[found[1]]})
+
+
 def _sets(texts: pa.Array, size: int):
     """The sorted distinct shingle hashes of each text."""
     for part in slices(texts, lower=True):
@@ -149,19 +181,35 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     members = sets.select("set_key", "bands").dropDuplicates(["set_key"]).select("set_key", F.explode("bands").alias("band"))
     centres = members.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a <> b")
     stars = (members.join(centres.select("band", "a"), "band").where("a <> set_key")
-             .select("a", F.col("set_key").alias("b")).distinct())
+             .groupBy("a", F.col("set_key").alias("b")).agg(F.collect_list("band").alias("bands")))
     marks = sets.groupBy("set_key").agg(F.min("marks").alias("marks"))
 
-    def agreeing(batches):
+    def judged(batches):
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS)
                           for c in ("marks_a", "marks_b"))
-            close = pa.array((one == other).mean(1) >= LEAST_AGREEMENT)
-            yield batch.select(["a", "b"]).filter(close)
-
-    edges = (stars.join(marks.select(F.col("set_key").alias("a"), F.col("marks").alias("marks_a")), "a")
-             .join(marks.select(F.col("set_key").alias("b"), F.col("marks").alias("marks_b")), "b")
-             .select("a", "b", "marks_a", "marks_b").mapInArrow(agreeing, "a long, b long"))
+            agreement = (one == other).mean(1)
+            covered = pa.array(agreement >= COVERED_AGREEMENT)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(agreement >= LEAST_AGREEMENT),
+                 *(pc.if_else(covered, None, batch.column(c)) for c in ("bands", "marks_b"))], ["a", "b", "close", "bands", "marks"])
+
+    first = stored(stars.join(marks.select(F.col("set_key").alias("a"), F.col("marks").alias("marks_a")), "a")
+                   .join(marks.select(F.col("set_key").alias("b"), F.col("marks").alias("marks_b")), "b")
+                   .select("a", "b", "bands", "marks_a", "marks_b")
+                   .mapInArrow(judged, "a long, b long, close boolean, bands array<long>, marks binary"), "first_stars")
+
+    # Members not close to their bucket's centre: a large rest is cut into blocks, and each pair of blocks compared.
+    rest = first.where("bands IS NOT NULL").select(F.explode("bands").alias("band"), F.col("b").alias("set_key"), "marks")
+    counts = stored(rest.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "rests")
+    tasks = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // TASK_MEMBERS
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    dealt = (rest.join(counts, "band").withColumns({"blocks": blocks, "block": F.pmod("set_key", blocks)})
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(tasks))).otherwise(F.col("band"))
+    further = (dealt.groupBy(task.alias("task"), "blocks", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+               .applyInArrow(_starred, "a long, b long"))
+    edges = first.where("close").select("a", "b").union(further).distinct()
     clusters = connected_components(edges)
 
     # Full sets of the clusters' members, one text for each set.
