@@ -180,6 +180,15 @@ def test_repeated_units_keep_the_first_place(spark):
     assert got == {1: (f"Start here. {unit} And on.", 0), 2: ("other", 1), 3: ("", 0)}
 
 
+def test_repeated_passages_of_short_sentences_go_as_a_whole(spark):
+    passage = "Come in. Sit down here. Have some tea. It is hot. Mind it."
+    docs = _table(spark, [(1, f"First text. {passage} Then one left.", None), (2, f"Another text. {passage} They stayed.", None),
+                          (3, "Come in. ---\nSomething else.", None), (4, "--- !!!", None)])
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in drop_repeated_units(docs).collect()}
+    assert got == {1: (f"First text. {passage} Then one left.", 0), 2: ("Another text. They stayed.", 1),
+                   3: ("Come in. ---\nSomething else.", 0), 4: ("--- !!!", 0)}
+
+
 def test_languages_and_mixing(spark, texts):
     docs = _table(spark, texts)
     found = predict_languages(docs, fit_languages(docs.where("doc_id % 5 <> 0")), keep=("lang",)).collect()
