@@ -19,9 +19,13 @@ from tidewater.llm.tables import read_table, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the model can tell; those without a letter go."""
+    """Documents in a language that the model can tell; those without a letter go. Where no document
+    has a known language, there is nothing to learn from, and every text with a letter stays."""
     others = tuple(c for c in docs.columns if c != "doc_id")
-    found = predict_languages(docs, fit_languages(docs), keep=others)
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = predict_languages(docs, model, keep=others)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidewater.llm.language import fit_languages, predict_languages
 from tidewater.llm.lines import drop_repeated_units
 from tidewater.llm.minhash import near_copies
@@ -199,6 +200,13 @@ def test_languages_and_mixing(spark, texts):
     assert abs(tokens[0] / tokens.sum() - 0.5) < 0.01 and len(rows) == len(texts)
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = _table(spark, [(1, "Some words", None), (2, "été", None), (3, "123 !", None), (4, None, None)])
+    left = corpus_pipeline.with_language(spark, docs, "")
+    assert {r["doc_id"] for r in left.collect()} == {1, 2}
+    assert {r["doc_id"] for r in corpus_pipeline.mixed_by_language(spark, left, "").collect()} == {1, 2}
+
+
 def test_quality_model_tells_held_out_texts_apart(spark, texts):
     # Made-up junk: the good texts with signs after every word.
     good = [(i, t, None) for i, t, _ in texts[:60]]
