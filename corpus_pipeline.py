@@ -39,9 +39,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages of 400 bytes or more that also occur elsewhere."""
+    """Texts without the passages of more than 50 words, or of 400 bytes or more where words are
+    long or not spaced, that also occur elsewhere. 51 words have 101 bytes at least."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = drop_passages(docs, keep=others).withColumn("text", F.col("kept_text"))
+    cut = drop_passages(docs, 101, keep=others, least_words=51, least_bytes=400).withColumn("text", F.col("kept_text"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

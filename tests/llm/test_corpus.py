@@ -102,6 +102,16 @@ def test_repeated_passages_are_cut_byte_by_byte(spark, texts):
     assert collections.Counter((r[0], r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got) == want
 
 
+def test_pipeline_cuts_repeated_passages_by_words(spark):
+    # Made-up words of four letters or fewer: 55 of them have under 400 bytes.
+    rng = random.Random(8)
+    long, short = (" ".join(f"{rng.randrange(36 ** 4):x}"[:4] for _ in range(n)) for n in (55, 45))
+    texts = [f"{i}a begins here {long} {i}b goes on {short} {i}c ends" for i in range(3)]
+    docs = _table(spark, [(i, t, None) for i, t in enumerate(texts)]).selectExpr("*", "length(text) AS n_chars")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert all(long[5:-5] not in t and f"b goes on {short} {i}c ends" in t for i, t in got.items())
+
+
 def test_interval_expansion_finds_repeated_strings():
     for seed in range(60):
         rng = np.random.default_rng(seed)

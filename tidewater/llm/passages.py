@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import stored
 from tidewater.llm.words import mixed, slices, text_bytes
 
+#: Anchors have a quarter of the passage length, and at most so many bytes.
 ANCHOR_BYTES = 100
 #: Bytes of stretches that a task aims at, and that one transform holds at least where there are more.
 TASK_BYTES, BLOCK_BYTES = 16 << 20, 1 << 20
@@ -46,6 +47,7 @@ def _window_least(values: np.ndarray, size: int) -> np.ndarray:
 
 def _stretches(length: int):
     names = ["text_hash", "row_hash", "start", "windows", "anchor", "stretch"]
+    size = max(1, min(ANCHOR_BYTES, length // 4))
 
     def found(batches):
         for batch in batches:
@@ -54,10 +56,10 @@ def _stretches(length: int):
                 n = len(part.data)
                 if n < length:
                     continue
-                at = np.arange(n - ANCHOR_BYTES + 1)
-                grams = part.hashes(at, at + ANCHOR_BYTES)
+                at = np.arange(n - size + 1)
+                grams = part.hashes(at, at + size)
                 # Upper bits of the hash, then the place: the leftmost of equal ones is taken.
-                least = _window_least((grams >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64), length - ANCHOR_BYTES + 1)
+                least = _window_least((grams >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64), length - size + 1)
                 anchor = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
                 start = np.arange(len(anchor))
                 text = np.repeat(np.arange(len(part.offsets) - 1), np.diff(part.offsets))[:len(anchor)]
@@ -220,13 +222,24 @@ def united(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
+def long_enough(data: bytes, start: int, end: int, words: int, size: int) -> bool:
+    """Whether ``data[start:end]`` has ``size`` bytes, or ``words`` words that it doesn't cut."""
+    if end - start >= size:
+        return True
+    part = data[start:end]
+    cut = start > 0 and bool(data[start - 1:start].strip() and part[:1].strip())
+    cut += end < len(data) and bool(data[end:end + 1].strip() and part[-1:].strip())
+    return len(part.split()) - cut >= words
+
+
 def drop_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), least_words: int = 0, least_bytes: int = 0) -> DataFrame:
     """One row per document: ``id_col``, the columns ``keep`` unchanged, ``n_bytes``, ``n_removed``,
     ``n_spans``, ``kept_sha256`` and the remaining ``kept_text``.
 
     Every byte that a string of ``length`` bytes covers which also starts elsewhere, in this
-    document or another, is removed: all its occurrences go. Matches don't cross documents.
+    document or another, is removed: all its occurrences go. Matches don't cross documents. With
+    ``least_words``, a removed span also needs that many whole words or ``least_bytes`` bytes.
     ``kept_sha256`` is that of the remaining bytes; ``kept_text`` leaves out characters of which only
     a part remains. A null text counts as empty, and texts shorter than ``length`` stay whole. Repeated
     rows are copies of each other, so from ``length`` bytes on nothing of them remains. Null ids are
@@ -240,6 +253,8 @@ def drop_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", te
             out = []
             for row, spans in enumerate(batch.column("spans").to_pylist()):
                 data, at, kept, spans = buffer[offsets[row]:offsets[row + 1]].tobytes(), 0, [], united(spans or [])
+                if least_words:
+                    spans = [(a, b) for a, b in spans if long_enough(data, a, b, least_words, least_bytes)]
                 for a, b in spans:
                     kept.append(data[at:a])
                     at = b
