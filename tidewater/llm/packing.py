@@ -27,9 +27,9 @@ from tidewater.llm.tables import numbered, stored
 
 #: Unicode white space. Byte-level BPE never joins a word to the white space after it, so a text
 #: can be encoded word by word, each with the white space before it.
-_SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_WORDS = 1_000_000
+WHITE_SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+CACHED_WORDS = 1_000_000
 #: How the vocabulary splits text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,15 +37,17 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 class WordEncoder(dict):
     """Token ids of texts as little-endian 32-bit integers; a repeated word is encoded once.
 
-    ``path`` is a file of byte-pair ranks. Strings that look like special tokens are ordinary text.
+    ``ranks`` is the content of a file of byte-pair ranks. A text is cut at the strings of ``special``, which
+    have the ids given there; other strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, ranks: bytes, special: Mapping[str, int] | None = None):
         import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.ids_of = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        by_bytes = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.ids_of = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=by_bytes, special_tokens={}).encode_ordinary
+        self.special = {text: struct.pack("<I", i) for text, i in (special or {}).items()}
+        self.cuts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if special else None
 
     def __missing__(self, word: str) -> bytes:
         ids = self.ids_of(word)
@@ -53,21 +55,30 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        if len(self) > _CACHED_WORDS:
+        if len(self) > CACHED_WORDS:
             self.clear()
+        if self.cuts and self.cuts.search(text):
+            return b"".join(self.special.get(part) or b"".join(map(self.__getitem__, _WORD.findall(part)))
+                            for part in self.cuts.split(text))
         return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
 
+#: The vocabulary's own mark between texts; where a text holds it, it is one token.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", special: Mapping[str, int] = SPECIAL) -> DataFrame:
     """Tokenise each text, end it with ``end_id`` and cut it into pieces of ``capacity`` tokens,
     of which only the first may be shorter: ``id_col, piece, start, length, ids_crc32``."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     end = int(end_id).to_bytes(4, "little")
     kind = docs.schema[id_col].dataType.simpleString()
 
+    ranks = docs.sparkSession.sparkContext.broadcast(open(path, "rb").read())
+
     def cut(batches):
-        encoder = WordEncoder(path)
+        encoder = WordEncoder(ranks.value, special)
         for batch in batches:
             rows, out = [], []
             for row, text in enumerate(batch.column("text")):

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.alignment import token_alignment
 from tidewater.llm.language import fit_languages, predict_languages
 from tidewater.llm.lines import drop_repeated_units
 from tidewater.llm.minhash import near_copies
 from tidewater.llm.mixing import fit_domains, mixing_rates
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.passages import drop_passages
+from tidewater.llm.pieces import decode_pieces, encode_pieces
 from tidewater.llm.quality_model import fit_quality, held_out, quality_scores
 from tidewater.llm.quality_rules import quality_verdicts
 from tidewater.llm.sharding import assign_shards
@@ -76,3 +78,18 @@ def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document should appear so that rarer languages get a larger share."""
     docs = read_table(spark, data_dir, "documents")
     return mixing_rates(docs, fit_domains(docs, "lang"))
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    ids = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return decode_pieces(ids).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("piece_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document."""
+    found = token_alignment(read_table(spark, data_dir, "documents"))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")

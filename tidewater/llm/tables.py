@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shipped(spark: SparkSession, value: object) -> Callable[[], object]:
+    """A function that gives tasks ``value``, which is broadcast once. It may be of a class of this
+    package even where workers have no copy of it. Its size must not depend on the data's."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(packed.value)
+
+
 def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
              rows: int, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Add ``out``: a number from 0, without gaps, for the rows of each value of ``keys``.
