@@ -56,6 +56,8 @@ def test_tables_are_encoded_and_decoded(spark, library, texts):
     for i, text in enumerate(texts):
         ids = library.encode(text or "")
         assert (got[i]["piece_ids"], got[i]["text"], got[i]["ids"], got[i]["kept_0"]) == (ids, library.decode(ids), "x", i)
+    both = {r["doc_id"]: r["back"] for r in encode_pieces(_table(spark, texts), decoded="back").collect()}
+    assert both == {i: r["text"] for i, r in got.items()}
     assert encode_pieces(_table(spark, []).limit(0)).count() == 0
 
 

@@ -25,11 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.packing import CACHED_WORDS, WHITE_SPACE, WordEncoder
+from tidewater.llm.packing import WHITE_SPACE, WordEncoder
 from tidewater.llm.pieces import SPACE, PieceEncoder, PieceModel, Spelling, lists, piece_model, slice_rows
 from tidewater.llm.tables import shipped, stored
 from tidewater.llm.words import text_bytes
 
+#: Words whose A ids a task remembers before it starts afresh.
+REMEMBERED_WORDS = 300_000
+
 
 def byte_tokens(path: str) -> list[bytes]:
     """The bytes of each token of a file of byte-pair ranks."""
@@ -82,7 +85,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
         encode_a, encode_b = WordEncoder(ranks.value), PieceEncoder(vocabulary)
         for batch in batches:
             for first, last in slice_rows(batch.column("text")):
-                if len(encode_a) > CACHED_WORDS:
+                if len(encode_a) > REMEMBERED_WORDS:
                     encode_a.clear()
                 part = batch.slice(first, last - first)
                 texts = [" " + t if t else "" for t in part.column("text").to_pylist()]
@@ -127,6 +130,17 @@ def _joined(words: list[bytes], n_words: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.frombuffer(b"".join(words), "<i4"), sizes[ends] - sizes[ends - n_words]
 
 
+def _parts(batches, tokens: int = 250_000):
+    """The batches in slices of about so many A tokens; a longer text is a slice of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch.column("a_ids")).to_numpy(), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + tokens, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """All ids, and where the last A and B token of every group stands among them."""
     a_ids, b_ids, a_sizes, b_sizes = (batch.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
@@ -138,7 +152,7 @@ def count_links(aligned: DataFrame, same: np.ndarray) -> DataFrame:
     vocabulary and each way to end it. ``same`` is the identity map."""
     def counted(batches):
         regular = np.zeros(len(same), np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             a_ids, b_ids, a_last, b_last = _links(batch)
             a, b = a_ids[a_last].astype(np.int64), b_ids[b_last].astype(np.int64)
             alike = same[a] == b
@@ -178,13 +192,8 @@ def token_alignment(docs: DataFrame, tokenizer: str | None = None, model: str |
     def scored(batches):
         pairs, n, best = counts.value
         decimals = written()
-        for whole in batches:
-            ends = np.cumsum(pc.list_value_length(whole.column("a_ids")).to_numpy(), dtype=np.int64)
-            first = 0
-            while first < len(ends):  # some 250,000 tokens at once
-                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + 250_000, "right")))
-                yield one(whole.slice(first, last - first), pairs, n, best, decimals)
-                first = last
+        for batch in _parts(batches):
+            yield one(batch, pairs, n, best, decimals)
 
     def one(batch, pairs, n, best, decimals):
         a_ids, b_ids, a_last, b_last = _links(batch)

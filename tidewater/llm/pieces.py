@@ -31,7 +31,7 @@ from tidewater.llm.words import SLICE_BYTES
 
 SPACE = "▁"
 #: Characters of words that an encoder remembers before it starts afresh.
-REMEMBERED = 16_000_000
+REMEMBERED = 3_000_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -231,8 +231,10 @@ def piece_model(path: str | None = None) -> PieceModel:
     return PieceModel(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None, text_col: str = "text", out: str = "piece_ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, text_col: str = "text", out: str = "piece_ids",
+                  decoded: str | None = None) -> DataFrame:
     """``docs`` with the ids of each text in ``out`` in place of ``text_col``, without begin or end ids.
+    ``decoded`` names a column for the text that the ids decode to, for use where both are wanted.
 
     ``model`` is a SentencePiece file (BPE with byte fallback, texts kept as they are). Strings that look like
     control pieces are ordinary text. A null or empty text has no ids. All other columns stay as they are,
@@ -240,7 +242,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text_col: str = "te
     result. A text is encoded as a whole: a task needs some 50 times the size of its longest text.
     """
     vocabulary = shipped(docs.sparkSession, piece_model(model))
-    kept = [c for c in docs.columns if c not in (text_col, out)]
+    kept = [c for c in docs.columns if c not in (text_col, out, decoded)]
     rows = docs.select(F.col(text_col).alias("text"), *(F.col(c).alias(f"kept_{i}") for i, c in enumerate(kept)))
 
     def encoded(batches):
@@ -249,11 +251,14 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text_col: str = "te
             for a, b in slice_rows(batch.column(0)):
                 part = batch.slice(a, b - a)
                 ids = encoder.encode([t or "" for t in part.column(0).to_pylist()])
-                yield pa.RecordBatch.from_arrays([lists(np.concatenate(ids), list(map(len, ids))), *part.columns[1:]],
-                                                 ["ids", *part.schema.names[1:]])
-
-    schema = rows.withColumn("text", F.array(F.lit(0))).withColumnRenamed("text", "ids").schema
-    return rows.mapInArrow(encoded, schema).withColumnsRenamed({"ids": out} | {f"kept_{i}": c for i, c in enumerate(kept)})
+                flat, counts = np.concatenate(ids), np.array(list(map(len, ids)))
+                texts = [pa.array(decode(encoder.model, flat, counts), pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([lists(flat, counts), *part.columns[1:], *texts],
+                                                 ["ids", *part.schema.names[1:], *(["decoded"] if decoded else [])])
+
+    schema = rows.withColumn("text", F.array(F.lit(0))).withColumnRenamed("text", "ids")
+    schema = schema.withColumn("decoded", F.lit("")).schema if decoded else schema.schema
+    return rows.mapInArrow(encoded, schema).withColumnsRenamed({"ids": out, "decoded": decoded or "decoded"} | {f"kept_{i}": c for i, c in enumerate(kept)})
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, ids_col: str = "piece_ids", out: str = "text") -> DataFrame:

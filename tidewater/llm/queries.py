@@ -12,7 +12,7 @@ from tidewater.llm.minhash import near_copies
 from tidewater.llm.mixing import fit_domains, mixing_rates
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.passages import drop_passages
-from tidewater.llm.pieces import decode_pieces, encode_pieces
+from tidewater.llm.pieces import encode_pieces
 from tidewater.llm.quality_model import fit_quality, held_out, quality_scores
 from tidewater.llm.quality_rules import quality_verdicts
 from tidewater.llm.sharding import assign_shards
@@ -82,11 +82,11 @@ def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    ids = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return decode_pieces(ids).select(
+    ids = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), decoded="decoded")
+    return ids.select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("piece_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
