@@ -51,6 +51,7 @@ PAIRS = [
     (cdc.cdc_change_ingest, cdc.CDC_CHANGE_INGEST_SQL),
     (cdc.cdc_current_table, cdc.CDC_CURRENT_TABLE_SQL),
     (cdc.cdc_group_count, cdc.CDC_GROUP_COUNT_SQL),
+    (cdc.cdc_row_history, cdc.CDC_ROW_HISTORY_SQL),
 ]
 
 

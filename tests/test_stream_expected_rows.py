@@ -18,6 +18,8 @@ PAIRS = [
     (streams.word_count_checkpointed, words.WORD_COUNT_SQL),
     (streams.readings_window_count_sum_watermarked, readings.WINDOW_COUNT_SUM_WATERMARKED_SQL),
     (streams.readings_late_rows, readings.LATE_ROWS_SQL),
+    (streams.late_window_corrections, readings.LATE_WINDOW_CORRECTIONS_SQL),
+    (streams.sensor_status_table, readings.SENSOR_STATUS_SQL),
     (streams.readings_trigger_count_or_close, readings.TRIGGER_COUNT_OR_CLOSE_SQL),
     (streams.readings_arrival_window_counts, readings.ARRIVAL_WINDOW_COUNTS_SQL),
     (streams.window_avg_processing_time_job, lines.WINDOW_AVG_PROCESSING_TIME_SQL),

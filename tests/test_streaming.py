@@ -6,7 +6,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators import triggers, windows
 from tidewater.operators.running import running_total
@@ -14,8 +13,11 @@ from tidewater.operators.watermark import drop_late, mark_late
 from tidewater.schemas import READINGS
 from tidewater.streaming import event_time
 from tidewater.streaming.ingest import land_feed, landed
+from tidewater.streaming.keyed_table import KeyedTable
 from tidewater.streaming.runtime import run_available
-from tidewater.streaming.stateful import running_fold_stream
+from tidewater.streaming.seen import SeenIds
+from tidewater.streaming.sessions import session_firings, session_triggers
+from tidewater.streaming.stateful import running_apply, running_fold, running_rows
 
 BASE = pd.Timestamp("2026-03-02 00:00:00", tz="UTC")
 
@@ -96,15 +98,9 @@ def test_running_state_across_batches(spark, tmp_path):
     rows = [(i, f"s{i % 3}", i * 1000, (i * 37) % 11 - 5) for i in range(1, 40)]
     src = str(tmp_path / "src")
     _write_files(src, [rows[:10], rows[10:25], rows[25:]])
-    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                           T.StructField("vc", T.IntegerType()),
-                           T.StructField("running_total", T.LongType())])
-    folded = running_fold_stream(_stream(spark, src).select("seq", "id", "vc"), ["id"], "sum",
-                                 "vc", ["seq"], "running_total", schema)
-    out = str(tmp_path / "out")
-    run_available(folded.writeStream.format("parquet").option("path", out)
-                  .option("checkpointLocation", str(tmp_path / "ck")))
-    got = {r["seq"]: r["running_total"] for r in spark.read.parquet(out).collect()}
+    root = str(tmp_path / "run")
+    running_fold(_stream(spark, src).select("seq", "id", "vc"), root, str(tmp_path / "ck"), ["id"], "sum", "vc", ["seq"], "running_total")
+    got = {r["seq"]: r["running_total"] for r in running_rows(spark, root).collect()}
     batch = spark.createDataFrame([(s, k, v) for s, k, _, v in rows], "seq bigint, id string, vc int")
     want = {r["seq"]: r["running_total"] for r in running_total(batch, rows_per_block=4).collect()}
     assert got == want
@@ -117,9 +113,9 @@ def test_landing_drops_copies_across_batches_and_resumes(spark, tmp_path):
     _write_files(src, [rows[:3], [rows[2]] + rows[3:5]])
     outputs = {str(tmp_path / "landed"): lambda df: df.where(F.col("vc") % 2 == 1),
                str(tmp_path / "quarantine"): lambda df: df.where(F.col("vc") % 2 == 0)}
-    land_feed(_stream(spark, src), outputs, str(tmp_path / "ck"))
+    land_feed(_stream(spark, src), outputs, str(tmp_path / "ck"), str(tmp_path / "seen"))
     _write_files(src, [rows[5:]], start=2)
-    land_feed(_stream(spark, src), outputs, str(tmp_path / "ck"))
+    land_feed(_stream(spark, src), outputs, str(tmp_path / "ck"), str(tmp_path / "seen"))
     kept = sorted(r["seq"] for r in landed(spark, str(tmp_path / "landed")).collect())
     quarantined = sorted(r["seq"] for r in landed(spark, str(tmp_path / "quarantine")).collect())
     assert kept == [1, 3, 5] and quarantined == [2, 4, 6]
@@ -141,38 +137,93 @@ def test_watermark_marks_match_batch_definition(spark, tmp_path):
     assert sorted(r["seq"] for r in event_time.late_rows(spark, root).collect()) == late_want
 
 
+def _fired(spark, tmp_path, chunks, **options):
+    """Firings of session triggers over made-up readings, one micro-batch for each chunk."""
+    src = str(tmp_path / "src")
+    _write_files(src, chunks)
+    stream = _stream(spark, src).select("seq", "arrived_at", "id", "ts", "vc")
+    session_triggers(stream, str(tmp_path / "out"), str(tmp_path / "ck"), 10_000, 5, **options)
+    return sorted((r["id"], r["kind"], r["firing"], r["session_start"], r["session_end"], r["cnt"], r["total"])
+                  for r in session_firings(spark, str(tmp_path / "out")).collect())
+
+
 def test_session_trigger_merges_pending_counts(spark, tmp_path):
-    from tidewater.streaming.sessions import open_sessions, session_trigger_stream
     # Two sessions grow apart, then one reading bridges them: counts 2 + 2 + 1 fire at 5.
     rows = [(1, "a", 0, 1), (2, "a", 20_000, 2), (3, "a", 2_000, 4), (4, "a", 22_000, 8),
             (5, "a", 10_000, 16), (6, "a", 11_000, 32)]
-    src = str(tmp_path / "src")
-    _write_files(src, [rows[:3], rows[3:]])
-    stream = (_stream(spark, src).withWatermark("arrived_at", "10 minutes")
-              .select("seq", "arrived_at", "id", "ts", "vc"))
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    run_available(session_trigger_stream(stream, 10_000, 5).writeStream.format("parquet")
-                  .option("path", out).option("checkpointLocation", ck))
-    fired = spark.read.parquet(out).unionByName(open_sessions(spark, ck))
-    got = sorted((r["kind"], r["firing"], r["session_start"], r["session_end"], r["cnt"], r["total"])
-                 for r in fired.collect())
-    assert got == [("early", 1, 0, 32_000, 5, 31), ("final", 2, 0, 32_000, 6, 63)]
+    assert _fired(spark, tmp_path, [rows[:3], rows[3:]]) == [
+        ("a", "early", 1, 0, 32_000, 5, 31), ("a", "final", 2, 0, 32_000, 6, 63)]
 
 
 def test_session_trigger_adds_pending_counts_on_merge(spark, tmp_path):
-    from tidewater.streaming.sessions import open_sessions, session_trigger_stream
     # Sessions of 3 and 3 hold 6 pending readings once the seventh bridges them: 7 fire together.
     rows = [(1, "a", 0, 1), (2, "a", 1_000, 1), (3, "a", 2_000, 1), (4, "a", 20_000, 1),
             (5, "a", 21_000, 1), (6, "a", 22_000, 1), (7, "a", 11_000, 1)]
-    src = str(tmp_path / "src")
-    _write_files(src, [rows[:4], rows[4:]])
-    stream = (_stream(spark, src).withWatermark("arrived_at", "10 minutes")
-              .select("seq", "arrived_at", "id", "ts", "vc"))
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    run_available(session_trigger_stream(stream, 10_000, 5).writeStream.format("parquet")
-                  .option("path", out).option("checkpointLocation", ck))
-    fired = spark.read.parquet(out).unionByName(open_sessions(spark, ck))
-    assert sorted((r["kind"], r["cnt"]) for r in fired.collect()) == [("early", 7), ("final", 7)]
+    assert [(x[1], x[5]) for x in _fired(spark, tmp_path, [rows[:4], rows[4:]])] == [("early", 7), ("final", 7)]
+
+
+def test_sessions_keep_readings_that_arrive_far_behind(spark, tmp_path):
+    now, hour = int(BASE.timestamp() * 1000), 3_600_000
+    current = [(i, "b", now + i * 1000, 1) for i in range(1, 4)]
+    # A backlog of one sensor, an hour old on arrival, in three batches and in no order.
+    backlog = [(3 + i, "a", now - hour + 4000 * ((i * 4) % 9), 1) for i in range(1, 10)]
+    got = _fired(spark, tmp_path, [current + backlog[:3], backlog[3:6], backlog[6:]])
+    # The sixth reading joins sessions with five pending readings in all.
+    assert got == [("a", "early", 1, now - hour + 8_000, now - hour + 42_000, 6, 6), ("a", "final", 2, now - hour, now - hour + 42_000, 9, 9),
+                   ("b", "final", 1, now + 1000, now + 13_000, 3, 3)]
+
+
+def test_sessions_close_by_event_time_and_wrong_clocks_close_nothing(spark, tmp_path):
+    now = int(BASE.timestamp() * 1000)
+    chunks = [[(1, "a", now - 60_000, 1)], [(2, "wild", now + 10 ** 12, 1), (3, "a", now - 55_000, 1)], [(4, "b", now, 1)],
+              [(5, "b", now + 5_000, 1)]]
+    got = _fired(spark, tmp_path, chunks, close_after_ms=40_000)
+    assert [x for x in got if x[0] == "a"] == [("a", "final", 1, now - 60_000, now - 45_000, 2, 2)]
+    assert session_firings(spark, str(tmp_path / "out"), include_open=False).count() == 1
+
+
+def test_smoothing_does_not_depend_on_batches(spark, tmp_path):
+    rows = [(i, ["hot", "hot", f"s{i % 5}"][i % 3], 0, (i * 37) % 101 - 5) for i in range(1, 400)]
+    want, so_far = {}, {}
+    for seq, key, _, level in rows:
+        so_far[key] = 0.8 * so_far[key] + 0.2 * level if key in so_far else level
+        want[seq] = so_far[key]
+    for name, cuts in (("one", [0, 400]), ("many", [0, 3, 100, 101, 250, 400])):
+        src, root = str(tmp_path / name / "src"), str(tmp_path / name / "out")
+        chunks = [rows[a:b] for a, b in zip(cuts, cuts[1:])]
+        _write_files(src, [chunks[0], *[chunks[0][-1:] + c for c in chunks[1:]]])  # the last reading is sent again
+        running_apply(_stream(spark, src).select("seq", "id", "vc"), root, str(tmp_path / name / "ck"), "id", "vc", "seq",
+                      lambda a, b: 0.8 * a + 0.2 * b, "smoothed", distinct="seq")
+        assert {r["seq"]: r["smoothed"] for r in running_rows(spark, root).collect()} == want
+
+
+def test_keyed_table_merges_runs_and_writes_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / "table")
+    table = KeyedTable(root, "k string, n bigint", ["k"], {"n": "sum(n)"})
+    want = {}
+    for batch in range(19):
+        rows = [(k, batch + 1) for k in ("a", None, f"k{batch}")]
+        for _ in range(1 + (batch in (3, 15))):  # replayed batches count once
+            table.put(spark.createDataFrame(rows, "k string, n long"), batch)
+        assert {r["k"]: r["n"] for r in table.read(spark, batch).collect()} == want
+        for k, n in rows:
+            want[k] = want.get(k, 0) + n
+    assert {r["k"]: r["n"] for r in table.read(spark).collect()} == want
+    some = spark.createDataFrame([("a",), (None,), ("new",)], "k string")
+    assert {r["k"]: r["n"] for r in table.read(spark, touching=some).collect()} == {"a": 190, None: 190}
+    assert len([n for n in os.listdir(root) if n.startswith("run=")]) == 5  # 0-8, 8-16 and three more
+    table.put(spark.createDataFrame([("a", 1)], "k string, n long"), 19)
+    assert len([n for n in os.listdir(f"{root}/run=19-20") if n.startswith("__bucket")]) == 1
+
+
+def test_seen_ids_take_little_room(spark, tmp_path):
+    seen = SeenIds(str(tmp_path / "seen"), "seq")
+    ids = spark.range(-5, 100_000).withColumnRenamed("id", "seq")
+    assert seen.new(ids, 0).count() == 100_005
+    again = ids.where("seq % 1000 = 7").unionByName(spark.createDataFrame([(200_000,), (200_000,), (None,), (None,)], "seq long"))
+    assert sorted(r["seq"] or 0 for r in seen.new(again, 1).collect()) == [0, 0, 200_000]
+    state = seen.table.read(spark).collect()
+    assert len(state) == 6 and sum(r["complete"] for r in state) == 3 and all((r["bits"] is None) == r["complete"] for r in state)
 
 
 def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
@@ -189,7 +240,7 @@ def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
             .coalesce(1).write.mode("append").parquet(str(tmp_path / "src" / "readings.parquet"))
     out = str(tmp_path / "out")
     land_feed(read_table_stream(spark, str(tmp_path / "src"), "readings", max_files_per_trigger=1),
-              {out: lambda df: df}, str(tmp_path / "ck"))
+              {out: lambda df: df}, str(tmp_path / "ck"), str(tmp_path / "seen"))
     assert sorted(r["seq"] for r in landed(spark, out).collect()) == [1, 2, 3, 4]
 
 
@@ -269,13 +320,30 @@ def test_hourly_sink_restart_and_compaction(spark, tmp_path):
     assert {r["bucket"] for r in lines} == {"2026-03-02 08"}
     assert "WaterSensor{id='s1', ts=1000, vc=1}" in {r["value"] for r in lines}
     dst = tmp_path / "compacted"
-    plan = sinks.roll_parts(spark, sinks.read_hourly_files(spark, files), str(dst), max_bytes=300)
+
+    def roll(open_from=None):
+        return sinks.roll_parts(spark, sinks.read_hourly_files(spark, files), str(dst), open_from, max_bytes=300)
+
+    assert roll().count() == 0 and not (dst / "2026-03-02 08").exists()  # the newest hour may still grow
+    plan = roll("2026-03-02 09")
     parts = sorted(p.name for p in (dst / "2026-03-02 08").iterdir() if not p.name.startswith("."))
     assert parts and all(p.startswith("part-") and p.endswith(".log") for p in parts)
     written = [(dst / "2026-03-02 08" / p).read_bytes() for p in parts]
     assert sum(len(b.splitlines()) for b in written) == 40
     assert all(len(b) <= 300 for b in written)
     assert plan.agg(F.sum("bytes")).first()[0] == sum(len(b) for b in written)
+    assert roll("2026-03-02 09").count() == plan.count()
+    assert written == [(dst / "2026-03-02 08" / p).read_bytes() for p in parts]
+
+
+def test_compacted_parts_are_bounded_by_age(spark, tmp_path):
+    from tidewater.streaming import sinks
+    lines = [("h1", f"line {i}", (BASE + pd.Timedelta(minutes=i)).to_pydatetime()) for i in range(60)] + [("h2", "open", BASE.to_pydatetime())]
+    table = spark.createDataFrame(lines, "bucket string, value string, written_at timestamp")
+    plan = sinks.roll_parts(spark, table, str(tmp_path / "out"), max_age_s=1200)
+    assert {r["bucket"] for r in plan.collect()} == {"h1"}
+    parts = [(tmp_path / "out" / "h1" / f"part-{r['part']}.log").read_text().split() for r in plan.collect()]
+    assert sorted(sorted(map(int, p[1::2])) for p in parts) == [list(range(a, a + 20)) for a in (0, 20, 40)]
 
 
 def test_deliver_once_through_a_resending_producer(spark, tmp_path):
@@ -295,7 +363,7 @@ def test_deliver_once_through_a_resending_producer(spark, tmp_path):
     with_id = consumed.select(sinks.header_value("record_id").cast("bigint").alias("record_id"),
                               F.decode("value", "UTF-8").alias("value"), "timestamp")
     land_feed(with_id, {str(tmp_path / "consumed"): lambda df: df.drop("timestamp")},
-              str(tmp_path / "ck-consumer"), key="record_id", arrival="timestamp")
+              str(tmp_path / "ck-consumer"), str(tmp_path / "seen"), key="record_id")
     got = sorted(r["record_id"] for r in landed(spark, str(tmp_path / "consumed")).collect())
     assert got == list(range(1, 9))
 
@@ -324,27 +392,27 @@ def test_hourly_log_sink_names_parts_and_survives_replays(spark, tmp_path):
     _write_files(src, [rows[:12], rows[12:]])
     out, ck = str(tmp_path / "logs"), str(tmp_path / "ck")
     lines = sinks.sensor_text_lines(_stream(spark, src))
-    sinks.hourly_log_sink(lines, out, ck, max_bytes=400, line_bytes=40)
+    sinks.hourly_log_sink(lines, out, ck, max_bytes=400)
     names = sorted(p.name for p in (tmp_path / "logs" / "2026-03-02 08").iterdir()
                    if not p.name.startswith("."))
     assert names and all(n.startswith("part-") and n.endswith(".log") for n in names)
+    assert all((tmp_path / "logs" / "2026-03-02 08" / n).stat().st_size <= 400 for n in names)
     # Replaying every batch (a fresh checkpoint over the same input) adds nothing visible.
     sinks.hourly_log_sink(sinks.sensor_text_lines(_stream(spark, src)), out, str(tmp_path / "ck2"),
-                          max_bytes=400, line_bytes=40)
+                          max_bytes=400)
     got = sinks.read_hourly_logs(spark, out).collect()
     assert len(got) == 30 and {r["bucket"] for r in got} == {"2026-03-02 08"}
     assert sorted(r["value"] for r in got)[0] == "WaterSensor{id='s0', ts=10000, vc=10}"
 
 
 def test_stream_state_partitions_follow_the_cluster_not_the_session(spark, tmp_path):
-    from tidewater.streaming.ingest import land_feed as land
     src = str(tmp_path / "src")
     _write_files(src, [[(1, "s1", 1000, 1), (2, "s1", 2000, 2)]])
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "37")
     try:
-        query = land(_stream(spark, src), {str(tmp_path / "out"): lambda df: df},
-                     str(tmp_path / "ck"))
+        query = run_available(_stream(spark, src).dropDuplicates(["seq"]).writeStream.format("parquet")
+                              .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck")))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
         used = query.lastProgress["stateOperators"][0]["numShufflePartitions"]
         assert used == spark.sparkContext.defaultParallelism

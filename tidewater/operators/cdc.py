@@ -130,6 +130,29 @@ def group_count_changelog(changes: DataFrame, by: str = "name",
                           kind.alias("kind"))
 
 
+def row_versions(changes: DataFrame, name: str = "name", key: str = "id") -> DataFrame:
+    """The history of every row: ``id``, ``version`` (from 1), ``name``, ``valid_from`` and ``valid_to`` (null while it holds).
+
+    A change opens a version unless the open one has the same name; a new version or a delete ends the one before. The times
+    are the changes' ``ts_ms``. All three looks at a row's past are scans cut at the log's files, so a row that changes
+    all the time is spread over tasks.
+    """
+    place = ["phase", "file", "pos", "row"]
+    group = ["__key", "__null"]
+    steps = changes.select(F.when(F.col("is_snapshot"), 0).otherwise(1).alias("phase"), "file", "pos", "row", F.col(key).alias("id"),
+                           F.coalesce(key, F.lit("")).alias("__key"), F.col(key).isNull().alias("__null"),
+                           (F.col("op") != "d").alias("live"), F.col("after")[name].alias("name"), "ts_ms")
+    steps = steps.withColumn("__this", F.struct(*place, "live", "name"))
+    steps = ordered_prefix(steps, "__this", place, "__last", keys=group, inclusive=False, blocks=["phase", "file"])
+    was = F.coalesce(F.col("__last.live"), F.lit(False))
+    opens = F.col("live") & ~(was & F.col("__last.name").eqNullSafe(F.col("name")))
+    events = steps.withColumns({"opens": opens.cast("int"), "ends": was & (opens | ~F.col("live"))}).where("opens = 1 OR ends").drop("__this", "__last")
+    events = ordered_prefix(events, "opens", place, "version", op="sum", keys=group, blocks=["phase", "file"])
+    ends = events.where("ends").select(*group, (F.col("version") - F.col("opens")).alias("version"), F.col("ts_ms").alias("valid_to"))
+    return (events.where("opens = 1").join(ends, [*group, "version"], "left")
+            .select("id", F.col("version").cast("int"), "name", F.col("ts_ms").alias("valid_from"), "valid_to"))
+
+
 def cdc_columns(rows: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
     return rows.select(*columns)
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import window_start_ms
 from tidewater.operators.prefix import ordered_prefix
 
+#: Event times further than this from 1970 have no window: its bounds could leave the bigint range.
+FURTHEST_MS = 1 << 62
+
 
 def with_max_seen(df: DataFrame, time_col: str = "ts", order: str = "seq",
                   out: str = "max_seen_ms", span: tuple | None = None,
@@ -47,9 +50,10 @@ def watermark_trace(df: DataFrame, delay_ms: int, time_col: str = "ts", order: s
 
 
 def assign_window(df: DataFrame, size_ms: int, time_col: str = "ts") -> DataFrame:
-    """Add the epoch-aligned half-open window ``[window_start, window_end)`` of ``time_col``."""
+    """Add the epoch-aligned half-open window ``[window_start, window_end)`` of ``time_col``. Rows further than
+    ``FURTHEST_MS`` from 1970 have none and are left out."""
     start = window_start_ms(time_col, size_ms)
-    return (df.withColumn("window_start", start)
+    return (df.where(F.col(time_col).between(-FURTHEST_MS, FURTHEST_MS)).withColumn("window_start", start)
               .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))
 
 

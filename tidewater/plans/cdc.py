@@ -42,6 +42,15 @@ CDC_GROUP_COUNT_SQL = f"""
 SELECT name, count(*)::BIGINT AS cnts FROM ({CDC_CURRENT_TABLE_SQL}) GROUP BY name
 """
 
+CDC_ROW_HISTORY_SQL = f"""
+WITH c AS (SELECT *, CASE WHEN is_snapshot THEN 0 ELSE 1 END AS phase, op <> 'd' AS live, after.name AS name FROM ({_CHANGES})),
+p AS (SELECT *, lag(live) OVER w AS was, lag(name) OVER w AS old FROM c WINDOW w AS (PARTITION BY id ORDER BY phase, file, pos, row)),
+e AS (SELECT * FROM p WHERE CASE WHEN live THEN NOT coalesce(was, false) OR old IS DISTINCT FROM name ELSE coalesce(was, false) END),
+v AS (SELECT *, sum(live::INTEGER) OVER w AS version, lead(ts_ms) OVER w AS valid_to
+      FROM e WINDOW w AS (PARTITION BY id ORDER BY phase, file, pos, row))
+SELECT id, version::INTEGER AS version, name, ts_ms AS valid_from, valid_to FROM v WHERE live
+"""
+
 
 def _changes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     """Typed changes of ops.t1. Without ``distinct`` a change resent at a later offset stays
@@ -69,3 +78,8 @@ def cdc_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_group_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the per-name count in log order, with inserts and deletes of groups."""
     return cdc.group_count_changelog(_changes(spark, data_dir))
+
+
+def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each row of ``ops.t1``, with the times from which and until which it held."""
+    return cdc.row_versions(_changes(spark, data_dir))

@@ -66,6 +66,19 @@ WHERE max_seen_ms >= window_end + {DELAY_MS}
 
 WINDOW_COUNT_SUM_WATERMARKED_SQL = _count_sum_sql(_kept_sql(WINDOW_MS, DELAY_MS))
 
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+SELECT id, window_start, window_end,
+       count(*) FILTER (WHERE NOT late)::BIGINT AS sent_cnt, coalesce(sum(vc) FILTER (WHERE NOT late), 0)::BIGINT AS sent_total,
+       count(*)::BIGINT AS cnt, sum(vc)::BIGINT AS total
+FROM (SELECT *, coalesce(max_seen_ms >= window_end + {DELAY_MS}, false) AS late FROM ({_marked_sql(WINDOW_MS)}))
+GROUP BY id, window_start, window_end HAVING bool_or(late)
+"""
+
+SENSOR_STATUS_SQL = f"""
+SELECT id, max(ts) AS ts, arg_max(vc, (ts, seq)) AS vc, (SELECT max(ts) FROM ({_CLEAN})) - max(ts) AS silent_ms
+FROM ({_CLEAN}) GROUP BY id
+"""
+
 ARRIVAL_WINDOW_COUNTS_SQL = """
 WITH r AS (SELECT DISTINCT seq, id, vc, epoch_us(arrived_at) // 1000 AS t FROM readings
            WHERE id IS NOT NULL AND vc IS NOT NULL)

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.render import window_report
 from tidewater.operators import evictors, triggers, windows
 from tidewater.operators.cdc import CHANGE_COLUMNS
+from tidewater.operators.corrections import apply_corrections, late_corrections
 from tidewater.operators.counters import restored_starts
 from tidewater.operators.lines import messages, parse_lines, readings_from_lines
 from tidewater.operators.records import non_null
@@ -24,10 +24,11 @@ from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming import cdc as cdc_stream
 from tidewater.streaming import event_time, sinks
 from tidewater.streaming import sessions as session_stream
+from tidewater.streaming import status
 from tidewater.streaming import words as word_stream
 from tidewater.streaming.ingest import land_feed, landed
-from tidewater.streaming.runtime import run_available, use_rocksdb_state
-from tidewater.streaming.stateful import running_fold_stream
+from tidewater.streaming.runtime import use_rocksdb_state
+from tidewater.streaming.stateful import running_apply, running_fold, running_rows
 
 # DuckDB queries stating the expected rows of the sink jobs (Asia/Shanghai is UTC+8 without daylight saving).
 HOURLY_FILE_SINK_SQL = r"""
@@ -75,7 +76,7 @@ def _dedup(stream: DataFrame, key: str = "seq") -> DataFrame:
 def land_lines(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> DataFrame:
     """Land a sensor line feed as is, one row per record."""
     stream = read_table_stream(spark, source, "sensor_lines", glob=glob)
-    land_feed(stream, {run.out("landed"): lambda df: df}, run.checkpoint)
+    land_feed(stream, {run.out("landed"): lambda df: df}, run.checkpoint, run.out("seen"))
     return landed(spark, run.out("landed")).select("seq", "arrived_at", "feed", "value")
 
 
@@ -89,7 +90,7 @@ def land_readings(spark: SparkSession, source: str, run: Run, glob: str | None =
     stream = read_table_stream(spark, source, "readings", glob=glob)
     complete = non_null("id", "ts", "vc")
     land_feed(stream, {run.out("landed"): lambda df: df.where(complete),
-                       run.out("quarantine"): lambda df: df.where(~complete)}, run.checkpoint)
+                       run.out("quarantine"): lambda df: df.where(~complete)}, run.checkpoint, run.out("seen"))
     return landed(spark, run.out("landed")).select("seq", "batch_id", "arrived_at", "id", "ts", "vc")
 
 
@@ -111,54 +112,63 @@ def sensor_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed = parse_lines(df, keep=("seq", "value"))
         return parsed.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
-    land_feed(stream, {run.out("parsed"): good, run.out("quarantine"): bad}, run.checkpoint)
+    land_feed(stream, {run.out("parsed"): good, run.out("quarantine"): bad}, run.checkpoint, run.out("seen"))
     return landed(spark, run.out("parsed")).select("seq", "id", "ts", "vc")
 
 
 # --- keyed running state ---------------------------------------------------------------
 
 
-def _running_readings(spark: SparkSession, data_dir: str, job: str, op: str, out: str,
-                      columns: list[tuple[str, T.DataType]]) -> DataFrame:
-    run = new_run(spark, job)
-    stream = read_table_stream(spark, data_dir, "readings")
-    rows = _dedup(stream).where(non_null("id", "vc")).select("seq", "id", "vc")
-    schema = T.StructType([T.StructField(n, t) for n, t in columns] + [T.StructField(out, T.LongType())])
-    folded = running_fold_stream(rows, ["id"], op, "vc", ["seq"], out, schema)
-    run_available(folded.writeStream.format("parquet").option("path", run.out("result"))
-                  .option("checkpointLocation", run.checkpoint))
-    return spark.read.parquet(run.out("result"))
+def _levels(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
+    return read_table_stream(spark, source, "readings", glob=glob).where(non_null("id", "vc")).select("seq", "id", "vc")
 
 
 def running_level_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sensor level total so far for every reading, as never-expiring stream state."""
-    return _running_readings(spark, data_dir, "running_level_total", "sum", "running_total",
-                             [("seq", T.LongType()), ("id", T.StringType()), ("vc", T.IntegerType())])
+    """Per-sensor level total so far for every reading, kept for ever."""
+    run = new_run(spark, "running_level_total")
+    running_fold(_levels(spark, data_dir), run.root, run.checkpoint, ["id"], "sum", "vc", ["seq"], "running_total", distinct="seq")
+    return running_rows(spark, run.root).select("seq", "id", "vc", "running_total")
 
 
 def running_level_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor highest level so far for every reading, by a running pairwise reduce."""
-    df = _running_readings(spark, data_dir, "running_level_max", "max", "running_max",
-                           [("seq", T.LongType()), ("id", T.StringType())])
-    return df.select("seq", "id", F.col("running_max").cast("int"))
+    run = new_run(spark, "running_level_max")
+    running_fold(_levels(spark, data_dir), run.root, run.checkpoint, ["id"], "max", "vc", ["seq"], "running_max", distinct="seq")
+    return running_rows(spark, run.root).select("seq", "id", F.col("running_max").cast("int"))
+
+
+def smooth_levels(spark: SparkSession, source: str, run: Run, weight: float = 0.2, glob: str | None = None) -> DataFrame:
+    """One run of the smoothing job over the readings now in ``source``; ``weight`` is that of a new level."""
+    running_apply(_levels(spark, source, glob), run.root, run.checkpoint, "id", "vc", "seq",
+                  lambda so_far, level: (1 - weight) * so_far + weight * level, "smoothed", distinct="seq")
+    return running_rows(spark, run.root).select("seq", "id", "vc", "smoothed")
+
+
+def sensor_level_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's level smoothed as readings arrive: four fifths of the value so far, one fifth of the new level."""
+    return smooth_levels(spark, data_dir, new_run(spark, "sensor_level_smoothing"))
+
+
+def keep_status(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> DataFrame:
+    """One run of the status job over the readings now in ``source``; returns the table."""
+    status.sensor_status_stream(read_table_stream(spark, source, "readings", glob=glob), run.out("status"), run.checkpoint)
+    return status.sensor_status(spark, run.out("status"))
+
 
+def sensor_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's latest known level, and how long the sensor has been silent."""
+    return keep_status(spark, data_dir, new_run(spark, "sensor_status_table"))
 
-def _feed_counts(spark: SparkSession, data_dir: str, job: str,
-                 initial: DataFrame | None) -> DataFrame:
+
+def _feed_counts(spark: SparkSession, data_dir: str, job: str, initial: DataFrame | None) -> DataFrame:
     run = new_run(spark, job)
-    stream = read_table_stream(spark, data_dir, "sensor_lines")
-    rows = _dedup(stream).select("seq", "feed")
-    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("feed", T.StringType()),
-                           T.StructField("running_cnt", T.LongType())])
-    folded = running_fold_stream(rows, ["feed"], "count", None, ["seq"], "running_cnt", schema,
-                                 initial=initial)
-    run_available(folded.writeStream.format("parquet").option("path", run.out("result"))
-                  .option("checkpointLocation", run.checkpoint))
-    return spark.read.parquet(run.out("result"))
+    rows = read_table_stream(spark, data_dir, "sensor_lines").select("seq", "feed")
+    running_fold(rows, run.root, run.checkpoint, ["feed"], "count", None, ["seq"], "running_cnt", initial, distinct="seq")
+    return running_rows(spark, run.root).select("seq", "feed", "running_cnt")
 
 
 def feed_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records seen so far per feed partition, one counter per shard in stream state."""
+    """Records seen so far per feed partition, one stored counter per feed."""
     return _feed_counts(spark, data_dir, "feed_running_count", None)
 
 
@@ -171,26 +181,21 @@ def running_count_resume(spark: SparkSession, data_dir: str, shards: int = 4) ->
     return _feed_counts(spark, data_dir, "running_count_resume", initial)
 
 
-def _running_words(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    run = new_run(spark, job)
-    stream = read_table_stream(spark, data_dir, "word_lines")
-    tokens = tokenize(stream, keep=("line_id",))
-    schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-                           T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
-    folded = running_fold_stream(tokens, ["word"], "count", None, ["line_id", "pos"], "cnt", schema)
-    run_available(folded.writeStream.format("parquet").option("path", run.out("result"))
-                  .option("checkpointLocation", run.checkpoint))
-    return spark.read.parquet(run.out("result"))
+def count_words_running(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> DataFrame:
+    """One run of the running word count over the files now in ``source``."""
+    tokens = tokenize(read_table_stream(spark, source, "word_lines", glob=glob), keep=("line_id",))
+    running_fold(tokens, run.root, run.checkpoint, ["word"], "count", None, ["line_id", "pos"], "cnt")
+    return running_rows(spark, run.root).select("line_id", "pos", "word", "cnt")
 
 
 def word_count_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every token occurrence, its word's running total (bounded stream of lines)."""
-    return _running_words(spark, data_dir, "word_count_running_stream")
+    return count_words_running(spark, data_dir, new_run(spark, "word_count_running_stream"))
 
 
 def word_count_unbounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word totals by a per-word reduce over a folder that keeps receiving files."""
-    return _running_words(spark, data_dir, "word_count_unbounded_stream")
+    return count_words_running(spark, data_dir, new_run(spark, "word_count_unbounded_stream"))
 
 
 # --- event-time windows ---------------------------------------------------------------
@@ -200,12 +205,12 @@ _PANE_OUT = ("id", "window_start", "window_end", "cnt", "total")
 
 def readings_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
     stream = read_table_stream(spark, source, "readings", glob=glob)
-    return _dedup(stream).where(non_null("id", "ts", "vc")).select("seq", "id", "ts", "vc")
+    return stream.where(non_null("id", "ts", "vc")).select("seq", "id", "ts", "vc")
 
 
 def lines_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
     stream = read_table_stream(spark, source, "sensor_lines", glob=glob)
-    return readings_from_lines(_dedup(stream), keep=("seq",))
+    return readings_from_lines(stream, keep=("seq",))
 
 
 def pane_counts(counts: DataFrame) -> DataFrame:
@@ -219,7 +224,7 @@ def windowed_counts(spark: SparkSession, stream: DataFrame, run: Run, delay_ms:
     once when they close (the remaining ones on read at the end of a bounded input). The
     job keeps per-pane counts, not rows."""
     event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, size_ms, delay_ms,
-                                  finish=pane_counts)
+                                  finish=pane_counts, distinct="seq")
     return event_time.results(spark, run.out("panes"), None, delay_ms, finish=pane_counts)
 
 
@@ -233,16 +238,28 @@ def readings_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-data side table the watermarked window stream writes."""
     run = new_run(spark, "readings_late_rows")
     event_time.event_time_windows(readings_stream(spark, data_dir), run.out("panes"),
-                                  run.checkpoint, 10_000, 5_000, finish=pane_counts)
+                                  run.checkpoint, 10_000, 5_000, finish=pane_counts, distinct="seq")
     return event_time.late_rows(spark, run.out("panes")) \
         .select("seq", "id", "ts", "window_start", "max_seen_ms")
 
 
+def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows of the streamed report that lost readings to its 5 s watermark, with the figures sent and the complete
+    ones. The report with these corrections applied is stored beside them."""
+    run = new_run(spark, "late_window_corrections")
+    windowed_counts(spark, readings_stream(spark, data_dir), run, 5_000).write.parquet(run.out("report"))
+    report = spark.read.parquet(run.out("report"))
+    late_corrections(report, event_time.late_rows(spark, run.out("panes"))).write.parquet(run.out("corrections"))
+    corrections = spark.read.parquet(run.out("corrections"))
+    apply_corrections(report, corrections).write.parquet(run.out("corrected"))
+    return corrections
+
+
 def _stream_job(spark: SparkSession, stream: DataFrame, job: str, size_ms: int, delay_ms: int,
                 agg=None, finish=None) -> DataFrame:
     run = new_run(spark, job)
     event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, size_ms, delay_ms,
-                                  agg, finish=finish)
+                                  agg, finish=finish, distinct="seq")
     return event_time.results(spark, run.out("panes"), agg, delay_ms, finish=finish)
 
 
@@ -251,7 +268,7 @@ def _trigger_job(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
     run = new_run(spark, job)
     finish = triggers.close_firing_from_counts
     event_time.event_time_windows(stream, run.out("panes"), run.checkpoint, 10_000, 0,
-                                  early_every=5, finish=finish)
+                                  early_every=5, finish=finish, distinct="seq")
     final = event_time.results(spark, run.out("panes"), None, 0, finish=finish)
     early = event_time.early_rows(spark, run.out("panes"))
     return final if early is None else early.unionByName(final)
@@ -343,15 +360,15 @@ def word_count_batch_mode_stream(spark: SparkSession, data_dir: str) -> DataFram
     """The streaming word count run over bounded input to completion: final totals only."""
     run = new_run(spark, "word_count_batch_mode_stream")
     lines = read_table_stream(spark, data_dir, "word_lines")
-    word_stream.final_word_totals(lines, run.out("totals"), run.checkpoint)
-    return word_stream.latest_totals(spark, run.out("totals"))
+    word_stream.word_totals_stream(lines, run.out("totals"), run.checkpoint)
+    return word_stream.stored_totals(spark, run.out("totals"))
 
 
 def count_words_checkpointed(spark: SparkSession, source: str, run: Run,
                              glob: str | None = None) -> DataFrame:
     """One run of the restartable word count over the files now in ``source``."""
     lines = read_table_stream(spark, source, "word_lines", glob=glob)
-    word_stream.checkpointed_word_totals(lines, run.out("totals"), run.checkpoint)
+    word_stream.word_totals_stream(lines, run.out("totals"), run.checkpoint)
     return word_stream.stored_totals(spark, run.out("totals"))
 
 
@@ -367,13 +384,13 @@ def write_hourly_files(spark: SparkSession, source: str, run: Run, glob: str | N
     """One run of the hourly text sink over the readings now in ``source``."""
     stream = _dedup(read_table_stream(spark, source, "readings", glob=glob))
     sinks.hourly_file_sink(sinks.sensor_text_lines(stream), run.out("files"), run.checkpoint)
-    return sinks.read_hourly_files(spark, run.out("files"))
+    return sinks.read_hourly_files(spark, run.out("files")).select("bucket", "value")
 
 
 def write_hourly_logs(spark: SparkSession, source: str, run: Run, glob: str | None = None) -> DataFrame:
     """One run of the hourly log sink (named ``part-<batch>-<n>.log`` files per bucket)."""
-    stream = _dedup(read_table_stream(spark, source, "readings", glob=glob))
-    sinks.hourly_log_sink(sinks.sensor_text_lines(stream), run.out("logs"), run.checkpoint)
+    stream = read_table_stream(spark, source, "readings", glob=glob)
+    sinks.hourly_log_sink(sinks.sensor_text_lines(stream, keep=["seq"]), run.out("logs"), run.checkpoint, distinct="seq")
     return sinks.read_hourly_logs(spark, run.out("logs"))
 
 
@@ -383,11 +400,11 @@ def hourly_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_parts_compaction(spark: SparkSession, data_dir: str, max_bytes: int = 1 << 30) -> DataFrame:
-    """Sink the readings into hourly folders, then rewrite the closed buckets into size-bounded
-    ``part-<n>.log`` files; returns the bytes per (bucket, part)."""
+    """Sink the readings into hourly folders, then rewrite the closed hours into ``part-<n>.log`` files bounded by size and
+    age; the newest hour stays as it is. Returns the bytes per (bucket, part)."""
     run = new_run(spark, "roll_parts_compaction")
-    lines = write_hourly_files(spark, data_dir, run)
-    return sinks.roll_parts(spark, lines, run.out("compacted"), max_bytes=max_bytes)
+    write_hourly_files(spark, data_dir, run)
+    return sinks.roll_parts(spark, sinks.read_hourly_files(spark, run.out("files")), run.out("compacted"), max_bytes=max_bytes)
 
 
 def publish_lines(spark: SparkSession, source: str, run: Run, key: str | None,
@@ -427,9 +444,9 @@ def topic_deliver_once(spark: SparkSession, data_dir: str) -> DataFrame:
     consumed = spark.readStream.schema(sinks.read_topic_folder(spark, run.out("topic")).schema) \
         .parquet(run.out("topic"))
     with_id = consumed.select(sinks.header_value("record_id").cast("bigint").alias("record_id"),
-                              F.decode("value", "UTF-8").alias("value"), "timestamp")
-    land_feed(with_id, {run.out("consumed"): lambda df: df.drop("timestamp")},
-              run.out("consumer-checkpoint"), key="record_id", arrival="timestamp")
+                              F.decode("value", "UTF-8").alias("value"))
+    land_feed(with_id, {run.out("consumed"): lambda df: df}, run.out("consumer-checkpoint"), run.out("consumer-seen"),
+              key="record_id")
     return landed(spark, run.out("consumed")).select("record_id", "value")
 
 
@@ -441,9 +458,7 @@ def topic_read_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run(spark, "topic_read_earliest")
     stream = read_table_stream(spark, data_dir, "sensor_lines")
-    records = stream.select(F.col("seq"), F.encode("value", "UTF-8").alias("raw"), "arrived_at")
-    decoded = records.select("seq", F.decode("raw", "UTF-8").alias("value"), "arrived_at")
-    land_feed(decoded, {run.out("records"): lambda df: df.select("seq", "value")}, run.checkpoint)
+    land_feed(stream.select("seq", "value"), {run.out("records"): lambda df: df}, run.checkpoint, run.out("seen"))
     return landed(spark, run.out("records")).select("seq", "value")
 
 
@@ -469,13 +484,9 @@ def session_trigger_early_firings(spark: SparkSession, data_dir: str) -> DataFra
     """Count-triggered session windows (gap 10 s, every fifth reading) over the readings
     stream: early firings as sessions grow and merge, and each session's final firing."""
     run = new_run(spark, "session_trigger_early_firings")
-    stream = _dedup(read_table_stream(spark, data_dir, "readings").withWatermark("arrived_at", "10 minutes")) \
-        .where(non_null("id", "ts", "vc")).select("seq", "arrived_at", "id", "ts", "vc")
-    fired = session_stream.session_trigger_stream(stream)
-    run_available(fired.writeStream.format("parquet").option("path", run.out("firings"))
-                  .option("checkpointLocation", run.checkpoint))
-    emitted = spark.read.parquet(run.out("firings"))
-    return emitted.unionByName(session_stream.open_sessions(spark, run.checkpoint))
+    stream = read_table_stream(spark, data_dir, "readings").where(non_null("id", "ts", "vc"))
+    session_stream.session_triggers(stream.select("seq", "arrived_at", "id", "ts", "vc"), run.out("sessions"), run.checkpoint, distinct="seq")
+    return session_stream.session_firings(spark, run.out("sessions"))
 
 
 # --- processing-time windows -------------------------------------------------------------
@@ -485,9 +496,8 @@ def window_avg_processing_time_job(spark: SparkSession, data_dir: str) -> DataFr
     """Integer average level per sensor and 10 s arrival-time window over the parsed line
     feed, as a stream keyed by arrival windows."""
     run = new_run(spark, "window_avg_processing_time_job")
-    lines = readings_from_lines(_dedup(read_table_stream(spark, data_dir, "sensor_lines")),
-                                keep=("seq", "arrived_at"))
-    event_time.arrival_window_stream(lines, run.out("windows"), run.checkpoint, 10_000)
+    lines = readings_from_lines(read_table_stream(spark, data_dir, "sensor_lines"), keep=("seq", "arrived_at"))
+    event_time.arrival_window_stream(lines, run.out("windows"), run.checkpoint, 10_000, distinct="seq")
     stored = event_time.arrival_window_results(spark, run.out("windows"))
     return stored.select("id", "window_start", "window_end",
                          windows.int_avg("total", "cnt").alias("avg_vc"))
@@ -496,7 +506,7 @@ def window_avg_processing_time_job(spark: SparkSession, data_dir: str) -> DataFr
 def readings_arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and level sum per sensor and 10 s arrival-time window, as a stream."""
     run = new_run(spark, "readings_arrival_window_counts")
-    rows = _dedup(read_table_stream(spark, data_dir, "readings")).where(non_null("id", "vc"))
-    event_time.arrival_window_stream(rows, run.out("windows"), run.checkpoint, 10_000)
+    rows = read_table_stream(spark, data_dir, "readings").where(non_null("id", "vc"))
+    event_time.arrival_window_stream(rows, run.out("windows"), run.checkpoint, 10_000, distinct="seq")
     return event_time.arrival_window_results(spark, run.out("windows")) \
         .select("id", "window_start", "window_end", "cnt", "total")

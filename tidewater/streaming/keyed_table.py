@@ -1,77 +1,111 @@
-"""A keyed table kept in step with a stream by merging each micro-batch (upserts, deletes).
+"""A keyed table that a stream changes a little at a time.
 
-Without a table format that supports MERGE, the table is copy-on-write: micro-batch ``b``
-writes version ``version=<b>`` = the latest earlier version with the batch's keys replaced.
-A replayed micro-batch rewrites its own version from the same earlier version, so merging
-is idempotent; a version counts once its write committed (Spark's ``_SUCCESS`` marker).
+A micro-batch writes only its own changes: run ``run=<b>-<b+1>``, split into buckets by a hash of the key.
+Readers merge all runs by key, with an aggregate for each column: a sum for counts, the value at the largest
+position for rows of a database, an "or" for bitmaps. After every ``FAN`` runs these are merged into one,
+after as many of those again, so a change is rewritten once for each power of ``FAN`` and the runs stay few.
 
-Rows carry an ordering column (a log position or a count); an incoming row replaces the
-stored one only when it is newer, so a resent old change never undoes a later one. Deleted
-keys stay as tombstones (``deleted = true``) so their position keeps guarding them; readers
-see only live rows.
+* A replayed micro-batch replaces its own run, so nothing is counted twice; a run counts once its write has
+  committed (Spark's ``_SUCCESS`` marker).
+* ``read(before=b)`` gives the table as micro-batch ``b`` found it. Merged runs are therefore kept until the next
+  micro-batch, when the one that merged them can no longer be replayed.
+* ``read(touching=rows)`` opens only the buckets of the keys in ``rows``.
+* Only runs that this object wrote itself are ever deleted; those of earlier processes stay, unread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.streaming.runtime import path_exists
-
-VERSION = "version"
-DELETED = "deleted"
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(f"{VERSION}=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
-
-
-def read_version(spark: SparkSession, root: str, before: int | None = None,
-                 live_only: bool = True) -> DataFrame | None:
-    """The latest committed version (below ``before`` if given), or None if there is none.
-
-    Micro-batch ids are consecutive, so while a stream runs the version just below
-    ``before`` is normally the one wanted; it is checked first, without listing the history.
-    """
-    latest = None
-    if before is not None and before > 0 and path_exists(
-            spark, f"{root}/{VERSION}={before - 1}/_SUCCESS"):
-        latest = before - 1
-    else:
-        versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
-        latest = versions[-1] if versions else None
-    if latest is None:
-        return None
-    df = spark.read.parquet(f"{root}/{VERSION}={latest}")
-    return df.where(~F.col(DELETED)).drop(DELETED) if live_only else df
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
-                order: str, batch_id: int) -> None:
-    """Merge ``batch`` (one row per key, a ``deleted`` flag and the ``order`` column) into
-    the table as version ``batch_id``."""
-    key = list(key)
-    previous = read_version(spark, root, before=batch_id, live_only=False)
-    if previous is None:
-        merged = batch
-    else:
-        both = previous.alias("p").join(batch.alias("b"), key, "full_outer")
-        take_new = F.col(f"p.{order}").isNull() | (
-            F.col(f"b.{order}").isNotNull() & (F.col(f"b.{order}") > F.col(f"p.{order}")))
-        cols = [c for c in batch.columns if c not in key]
-        merged = both.select(*key, *[F.when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"p.{c}"))
-                                     .alias(c) for c in cols])
-    merged.select(*batch.columns).write.mode("overwrite").parquet(f"{root}/{VERSION}={batch_id}")
+FAN = 8
+BUCKET = "__bucket"
+
+
+@dataclass
+class KeyedTable:
+    """``schema`` (DDL) lists all columns, ``keys`` those that name a row. ``merge`` gives, for every other
+    column, the SQL aggregate that folds its values over the runs. Keys may be null. ``buckets`` must stay as it
+    is for the life of a table."""
+
+    root: str
+    schema: str
+    keys: Sequence[str]
+    merge: Mapping[str, str]
+    buckets: int = 8
+    _written: set[str] = field(default_factory=set)
+    _merged: list[tuple[int, str]] = field(default_factory=list)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _files(self, spark: SparkSession):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return path, path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _runs(self, spark: SparkSession, first: int, last: int, below: int = 1 << 62) -> list[str]:
+        """The longest committed runs, of fewer than ``below`` micro-batches, that cover those from ``first`` to
+        before ``last``."""
+        path, fs = self._files(spark)
+        if not fs.exists(path(self.root)):
+            return []
+        found = []
+        for status in fs.listStatus(path(self.root)):
+            name = status.getPath().getName()
+            if name.startswith("run="):
+                a, b = map(int, name[4:].split("-"))
+                if first <= a and b <= last and b - a < below and fs.exists(path(status.getPath(), "_SUCCESS")):
+                    found.append((a, -b, f"{self.root}/{name}"))
+        out, at = [], first
+        for a, b, run in sorted(found):
+            if a >= at:
+                out.append(run)
+                at = -b
+        return out
+
+    def _read(self, spark: SparkSession, runs: list[str]) -> DataFrame:
+        if not runs:
+            return spark.createDataFrame([], f"{self.schema}, {BUCKET} int")
+        return spark.read.option("basePath", self.root).schema(f"{self.schema}, {BUCKET} int").parquet(*runs)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(F.expr(how).alias(c) for c, how in self.merge.items()))
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        run = f"{self.root}/run={first}-{last}"
+        (rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.mode("overwrite")
+         .partitionBy(BUCKET).parquet(run))
+        self._written.add(run)
+
+    def put(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the changes of a micro-batch. Every micro-batch must put some, if only an empty table."""
+        spark = changes.sparkSession
+        path, fs = self._files(spark)
+        for batch, run in [x for x in self._merged if x[0] < batch_id]:
+            fs.delete(path(run), True)
+            self._written.discard(run)
+            self._merged.remove((batch, run))
+        self._write(self._folded(changes), batch_id, batch_id + 1)
+        size = FAN
+        while (batch_id + 1) % size == 0:
+            runs = self._runs(spark, batch_id + 1 - size, batch_id + 1, size)
+            self._write(self._folded(self._read(spark, runs)), batch_id + 1 - size, batch_id + 1)
+            self._merged += [(batch_id, run) for run in runs if run in self._written]
+            size *= FAN
+
+    def read(self, spark: SparkSession, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
+        """One row for each key, as of all micro-batches or those below ``before``; with ``touching``, only
+        for the keys in its rows."""
+        runs = self._runs(spark, 0, 1 << 62 if before is None else before)
+        rows = self._read(spark, runs)
+        if touching is not None and runs:
+            keys = touching.select(*self.keys).distinct()
+            found = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+            same = F.lit(True)
+            for c in self.keys:
+                same = same & F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}"))
+            rows = rows.where(F.col(BUCKET).isin(found)).alias("r").join(keys.alias("k"), same, "left_semi")
+        return self._folded(rows)

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,13 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> S
     return query
 
 
+def run_each(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, bounded: bool = True,
+             interval: str = "2 seconds") -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` to ``process``: over what is available now, or every ``interval``."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return run_available(writer) if bounded else start(writer, processingTime=interval)
+
+
 def write_epoch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows to ``root/epoch=<batch_id>``, replacing a prior attempt."""
     df.write.mode("overwrite").format(fmt).save(f"{root}/{EPOCH}={batch_id}")

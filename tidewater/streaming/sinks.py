@@ -6,9 +6,9 @@
 * ``hourly_file_sink`` does the same with Spark's file sink (``bucket=<hour>`` folders,
   Spark's part names): files commit with each checkpoint and are listed in
   ``_spark_metadata``, so readers never see a partial or repeated micro-batch.
-* ``roll_parts`` rewrites closed buckets into part files bounded by size, with a name
+* ``roll_parts`` rewrites closed buckets into part files bounded by size and age, with a name
   prefix and a ``.log`` suffix (the file sink cannot name files; this is a batch job over
-  closed buckets that writes a separate folder).
+  closed buckets that writes a separate folder and notes in a manifest which are done).
 * Topic sinks write Kafka-shaped rows (``topic, key, value, headers``) with the Kafka sink
   when servers are given, or to a folder-backed topic otherwise.
 * JDBC sinks append through ``foreachBatch``; the exactly-once load stages a micro-batch
@@ -19,6 +19,9 @@
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.render import render_sensor
 from tidewater.operators.prefix import ordered_prefix
-from tidewater.streaming.runtime import run_available, start
+from tidewater.streaming.runtime import path_exists, run_available, run_each, start
+from tidewater.streaming.seen import SeenIds
 
 SHANGHAI = "Asia/Shanghai"
 HOUR_PATTERN = "yyyy-MM-dd HH"
@@ -44,11 +48,11 @@ def hour_bucket(ts: str = "arrived_at", zone: str = SHANGHAI, pattern: str = HOU
     return F.date_format(local, pattern)
 
 
-def sensor_text_lines(readings: DataFrame, ts: str = "arrived_at", zone: str = SHANGHAI) -> DataFrame:
-    """``(bucket, value)``: the reading rendered as a text line and its arrival-hour folder."""
+def sensor_text_lines(readings: DataFrame, ts: str = "arrived_at", zone: str = SHANGHAI, keep: Sequence[str] = ()) -> DataFrame:
+    """``(bucket, value)``: the reading rendered as a text line and its arrival-hour folder; and the columns ``keep``."""
     session_zone = readings.sparkSession.conf.get("spark.sql.session.timeZone")
     return readings.select(hour_bucket(ts, zone, session_zone=session_zone).alias("bucket"),
-                           render_sensor().alias("value"))
+                           render_sensor().alias("value"), *keep)
 
 
 def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool = True,
@@ -63,53 +67,63 @@ def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool
     return start(writer, processingTime=interval)
 
 
-def _move(fs, source, target) -> None:
-    """Rename a file; file systems report some failures only by returning false."""
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {source.toString()} to {target.toString()}")
+def _sized_parts(lines: DataFrame, max_bytes: int, keys: list[str]) -> DataFrame:
+    """``lines`` with ``bytes``, ``h`` and ``part``: parts of at most ``max_bytes`` within each of ``keys``.
 
-
-def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str = "part",
-                    suffix: str = ".log", max_bytes: int = 1 << 30, line_bytes: int = 64,
-                    bounded: bool = True, interval: str = "2 seconds") -> StreamingQuery:
-    """Write ``(bucket, value)`` rows as text part files ``path/<bucket>/<prefix>-<batch>-<n>
-    <suffix>``, one folder per bucket (the local hour, so a part never spans more than an
-    hour) and parts of about ``max_bytes`` (rows per file from ``line_bytes`` per line).
+    A line's part is ``floor(bytes before it / step)``, from an ordered prefix sum (block scan, so a large bucket is
+    spread over tasks) in a deterministic order (hash, then text). ``step`` leaves room for the longest line, which may
+    start just before a part is full; only lines longer than half of ``max_bytes`` can exceed it.
+    """
+    sized = lines.withColumns({"bytes": (F.octet_length("value") + 1).cast("bigint"), "h": F.xxhash64("value")})
+    placed = ordered_prefix(sized, "bytes", ["h", "value"], "upto", op="sum", keys=keys, inclusive=False)
+    longest = sized.agg(F.coalesce(F.max("bytes"), F.lit(1)).alias("longest")).scalar()
+    step = F.greatest(F.lit(-(-max_bytes // 2)), F.lit(max_bytes + 1) - longest)
+    return placed.withColumn("part", F.floor(F.col("upto") / step).cast("long")).drop("upto")
+
+
+def _write_parts(parts: DataFrame, staging: str, target: str, name: Callable[[str], str]) -> None:
+    """Write the lines of each (bucket, part) by a task of its own, then move them to ``target/<bucket>/<name(part)>``.
+    A name that is taken belongs to an earlier attempt with the same lines, and is left alone."""
+    spark = parts.sparkSession
+    (parts.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "h", "value").select("bucket", "part", "value")
+     .write.mode("overwrite").partitionBy("bucket", "part").text(staging))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for bucket in fs.listStatus(path(staging)):
+        if not bucket.getPath().getName().startswith("bucket="):
+            continue
+        folder = path(f"{target}/{bucket.getPath().getName().split('=', 1)[1]}")
+        fs.mkdirs(folder)
+        for part in fs.listStatus(bucket.getPath()):
+            label = unquote(part.getPath().getName().split("=", 1)[1])
+            for file in fs.listStatus(part.getPath()):
+                to = path(folder, name(label))
+                if file.getPath().getName().startswith("part-") and not fs.exists(to) and not fs.rename(file.getPath(), to):
+                    raise OSError(f"could not move {file.getPath().toString()} to {to.toString()}")
+
+
+def hourly_log_sink(lines: DataFrame, path: str, checkpoint: str, prefix: str = "part", suffix: str = ".log",
+                    max_bytes: int = 1 << 30, distinct: str | None = None, bounded: bool = True,
+                    interval: str = "2 seconds") -> StreamingQuery:
+    """Write ``(bucket, value)`` rows as text part files ``path/<bucket>/<prefix>-<batch>-<n><suffix>``, one folder per
+    bucket (the local hour, so a part never spans more than an hour) and parts of at most ``max_bytes``, by measured
+    size. ``distinct`` names a record id by which copies are dropped.
 
     Each micro-batch is written to ``path/_staging/epoch=<batch>`` and then moved into the
     bucket folders. A replayed micro-batch writes the same lines again; where its part names
     are already taken it leaves its copy in staging, so readers see every line once.
     """
-    rows_per_file = max(1, max_bytes // max(1, line_bytes))
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        staging = f"{path}/_staging/epoch={batch_id}"
-        # Sorted, so a replay splits a bucket into the same files as the first attempt.
-        (df.repartition("bucket").sortWithinPartitions("bucket", "value").write
-         .mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-         .partitionBy("bucket").text(staging))
-        jvm = spark.sparkContext._jvm
-        Path = jvm.org.apache.hadoop.fs.Path
-        fs = Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for bucket_dir in fs.listStatus(Path(staging)):
-            name = bucket_dir.getPath().getName()
-            if not name.startswith("bucket="):
-                continue
-            bucket = name.split("=", 1)[1]
-            target_dir = Path(f"{path}/{bucket}")
-            fs.mkdirs(target_dir)
-            files = sorted((f.getPath() for f in fs.listStatus(bucket_dir.getPath())
-                            if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
-            for i, f in enumerate(files):
-                target = Path(target_dir, f"{prefix}-{batch_id}-{i}{suffix}")
-                if not fs.exists(target):
-                    _move(fs, f, target)
-
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if bounded:
-        return run_available(writer)
-    return start(writer, processingTime=interval)
+    seen = SeenIds(f"{path}/_seen", distinct) if distinct else None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = (seen.new(batch, batch_id) if seen else batch).select("bucket", "value").persist()
+        try:
+            _write_parts(_sized_parts(rows, max_bytes, ["bucket"]), f"{path}/_staging/epoch={batch_id}", path,
+                         lambda part: f"{prefix}-{batch_id}-{part}{suffix}")
+        finally:
+            rows.unpersist()
+
+    return run_each(lines, write, checkpoint, bounded, interval)
 
 
 def read_hourly_logs(spark: SparkSession, path: str, prefix: str = "part",
@@ -122,50 +136,37 @@ def read_hourly_logs(spark: SparkSession, path: str, prefix: str = "part",
 
 
 def read_hourly_files(spark: SparkSession, path: str) -> DataFrame:
-    """The committed lines of an hourly sink folder as ``(bucket, value)``."""
-    return spark.read.schema("value string, bucket string").text(path).select("bucket", "value")
+    """The committed lines of an hourly sink folder as ``(bucket, value, written_at)``, with the time of each file."""
+    lines = spark.read.schema("value string, bucket string").text(path)
+    return lines.select("bucket", "value", F.col("_metadata.file_modification_time").alias("written_at"))
+
 
+def roll_parts(spark: SparkSession, lines: DataFrame, dst: str, open_from: str | None = None, max_bytes: int = 1 << 30,
+               max_age_s: int = 3600, prefix: str = "part", suffix: str = ".log") -> DataFrame:
+    """Rewrite the closed buckets of ``lines`` (``bucket``, ``value``, ``written_at``) into larger part files.
 
-def roll_parts(spark: SparkSession, lines: DataFrame, dst: str, max_bytes: int = 1 << 30,
-               prefix: str = "part", suffix: str = ".log") -> DataFrame:
-    """Rewrite ``(bucket, value)`` lines into parts of at most ``max_bytes`` per bucket.
+    A bucket is closed if its name comes before ``open_from``, by default the newest bucket there is: that one may still
+    get lines and stays untouched. A part has at most ``max_bytes`` (see ``_sized_parts``) and holds lines written
+    within ``max_age_s`` seconds. Files are named ``<dst>/<bucket>/<prefix>-<part><suffix>``.
 
-    A line's part is ``floor(bytes before it in its bucket / step)``, from an ordered
-    prefix sum (block scan, so a large bucket is spread over tasks) in a deterministic
-    order (hash, then text). ``step`` leaves room for the longest line, which may start just
-    before a part is full; only lines longer than half of ``max_bytes`` can exceed it. Each part is written as one file and then named
-    ``<dst>/<bucket>/<prefix>-<part><suffix>``. Returns the ``(bucket, part, bytes)`` plan.
+    ``<dst>/_manifest`` lists the parts of every bucket done, written last. A bucket in it is never rewritten, so a second
+    run changes nothing; one that was cut short is finished by the next. Returns the manifest: ``bucket``, ``part``, ``bytes``.
     """
-    sized = lines.select("bucket", "value",
-                         (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
-                         F.xxhash64("value").alias("h"))
-    placed = ordered_prefix(sized, "bytes", ["h", "value"], "upto", op="sum", keys=["bucket"],
-                            inclusive=False)
-    longest = sized.agg(F.coalesce(F.max("bytes"), F.lit(1)).alias("longest")).scalar()
-    step = F.greatest(F.lit(-(-max_bytes // 2)), F.lit(max_bytes + 1) - longest)
-    parts = placed.withColumn("part", F.floor(F.col("upto") / step).cast("long"))
-    staging = f"{dst}/_staging"
-    (parts.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "h", "value")
-     .select("bucket", "part", "value").write.mode("overwrite")
-     .partitionBy("bucket", "part").text(staging))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(staging).getFileSystem(conf)
-    plan = parts.groupBy("bucket", "part").agg(F.sum("bytes").alias("bytes"))
-    for bucket_dir in fs.listStatus(Path(staging)):
-        name = bucket_dir.getPath().getName()
-        if not name.startswith("bucket="):
-            continue
-        for part_dir in fs.listStatus(bucket_dir.getPath()):
-            part = part_dir.getPath().getName().split("=", 1)[1]
-            target_dir = Path(f"{dst}/{name.split('=', 1)[1]}")
-            fs.mkdirs(target_dir)
-            files = [f for f in fs.listStatus(part_dir.getPath()) if f.getPath().getName().startswith("part-")]
-            for i, f in enumerate(sorted(files, key=lambda s: s.getPath().getName())):
-                label = f"{prefix}-{part}" if i == 0 else f"{prefix}-{part}-{i}"
-                _move(fs, f.getPath(), Path(target_dir, f"{label}{suffix}"))
-    return plan
+    manifest = f"{dst}/_manifest"
+    newest = lines.agg(F.max("bucket")).first()[0] if open_from is None else open_from
+    closed = lines.where(F.col("bucket") < F.lit(newest))
+    done = spark.read.parquet(manifest) if path_exists(spark, manifest) else spark.createDataFrame([], "bucket string, part string, bytes bigint")
+    closed = closed.join(done.select("bucket").distinct(), "bucket", "left_anti")
+    first = closed.groupBy("bucket").agg(F.min("written_at").alias("__first"))
+    age = F.floor((F.unix_seconds("written_at") - F.unix_seconds("__first")) / F.lit(max_age_s)).cast("long")
+    aged = closed.join(first, "bucket").select("bucket", "value", age.alias("age"))
+    parts = _sized_parts(aged, max_bytes, ["bucket", "age"]).withColumn("part", F.concat_ws("-", "age", "part")).persist()
+    try:
+        _write_parts(parts, f"{dst}/_staging/{uuid.uuid4().hex}", dst, lambda part: f"{prefix}-{part}{suffix}")
+        parts.groupBy("bucket", "part").agg(F.sum("bytes").alias("bytes")).write.mode("append").parquet(manifest)
+    finally:
+        parts.unpersist()
+    return spark.read.parquet(manifest)
 
 
 # --- topics -----------------------------------------------------------------------------

@@ -1,49 +1,25 @@
-"""Word counts as streams: final totals of a bounded run, and a restartable keyed table."""
+"""Word counts over a stream, kept as a keyed table: a micro-batch adds only the words that it holds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.words import word_count
-from tidewater.streaming import keyed_table
-from tidewater.streaming.runtime import EPOCH, read_epochs, run_available, start, write_epoch
+from tidewater.streaming.keyed_table import KeyedTable
+from tidewater.streaming.runtime import run_each
 
 
-def final_word_totals(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Run the streaming word count over bounded input to completion (``availableNow``) in
-    complete mode. Each micro-batch writes the complete totals to ``out/epoch=<id>``; the
-    last one holds each word's final total (``latest_totals``)."""
-    counts = word_count(lines)
-    return run_available(counts.writeStream.outputMode("complete")
-                         .foreachBatch(lambda df, batch_id: write_epoch(df, out, batch_id))
-                         .option("checkpointLocation", checkpoint))
+def _totals(root: str) -> KeyedTable:
+    return KeyedTable(root, "word string, cnt bigint", ["word"], {"cnt": "sum(cnt)"})
 
 
-def latest_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The totals written by the last micro-batch of ``final_word_totals``."""
-    epochs = read_epochs(spark, out)
-    newest = epochs.agg(F.max(EPOCH).alias(EPOCH))
-    return epochs.join(newest, EPOCH, "left_semi").select("word", "cnt")
+def word_totals_stream(lines: DataFrame, root: str, checkpoint: str, bounded: bool = True) -> StreamingQuery:
+    """Count words across stops and restarts; each micro-batch's counts are added once."""
+    totals = _totals(root)
+    return run_each(lines, lambda batch, batch_id: totals.put(word_count(batch), batch_id), checkpoint, bounded)
 
 
-def checkpointed_word_totals(lines: DataFrame, table_root: str, checkpoint: str,
-                             bounded: bool = True) -> StreamingQuery:
-    """Count words across stops and restarts; each micro-batch upserts the words whose
-    totals changed into a keyed table. Totals only grow, so the count orders versions."""
-    counts = word_count(lines)
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        rows = df.select("word", F.col("cnt").cast("bigint"), F.lit(False).alias(keyed_table.DELETED))
-        keyed_table.merge_batch(df.sparkSession, table_root, rows, ["word"], "cnt", batch_id)
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    if bounded:
-        return run_available(writer)
-    return start(writer, processingTime="2 seconds")
-
-
-def stored_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    return keyed_table.read_version(spark, table_root).select("word", "cnt")
+def stored_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each word's total so far."""
+    return _totals(root).read(spark)
