@@ -222,8 +222,8 @@ def test_seen_ids_take_little_room(spark, tmp_path):
     assert seen.new(ids, 0).count() == 100_005
     again = ids.where("seq % 1000 = 7").unionByName(spark.createDataFrame([(200_000,), (200_000,), (None,), (None,)], "seq long"))
     assert sorted(r["seq"] or 0 for r in seen.new(again, 1).collect()) == [0, 0, 200_000]
-    state = seen.table.read(spark).collect()
-    assert len(state) == 6 and sum(r["complete"] for r in state) == 3 and all((r["bits"] is None) == r["complete"] for r in state)
+    # One interval for each range of 65,536 ids and each gap, not one row for each id.
+    assert sorted((r["first"], r["last"]) for r in seen.table.read(spark, 1).collect()) == [(-5, -1), (0, 65_535), (65_536, 99_999)]
 
 
 def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):

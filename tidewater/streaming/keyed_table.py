@@ -96,11 +96,14 @@ class KeyedTable:
             self._merged += [(batch_id, run) for run in runs if run in self._written]
             size *= FAN
 
-    def read(self, spark: SparkSession, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, before: int | None = None, touching: DataFrame | None = None,
+             where: Column | None = None) -> DataFrame:
         """One row for each key, as of all micro-batches or those below ``before``; with ``touching``, only
-        for the keys in its rows."""
+        for the keys in its rows. ``where`` selects among the stored changes, not the merged rows."""
         runs = self._runs(spark, 0, 1 << 62 if before is None else before)
         rows = self._read(spark, runs)
+        if where is not None:
+            rows = rows.where(where)
         if touching is not None and runs:
             keys = touching.select(*self.keys).distinct()
             found = [r[0] for r in keys.select(self._bucket()).distinct().collect()]

@@ -1,19 +1,19 @@
 """Dropping records that a stream delivers again, however much later.
 
-The ids seen are kept as bitmaps, one for each range of 32,768 ids, in a keyed table: a bit for each id while its
-range has gaps, and a small row once the range is complete. Record ids are arrival positions, so nearly all ranges
-are. A micro-batch reads only the bitmaps of its own ids.
+The ids seen are kept as intervals without a gap, in a keyed table: what is stored grows with the gaps between ids, not
+with the records, and lies in files, not in memory. A micro-batch looks only at intervals that overlap the range of its
+own ids. Record ids are arrival positions, so for new records that is next to nothing, by the files' statistics.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.streaming.keyed_table import KeyedTable
 
-IDS_PER_RANGE = 32_768
-_ALL = f"(max(complete) OR coalesce(bitmap_count(bitmap_or_agg(bits)), 0) = {IDS_PER_RANGE})"
+#: Intervals are cut at multiples of this, so that ids and intervals can be joined by the range they lie in.
+RANGE = 1 << 16
 
 
 class SeenIds:
@@ -21,20 +21,24 @@ class SeenIds:
 
     def __init__(self, root: str, key: str = "seq"):
         self.key = key
-        self.table = KeyedTable(root, "range bigint, bits binary, complete boolean", ["range"],
-                                {"bits": f"if({_ALL}, NULL, bitmap_or_agg(bits))", "complete": _ALL})
+        self.table = KeyedTable(root, "range bigint, first bigint, last bigint", ["range", "first"], {"last": "max(last)"})
+
+    def _range(self) -> Column:
+        return F.floor(F.col(self.key) / F.lit(float(RANGE))).cast("long")
 
     def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each id of ``batch`` that no earlier micro-batch had, and note the ids. Rows without an id are
         all kept. A replayed micro-batch gets the same rows again."""
-        place = {"__range": F.expr(f"bitmap_bucket_number({self.key})"), "__bit": F.expr(f"bitmap_bit_position({self.key})")}
-        ids = batch.where(F.col(self.key).isNotNull()).select(self.key).withColumns(place)
-        marks = ids.groupBy(F.col("__range").alias("range")).agg(F.expr("bitmap_construct_agg(__bit)").alias("bits"))
-        self.table.put(marks.withColumn("complete", F.lit(False)), batch_id)
-        earlier = self.table.read(batch.sparkSession, batch_id, marks).withColumnRenamed("range", "__range")
-        byte = F.conv(F.hex(F.expr("substring(bits, CAST(__bit DIV 8 + 1 AS INT), 1)")), 16, 10).cast("int")
-        known = F.col("complete") | (F.expr("shiftright(__byte, CAST(__bit % 8 AS INT))").bitwiseAND(F.lit(1)) == 1)
-        once = batch.where(F.col(self.key).isNotNull()).dropDuplicates([self.key]).withColumns(place)
-        fresh = (once.join(earlier, "__range", "left").withColumn("__byte", byte)
-                 .where(~F.coalesce(known, F.lit(False))).select(*batch.columns))
-        return fresh.unionByName(batch.where(F.col(self.key).isNull()))
+        spark, key = batch.sparkSession, F.col(self.key)
+        ids = batch.where(key.isNotNull())
+        place = Window.partitionBy("range").orderBy(self.key)
+        marked = ids.select(self.key).distinct().withColumn("range", self._range()).withColumn("run", key - F.row_number().over(place))
+        self.table.put(marked.groupBy("range", "run").agg(F.min(key).alias("first"), F.max(key).alias("last")), batch_id)
+        once = ids.dropDuplicates([self.key])
+        if batch_id:
+            span = ids.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+            earlier = self.table.read(spark, batch_id, where=F.lit(False) if span["lo"] is None else
+                                      (F.col("last") >= span["lo"]) & (F.col("first") <= span["hi"]))
+            known = (F.col("range") == self._range()) & key.between(F.col("first"), F.col("last"))
+            once = once.join(earlier, known, "left_anti")
+        return once.unionByName(batch.where(key.isNull()))
