@@ -86,7 +86,7 @@ def test_near_copies_meet_among_many_texts_that_share_words(spark):
     assert all(got[10000 + i] == got[i] for i in range(200))
 
 
-def test_repeated_passages_are_cut_byte_by_byte(spark, texts):
+def _assert_cut_byte_by_byte(spark, texts):
     data = [(i, (text or "").encode()) for i, text, _ in texts]
     seen = collections.Counter(b[k:k + 400] for _, b in data for k in range(len(b) - 399))
     want = collections.Counter()
@@ -102,6 +102,19 @@ def test_repeated_passages_are_cut_byte_by_byte(spark, texts):
     assert collections.Counter((r[0], r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got) == want
 
 
+def test_repeated_passages_are_cut_byte_by_byte(spark, texts):
+    _assert_cut_byte_by_byte(spark, texts)
+
+
+def test_a_passage_in_very_many_surroundings(spark, texts, monkeypatch):
+    monkeypatch.setattr("tidewater.llm.passages.MOST_BYTES", 20_000)
+    rng = random.Random(9)
+    passage, start = ("".join(rng.choices("abcdefgh ", k=n)) for n in (520, 30))
+    some = [(i, "".join(rng.choices("ijkl ", k=rng.randint(0, 300))) + start * (i % 3 == 0) + passage + "".join(rng.choices("mnop ", k=rng.randint(0, 300))), None)
+            for i in range(1000, 3000)]
+    _assert_cut_byte_by_byte(spark, texts + some)
+
+
 def test_pipeline_cuts_repeated_passages_by_words(spark):
     # Made-up words of four letters or fewer: 55 of them have under 400 bytes.
     rng = random.Random(8)
@@ -248,3 +261,41 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, good int")
     assert quality_scores(docs, fit_quality(docs, labels, "good")).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_tight_groups_that_link_are_one_component(spark):
+    # Two groups of 150 vectors, all within range of each other but much closer inside a group, and 600 others.
+    rng = np.random.default_rng(3)
+    one = rng.normal(size=32)
+    one /= np.linalg.norm(one)
+    side = rng.normal(size=32)
+    side -= side @ one * one
+    side /= np.linalg.norm(side)
+    centres = [one + 0.12 * side, one - 0.12 * side]
+    vectors = np.concatenate([c + 0.002 * rng.normal(size=(150, 32)) for c in centres] + [rng.normal(size=(600, 32))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert links[:300].min() == 299 and {got[i]["component_id"] for i in range(300)} == {0}
+    assert sum(got[i]["n_links"] for i in range(900)) >= 0.98 * links.sum()
+
+
+def test_mixing_reaches_targets_of_domains_that_look_alike(spark):
+    from tidewater.llm.mixing import fit_steps, rates
+    shares = np.array([[0.6, 0.4], [0.4, 0.6]] * 50)
+    measured = spark.createDataFrame([(100, s.tolist()) for s in shares], "n_tokens long, shares array<double>")
+    tokens = 100 * rates(shares, fit_steps(measured, 2, np.array([0.55, 0.45]))) @ shares
+    assert abs(tokens[0] / tokens.sum() - 0.55) < 0.002
+    with pytest.warns(UserWarning, match="cannot be reached"):
+        fit_steps(measured, 2, np.array([0.9, 0.1]))
+
+
+def test_end_marks_in_texts_are_one_token(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n y", "<|endoftext"]
+    got = {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in pack_documents(_table(spark, [(i, t, None) for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert got[i] == (len(ids), zlib.crc32(ids.tobytes()))

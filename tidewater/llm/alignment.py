@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.packing import WHITE_SPACE, WordEncoder
 from tidewater.llm.pieces import SPACE, PieceEncoder, PieceModel, Spelling, lists, piece_model, slice_rows
-from tidewater.llm.tables import shipped, stored
+from tidewater.llm.tables import shipped, stored, tidy
 from tidewater.llm.words import text_bytes
 
 #: Words whose A ids a task remembers before it starts afresh.
@@ -119,7 +119,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(aligned, f"id {kind}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+            .mapInArrow(tidy(aligned), f"id {kind}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
             .withColumnRenamed("id", id_col))
 
 
@@ -162,7 +162,7 @@ def count_links(aligned: DataFrame, same: np.ndarray) -> DataFrame:
         a = np.flatnonzero(regular)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(same[a]), pa.array(regular[a])], ["a", "b", "n"])
 
-    return aligned.mapInArrow(counted, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return aligned.mapInArrow(tidy(counted), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def token_alignment(docs: DataFrame, tokenizer: str | None = None, model: str | None = None, id_col: str = "doc_id",
@@ -224,4 +224,4 @@ def token_alignment(docs: DataFrame, tokenizer: str | None = None, model: str |
 
     kind = docs.schema[id_col].dataType.simpleString()
     columns = ", ".join(f"{c} long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    return aligned.mapInArrow(scored, f"id {kind}, {columns}, groups string").withColumnRenamed("id", id_col)
+    return aligned.mapInArrow(tidy(scored), f"id {kind}, {columns}, groups string").withColumnRenamed("id", id_col)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import tidy
 from tidewater.llm.words import WORDS_AND_SIGNS, Slice, slices
 
 UNKNOWN = "und"
@@ -250,5 +251,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     kept = [f"kept_{i}" for i in range(len(names))]
     schema = rows.select(kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    out = rows.mapInArrow(predicted, schema)
+    out = rows.mapInArrow(tidy(predicted), schema)
     return out.select(*(F.col(k).alias(c) for k, c in zip(kept, names)), "lang_pred", "score")

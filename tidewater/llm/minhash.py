@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import stored, tidy
 from tidewater.llm.words import mixed, shingles, slices
 
 BANDS, ROWS = 32, 5
@@ -56,17 +56,20 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return values
 
 
-def further_stars(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges (centre, member) of stars over one bucket's signatures, until each member is close to a centre."""
+def further_stars(marks: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect the members of one bucket as stars around ever new centres would, until each member is close
+    to a centre. ``joined`` members are connected already. There are fewer edges than members: only those that
+    connect something new are returned, and the search ends when all is connected."""
+    root = np.where(joined, joined.argmax(), np.arange(len(marks)))
     left, ones, others = np.arange(len(marks)), [], []
-    while len(left) > 1:
-        centre, left = left[0], left[1:]
-        agreement = (marks[left] == marks[centre]).mean(1)
-        found = left[agreement >= LEAST_AGREEMENT]
-        ones.append(np.full(len(found), centre))
-        others.append(found)
-        left = left[agreement < COVERED_AGREEMENT]
-    return (np.concatenate(ones), np.concatenate(others)) if ones else (left[:0], left[:0])
+    while len(left) > 1 and (root != root[0]).any():
+        agreement = (marks[left[1:]] == marks[left[0]]).mean(1)
+        met = np.unique(root[np.append(left[0], left[1:][agreement >= LEAST_AGREEMENT])])
+        ones += [met[0]] * (len(met) - 1)
+        others += met[1:].tolist()
+        root[np.isin(root, met)] = met[0]
+        left = left[1:][agreement < COVERED_AGREEMENT]
+    return np.array(ones, int), np.array(others, int)
 
 
 def _starred(table: pa.Table) -> pa.Table:
@@ -74,8 +77,9 @@ def _starred(table: pa.Table) -> pa.Table:
     table = table.sort_by("band")
     bands, keys = table.column("band").to_numpy(), table.column("set_key").to_numpy()
     marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS)
+    joined = table.column("close").to_numpy(zero_copy_only=False).astype(bool)
     edges = np.append(np.flatnonzero(np.diff(bands, prepend=bands[0] - 1)), len(bands))
-    found = np.concatenate([a + np.stack(further_stars(marks[a:b])) for a, b in zip(edges, edges[1:])], 1)
+    found = np.concatenate([a + np.stack(further_stars(marks[a:b], joined[a:b])) for a, b in zip(edges, edges[1:])], 1)
     return pa.table({"a": keys[found[0]], "b": keys[found[1]]})
 
 
@@ -173,7 +177,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    signed = stored(texts.mapInArrow(_signed(shingle_words), f"id {kind}, text_hash long, n_shingles long, "
+    signed = stored(texts.mapInArrow(tidy(_signed(shingle_words)), f"id {kind}, text_hash long, n_shingles long, "
                                      "set_key long, bands array<long>, marks binary"), "signatures")
     sets = signed.where("id IS NOT NULL AND set_key IS NOT NULL")
 
@@ -200,7 +204,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
                    .mapInArrow(judged, "a long, b long, close boolean, bands array<long>, marks binary"), "first_stars")
 
     # Members not close to their bucket's centre: a large rest is cut into blocks, and each pair of blocks compared.
-    rest = first.where("bands IS NOT NULL").select(F.explode("bands").alias("band"), F.col("b").alias("set_key"), "marks")
+    rest = first.where("bands IS NOT NULL").select(F.explode("bands").alias("band"), F.col("b").alias("set_key"), "marks", "close")
     counts = stored(rest.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "rests")
     tasks = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // TASK_MEMBERS
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
@@ -233,7 +237,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
 
     columns = ["set_key", "cluster", "blocks", "block", "task"]
     hashes = (texts.join(placed, ["id", "text_hash"]).select(*columns, "text")
-              .mapInArrow(full_sets, ", ".join(f"{c} long" for c in columns) + ", hashes array<long>"))
+              .mapInArrow(tidy(full_sets), ", ".join(f"{c} long" for c in columns) + ", hashes array<long>"))
     paired = hashes.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     links = (paired.groupBy("task", "blocks", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
              .applyInArrow(_linked(percent), "a long, b long"))

@@ -10,6 +10,7 @@ rate follows from its own probabilities and the gradients so far, so no rate is
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import stored, tidy
 from tidewater.llm.words import slices
 
 BITS = 18
@@ -91,19 +92,23 @@ def fit_steps(measured: DataFrame, n_domains: int, weights: np.ndarray | None, s
     Without ``weights`` the targets are the present shares to the power ``smoothing``, which lifts
     rare domains. Targets are scaled so that the domain most above its weight keeps its tokens and
     the others grow: mixing repeats documents rather than losing them."""
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how they change with a step in each direction."""
         def summed(batches):
             for batch in batches:
                 shares = batch.column("shares").flatten().to_numpy().reshape(-1, n_domains)
-                tokens = (batch.column("n_tokens").to_numpy() * rates(shares, steps)) @ shares
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_domains)), pa.array(tokens)], ["k", "tokens"])
+                tokens, rate = batch.column("n_tokens").to_numpy(), rates(shares, steps)
+                effect = (shares * (tokens * (rate > 0))[:, None]).T @ shares
+                sums = np.concatenate([(tokens * rate) @ shares, effect.ravel()])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["k", "tokens"])
         found = measured.mapInArrow(summed, "k long, tokens double").groupBy("k").agg(F.sum("tokens").alias("tokens")).collect()
-        out = np.zeros(n_domains)
+        out = np.zeros(n_domains * (n_domains + 1))
         for row in found:
             out[row["k"]] = row["tokens"]
-        return out
+        return out[:n_domains], out[n_domains:].reshape(n_domains, n_domains)
 
-    now = start = totals([])
+    now, effect = totals([])
+    start = now
     if not start.sum():
         return []
     weights = start ** smoothing if weights is None else weights
@@ -111,8 +116,11 @@ def fit_steps(measured: DataFrame, n_domains: int, weights: np.ndarray | None, s
     goal = weights * (start[weights > 0] / weights[weights > 0]).max()
     steps: list[np.ndarray] = []
     while len(steps) < most and (np.abs(now - goal) > tolerance * np.maximum(goal, 1)).any():
-        steps.append((now - goal) / np.maximum(start, 1))
-        now = totals(steps)
+        # Scaled by the curvature of the squares: domains that the classifier hardly tells apart need long steps.
+        steps.append(np.linalg.lstsq(effect, now - goal, rcond=1e-9)[0])
+        now, effect = totals(steps)
+    if (np.abs(now - goal) > tolerance * np.maximum(goal, 1)).any():
+        warnings.warn(f"target shares {goal / goal.sum()} cannot be reached; the nearest found are {now / now.sum()}", stacklevel=2)
     return steps
 
 
@@ -142,7 +150,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, weights: Mapping[str, floa
         return measured
 
     added = "n_tokens long, shares array<double>, rate double"
-    small = stored(docs.select(text_col).mapInArrow(measuring(0, 0, []), added), "shares")
+    small = stored(docs.select(text_col).mapInArrow(tidy(measuring(0, 0, [])), added), "shares")
     given = None if weights is None else np.array([float(weights.get(d, 0)) for d in model.domains])
     steps = fit_steps(small.select("n_tokens", "shares"), n_domains, given) if n_domains else []
     rows = docs.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(sent)))
@@ -150,5 +158,5 @@ def mixing_rates(docs: DataFrame, model: DomainModel, weights: Mapping[str, floa
                                             "rate": F.lit(0.0)}).schema
     chance = F.pmod(F.xxhash64("kept_0", "n_tokens"), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
-    return (rows.mapInArrow(measuring(len(names), sent.index(text_col), steps), schema).withColumn("copies", copies.cast("int"))
+    return (rows.mapInArrow(tidy(measuring(len(names), sent.index(text_col), steps)), schema).withColumn("copies", copies.cast("int"))
             .withColumnsRenamed({f"kept_{i}": c for i, c in enumerate(names)}))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import numbered, stored
+from tidewater.llm.tables import numbered, stored, tidy
 
 #: Unicode white space. Byte-level BPE never joins a word to the white space after it, so a text
 #: can be encoded word by word, each with the white space before it.
@@ -95,7 +95,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
                 ["id", "piece", "start", "length", "ids_crc32"])
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"))
+            .mapInArrow(tidy(cut), f"id {kind}, piece int, start long, length long, ids_crc32 long"))
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -12,6 +12,8 @@ by interval expansion, and a first step sees to it that strings which could be e
    backwards, breadth first, so the common prefixes of neighbouring suffixes come out by
    increasing length. At ``length`` the search stops: boundaries without a value yet lie between
    suffixes that share at least that much.
+   An anchor whose stretches would not fit into one transform, as a passage shared by very many documents has where it
+   begins and ends, is settled in parts of any number: a hash of each of its windows is counted instead.
 4. Repeated windows are traced back to all their places, united, and cut out.
 """
 
@@ -21,16 +23,20 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import stored, tidy
 from tidewater.llm.words import mixed, slices, text_bytes
 
 #: Anchors have a quarter of the passage length, and at most so many bytes.
 ANCHOR_BYTES = 100
 #: Bytes of stretches that a task aims at, and that one transform holds at least where there are more.
 TASK_BYTES, BLOCK_BYTES = 16 << 20, 1 << 20
+#: Bytes of different stretches of one anchor beyond which its windows are counted one by one.
+MOST_BYTES = 4 << 20
+#: Texts are searched in slices of this size, as a slice needs some 80 times its own.
+SLICE_BYTES = 1 << 18
 _PLACE_BITS = np.uint64(28)
 
 
@@ -52,7 +58,7 @@ def _stretches(length: int):
     def found(batches):
         for batch in batches:
             texts, parts = batch.column("text"), []
-            for part in slices(texts):
+            for part in slices(texts, limit=SLICE_BYTES):
                 n = len(part.data)
                 if n < length:
                     continue
@@ -172,12 +178,41 @@ def _expanded(length: int):
     return expanded
 
 
+def _window_hashes(length: int):
+    def hashed(batches):
+        """A hash of every window of the wanted stretches."""
+        for batch in batches:
+            wanted = batch.column("wanted").to_pylist()
+            for part in slices(batch.column("text"), limit=SLICE_BYTES):
+                found = [(part.offsets[row] + x["start"], x["windows"], x["anchor"], x["stretch"])
+                         for row in range(len(part.offsets) - 1) for x in wanted[part.start + row]]
+                if not found:
+                    continue
+                first, windows, anchor, stretch = (np.array(c, np.int64) for c in zip(*found))
+                at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+                start = np.repeat(first, windows) + at
+                columns = np.repeat(anchor, windows), np.repeat(stretch, windows), at, part.hashes(start, start + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "stretch", "at", "window"])
+    return hashed
+
+
+def _counted_windows(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Repeated parts of the wanted stretches, found by counting equal windows, as ``anchor, stretch, from, to``."""
+    windows = stored(texts.join(wanted, "row_hash").select("text", "wanted").mapInArrow(
+        tidy(_window_hashes(length)), "anchor long, stretch long, at long, window long"), "windows")
+    again = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated_windows")
+    place = Window.partitionBy("anchor", "stretch").orderBy("at")
+    return (windows.join(again, "window").withColumn("run", F.col("at") - F.row_number().over(place))
+            .groupBy("anchor", "stretch", "run").agg(F.min("at").alias("from"), (F.max("at") + length).alias("to"))
+            .select("anchor", "stretch", "from", "to"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``text_hash`` and ``spans`` (byte ranges, which may overlap) of every text with a repeated passage."""
     texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.xxhash64(id_col, text_col).alias("row_hash"),
                         F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
     function, schema = _stretches(length)
-    rows = stored(texts.mapInArrow(function, schema), "stretches")
+    rows = stored(texts.mapInArrow(tidy(function), schema), "stretches")
     # Written first: Spark splits a frequent anchor over several tasks only in a join of two plain tables.
     again = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
                    .where("n > 1"), "anchors")
@@ -186,8 +221,13 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row_hash", "start", "windows")).alias("at")), "kinds")
 
     # One copy of each stretch whose anchor has others too, with its bytes.
-    wanted = kinds.where("several").groupBy("at.row_hash").agg(
-        F.collect_list(F.struct("anchor", "stretch", "at.start", "at.windows")).alias("wanted"))
+    large = stored(kinds.where("several").groupBy("anchor").agg(F.sum(F.col("at.windows") + length).alias("bytes"))
+                   .where(F.col("bytes") > MOST_BYTES).select("anchor"), "large_anchors")
+
+    def wanted(some: DataFrame) -> DataFrame:
+        return some.groupBy("at.row_hash").agg(F.collect_list(F.struct("anchor", "stretch", "at.start", "at.windows")).alias("wanted"))
+
+    small = kinds.where("several").join(large, "anchor", "left_anti")
 
     def cut(batches):
         for batch in batches:
@@ -198,10 +238,12 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
                                              ["anchor", "stretch", "bytes"])
 
-    total = kinds.where("several").agg(F.sum(F.col("at.windows") + length)).first()[0] or 0
+    total = small.agg(F.sum(F.col("at.windows") + length)).first()[0] or 0
     task = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // TASK_BYTES))
-    parts = (texts.join(wanted, "row_hash").select("text", "wanted").mapInArrow(cut, "anchor long, stretch long, bytes binary")
+    parts = (texts.join(wanted(small), "row_hash").select("text", "wanted").mapInArrow(tidy(cut), "anchor long, stretch long, bytes binary")
              .groupBy(task.alias("task")).applyInArrow(_expanded(length), "anchor long, stretch long, from long, to long"))
+    if large.take(1):
+        parts = parts.union(_counted_windows(texts, wanted(kinds.where("several").join(large, "anchor")), length))
     whole = kinds.where("n > 1").select("anchor", "stretch", F.lit(0).cast("long").alias("from"),
                                         (F.col("at.windows") - 1 + length).alias("to"))
     once = kinds.where("n = 1").select("anchor", "stretch")
@@ -271,4 +313,4 @@ def drop_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", te
     schema = rows.drop("text", "text_hash").withColumns(
         {c: F.lit(0).cast("long") for c in ("n_bytes", "n_removed", "n_spans")} | {c: F.lit("") for c in ("kept_sha256", "kept_text")}).schema
     return (rows.join(repeated_spans(docs, length, id_col, text_col), "text_hash", "left").drop("text_hash")
-            .mapInArrow(cut, schema).withColumnsRenamed({f"kept_{i}": c for i, c in enumerate(names)}))
+            .mapInArrow(tidy(cut), schema).withColumnsRenamed({f"kept_{i}": c for i, c in enumerate(names)}))

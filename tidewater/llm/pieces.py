@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import shipped
+from tidewater.llm.tables import shipped, tidy
 from tidewater.llm.words import SLICE_BYTES
 
 SPACE = "▁"
@@ -258,7 +258,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text_col: str = "te
 
     schema = rows.withColumn("text", F.array(F.lit(0))).withColumnRenamed("text", "ids")
     schema = schema.withColumn("decoded", F.lit("")).schema if decoded else schema.schema
-    return rows.mapInArrow(encoded, schema).withColumnsRenamed({"ids": out, "decoded": decoded or "decoded"} | {f"kept_{i}": c for i, c in enumerate(kept)})
+    return rows.mapInArrow(tidy(encoded), schema).withColumnsRenamed({"ids": out, "decoded": decoded or "decoded"} | {f"kept_{i}": c for i, c in enumerate(kept)})
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, ids_col: str = "piece_ids", out: str = "text") -> DataFrame:
@@ -288,4 +288,4 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, ids_col: str = "
                 first = last
 
     schema = rows.withColumn("ids", F.lit("")).withColumnRenamed("ids", "text").schema
-    return rows.mapInArrow(decoded, schema).withColumnsRenamed({"text": out} | {f"kept_{i}": c for i, c in enumerate(kept)})
+    return rows.mapInArrow(tidy(decoded), schema).withColumnsRenamed({"text": out} | {f"kept_{i}": c for i, c in enumerate(kept)})

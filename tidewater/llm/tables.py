@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,18 @@ def shipped(spark: SparkSession, value: object) -> Callable[[], object]:
     return lambda: pickle.loads(packed.value)
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``function`` over Arrow batches, which gives free memory back to the system when it is done. Spark goes on using
+    a task's Python process, and one that kept its largest size would add to that of every later stage."""
+    def run(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim:
+            trim(0)
+    return run
+
+
 def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
              rows: int, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Add ``out``: a number from 0, without gaps, for the rows of each value of ``keys``.

@@ -33,16 +33,14 @@ def _matrix(column) -> np.ndarray:
 
 
 def pruned_graph(vectors: np.ndarray, degree: int = DEGREE, slack: float = 1.2, pool: int = 96) -> list[np.ndarray]:
-    """Each unit vector's neighbours: of its ``pool`` nearest, nearest first, those that no chosen
-    neighbour is closer to by the factor ``slack``."""
-    out = []
+    """Each unit vector's neighbours: of its ``pool`` nearest and ever fewer of those further away, nearest first,
+    those that no chosen neighbour is closer to by the factor ``slack``. The far ones lead out of a tight group."""
+    out, n = [], len(vectors) - 1
+    ranks = np.unique(np.append(np.arange(min(pool, n)), np.geomspace(pool, n - 1, 64).astype(int) if n > pool else []).astype(int))
     for first in range(0, len(vectors), 512):
         near = vectors[first:first + 512] @ vectors.T
         near[np.arange(len(near)), np.arange(first, first + len(near))] = -2
-        most = min(pool, len(vectors) - 1)
-        best = np.argpartition(-near, most - 1, 1)[:, :most] if most else np.zeros((len(near), 0), int)
-        for row, some in enumerate(best):
-            some = some[np.argsort(-near[row, some], kind="stable")]
+        for row, some in enumerate(np.argsort(-near, 1, kind="stable")[:, ranks]):
             far = np.sqrt(np.maximum(0, 2 - 2 * near[row, some]))
             between = np.sqrt(np.maximum(0, 2 - 2 * vectors[some] @ vectors[some].T))
             open_, chosen = np.ones(len(some), bool), []
@@ -184,7 +182,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, leas
     centres = _centres(nodes, sample_rows)
     while True:
         found = _graph_links(nodes, centres, overlap, least)
-        if overlap >= max(map(len, centres.values()), default=1) or _recall(nodes, found, least, audit_rows) >= least_recall:
+        recall = _recall(nodes, found, least, audit_rows)
+        if recall >= least_recall:
+            break
+        if overlap >= max(map(len, centres.values()), default=1):
+            if recall < 0.9:
+                raise RuntimeError(f"the graph finds only {recall:.0%} of the links")
             break
         overlap *= 2
     edges = found.select(F.col("node").alias("a"), F.explode("linked").alias("b"))
