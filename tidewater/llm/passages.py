@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored, tidy
+from tidewater.llm.tables import Scratch, stored, tidy
 from tidewater.llm.words import mixed, slices, text_bytes
 
 #: Anchors have a quarter of the passage length, and at most so many bytes.
@@ -212,11 +212,13 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.xxhash64(id_col, text_col).alias("row_hash"),
                         F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
     function, schema = _stretches(length)
-    rows = stored(texts.mapInArrow(tidy(function), schema), "stretches")
+    all_stretches = Scratch(texts.mapInArrow(tidy(function), schema), "stretches")
+    rows = all_stretches.rows
     # Written first: Spark splits a frequent anchor over several tasks only in a join of two plain tables.
     again = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
                    .where("n > 1"), "anchors")
     rows = stored(rows.join(again.select("anchor", (F.col("a") != F.col("b")).alias("several")), "anchor"), "anchored")
+    all_stretches.drop()
     kinds = stored(rows.groupBy("anchor", "stretch", "several").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row_hash", "start", "windows")).alias("at")), "kinds")
 

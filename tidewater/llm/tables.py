@@ -32,6 +32,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """A table written as ``stored`` does, as ``rows``, that is dropped once a later table has taken its place."""
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self._spark, self._path = df.sparkSession, fresh_dir(df.sparkSession, f"llm/{purpose}")
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shipped(spark: SparkSession, value: object) -> Callable[[], object]:
     """A function that gives tasks ``value``, which is broadcast once. It may be of a class of this
     package even where workers have no copy of it. Its size must not depend on the data's."""
