@@ -98,6 +98,10 @@ def test_alignment_is_that_of_a_walk_through_the_bytes(spark, library, texts):
     best = collections.defaultdict(int)
     for (_, b), n in count.items():
         best[b] = max(best[b], n)
+    for r in align_tokens(_table(spark, texts)).collect():
+        groups = want[r["doc_id"]]
+        assert (r["a_ids"], r["b_ids"]) == ([i for a, _ in groups for i in a], [i for _, b in groups for i in b])
+        assert (r["a_sizes"], r["b_sizes"]) == ([len(a) for a, _ in groups], [len(b) for _, b in groups])
     rows = token_alignment(_table(spark, texts)).collect()
     assert len(rows) == len(want)
     for r in rows:

@@ -31,7 +31,7 @@ from tidewater.llm.tables import shipped, stored, tidy
 from tidewater.llm.words import text_bytes
 
 #: Words whose A ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 def byte_tokens(path: str) -> list[bytes]:
@@ -64,7 +64,7 @@ def word_pattern(pieces: PieceModel) -> re.Pattern:
 
 
 def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", packed: bool = False) -> DataFrame:
     """One row per document: ``id_col``, the ids ``a_ids`` and ``b_ids``, and the groups in order, as the
     number of tokens that each takes of either (``a_sizes``, ``b_sizes``).
 
@@ -72,7 +72,8 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
     SentencePiece file ``model``, which adds the space. Strings that look like special tokens are
     ordinary text. A null or empty text has no tokens, nor has one that B does not spell in the
     same bytes (B reads "▁" as a space). Repeated rows and null ids are kept; other columns are ignored;
-    an empty table gives an empty result.
+    an empty table gives an empty result. ``packed`` gives the ids as bytes, and a bit for each token that ends a
+    group in place of the sizes: a quarter of the room in files and in memory.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     spark = docs.sparkSession
@@ -83,6 +84,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
     def aligned(batches):
         vocabulary, a_lengths, pattern = sent()
         encode_a, encode_b = WordEncoder(ranks.value), PieceEncoder(vocabulary)
+        widths = id_bytes(len(a_lengths), vocabulary.size)
         for batch in batches:
             for first, last in slice_rows(batch.column("text")):
                 if len(encode_a) > REMEMBERED_WORDS:
@@ -111,6 +113,10 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
                 b_last = np.searchsorted(b_ends, a_ends[a_last])
                 text = np.searchsorted(np.cumsum(a_counts), a_last, "right")
                 groups = np.bincount(text, minlength=len(texts))
+                if packed:
+                    columns = [*_packed(a_ids, a_counts, a_last, widths[0]), *_packed(b_ids, b_counts, b_last, widths[1])]
+                    yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "a", "a_ends", "b", "b_ends"])
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), lists(a_ids.astype(np.int32), a_counts), lists(b_ids.astype(np.int32), b_counts),
                      lists(np.diff(a_last, prepend=-1).astype(np.int32), groups),
@@ -118,8 +124,9 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
                     ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(tidy(aligned), f"id {kind}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+    columns = ("a binary, a_ends binary, b binary, b_ends binary" if packed else
+               "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(tidy(aligned), f"id {kind}, {columns}")
             .withColumnRenamed("id", id_col))
 
 
@@ -130,31 +137,59 @@ def _joined(words: list[bytes], n_words: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.frombuffer(b"".join(words), "<i4"), sizes[ends] - sizes[ends - n_words]
 
 
-def _parts(batches, tokens: int = 250_000):
-    """The batches in slices of about so many A tokens; a longer text is a slice of its own."""
+def id_bytes(*vocabularies: int) -> tuple[int, ...]:
+    """How many bytes an id of each vocabulary takes when packed."""
+    return tuple(2 if n <= 1 << 16 else 4 for n in vocabularies)
+
+
+def _packed(ids: np.ndarray, counts: np.ndarray, last: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
+    """Each text's ids as bytes, and a bit for each id that ends a group, from whole bytes on."""
+    room = -(-counts // 8) * 8
+    place = np.arange(len(ids)) + np.repeat(np.cumsum(room) - room - np.cumsum(counts) + counts, counts)
+    bits = np.zeros(room.sum(), np.uint8)
+    bits[place[last]] = 1
+    return _binary(ids.astype(f"<u{size}").tobytes(), size * counts), _binary(np.packbits(bits).tobytes(), room // 8)
+
+
+def _binary(data: bytes, lengths: np.ndarray) -> pa.Array:
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(ids: pa.Array, ends: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids, how many each text has, and where those stand that end a group."""
+    (lengths, data), (room, bits) = (_bytes(column) for column in (ids, ends))
+    counts, room = lengths // size, 8 * room
+    used = np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room) < np.repeat(counts, room)
+    return data.view(f"<u{size}").astype(np.int64), counts, np.flatnonzero(np.unpackbits(bits)[used])
+
+
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return np.diff(offsets), np.ascontiguousarray(data)
+
+
+def _parts(batches, size: int = 1 << 19):
+    """The batches in slices of about so many bytes of A ids; a longer text is a slice of its own."""
     for batch in batches:
-        ends = np.cumsum(pc.list_value_length(batch.column("a_ids")).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch.column("a")).to_numpy(), dtype=np.int64)
         first = 0
         while first < len(ends):
-            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + tokens, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right")))
             yield batch.slice(first, last - first)
             first = last
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """All ids, and where the last A and B token of every group stands among them."""
-    a_ids, b_ids, a_sizes, b_sizes = (batch.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    return a_ids, b_ids, np.cumsum(a_sizes, dtype=np.int64) - 1, np.cumsum(b_sizes, dtype=np.int64) - 1
-
-
-def count_links(aligned: DataFrame, same: np.ndarray) -> DataFrame:
+def count_links(packed: DataFrame, same: np.ndarray, sizes: tuple[int, int]) -> DataFrame:
     """How often each pair of ids ends a group: ``a``, ``b`` and ``n``, at most one row for each token of a
-    vocabulary and each way to end it. ``same`` is the identity map."""
+    vocabulary and each way to end it. ``same`` is the identity map;
+    ``sizes`` are the bytes of an A and of a B id in the packed alignment."""
     def counted(batches):
         regular = np.zeros(len(same), np.int64)
         for batch in _parts(batches):
-            a_ids, b_ids, a_last, b_last = _links(batch)
-            a, b = a_ids[a_last].astype(np.int64), b_ids[b_last].astype(np.int64)
+            (a, _, a_last), (b, _, b_last) = (_unpacked(batch.column(c), batch.column(f"{c}_ends"), n) for c, n in zip("ab", sizes))
+            a, b = a[a_last], b[b_last]
             alike = same[a] == b
             regular += np.bincount(a[alike], minlength=len(same))
             pairs, n = np.unique(a[~alike] << 32 | b[~alike], return_counts=True)
@@ -162,7 +197,7 @@ def count_links(aligned: DataFrame, same: np.ndarray) -> DataFrame:
         a = np.flatnonzero(regular)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(same[a]), pa.array(regular[a])], ["a", "b", "n"])
 
-    return aligned.mapInArrow(tidy(counted), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return packed.mapInArrow(tidy(counted), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def token_alignment(docs: DataFrame, tokenizer: str | None = None, model: str | None = None, id_col: str = "doc_id",
@@ -175,8 +210,9 @@ def token_alignment(docs: DataFrame, tokenizer: str | None = None, model: str |
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces, a_tokens = piece_model(model), byte_tokens(path)
     same = identity_map(a_tokens, pieces)
-    aligned = stored(align_tokens(docs, tokenizer, model, id_col, text_col).withColumnRenamed(id_col, "id"), "alignment")
-    table = count_links(aligned, same).toArrow()
+    aligned = stored(align_tokens(docs, tokenizer, model, id_col, text_col, packed=True).withColumnRenamed(id_col, "id"), "alignment")
+    sizes = id_bytes(len(a_tokens), pieces.size)
+    table = count_links(aligned, same, sizes).toArrow()
     a, b, n = (table.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
     best = np.zeros(pieces.size, np.int64)
     np.maximum.at(best, b, n)
@@ -196,11 +232,11 @@ def token_alignment(docs: DataFrame, tokenizer: str | None = None, model: str |
             yield one(batch, pairs, n, best, decimals)
 
     def one(batch, pairs, n, best, decimals):
-        a_ids, b_ids, a_last, b_last = _links(batch)
-        a_counts, b_counts, groups = (pc.list_value_length(batch.column(c)).to_numpy().astype(np.int64)
-                                      for c in ("a_ids", "b_ids", "a_sizes"))
-        count = n[np.searchsorted(pairs, a_ids[a_last].astype(np.int64) << 32 | b_ids[b_last])] if len(a_last) else np.zeros(0, np.int64)
-        text = np.repeat(np.arange(len(groups)), groups)
+        (a_ids, a_counts, a_last), (b_ids, b_counts, b_last) = (
+            _unpacked(batch.column(c), batch.column(f"{c}_ends"), k) for c, k in zip("ab", sizes))
+        count = n[np.searchsorted(pairs, a_ids[a_last] << 32 | b_ids[b_last])] if len(a_last) else np.zeros(0, np.int64)
+        text = np.searchsorted(np.cumsum(a_counts), a_last, "right")
+        groups = np.bincount(text, minlength=len(a_counts))
         sums, tops = np.zeros(len(groups), np.int64), np.zeros(len(groups), np.int64)
         np.add.at(sums, text, count)
         np.add.at(tops, text, count == best[b_ids[b_last]])
