@@ -34,8 +34,8 @@ def decode_events(feed: DataFrame, value: str = "value") -> DataFrame:
 
 
 def change_rows(events: DataFrame, db: str = "ops", table: str = "t1",
-                distinct: bool = True) -> DataFrame:
-    """Typed change rows of table ``db.table``, one per change.
+                distinct: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed change rows of table ``db.table``, one per change, with the feed's ``keep`` columns.
 
     ``id`` is the after image's key, or the before image's for a delete. Events equal in
     ``(file, pos, row, id)`` are one change delivered more than once.
@@ -43,7 +43,7 @@ def change_rows(events: DataFrame, db: str = "ops", table: str = "t1",
     ev = events.where(F.col("valid") & (F.col("__ev.source.db") == db)
                       & (F.col("__ev.source.table") == table))
     rows = ev.select(
-        F.col("__ev.op").alias("op"),
+        *keep, F.col("__ev.op").alias("op"),
         F.when(F.col("__ev.op") == "d", F.col("__ev.before.id"))
          .otherwise(F.col("__ev.after.id")).alias("id"),
         F.col("__ev.before").alias("before"), F.col("__ev.after").alias("after"),
@@ -153,6 +153,28 @@ def row_versions(changes: DataFrame, name: str = "name", key: str = "id") -> Dat
             .select("id", F.col("version").cast("int"), "name", F.col("ts_ms").alias("valid_from"), "valid_to"))
 
 
+def contradictions(changes: DataFrame, key: str = "id", name: str = "name") -> DataFrame:
+    """The changes whose before image is not what the row's previous change left, with that image as ``left``
+    (null: no row). Snapshot reads contradict nothing. A lost change shows up here at the next change of its row.
+
+    The look at the previous change is a scan cut at the log's files, so a row that changes all the time is spread over tasks.
+    """
+    place = ["phase", "file", "pos", "row"]
+    steps = changes.withColumns({
+        "phase": F.when(F.col("is_snapshot"), 0).otherwise(1), "__key": F.coalesce(key, F.lit("")), "__null": F.col(key).isNull()})
+    steps = steps.withColumn("__this", F.struct(*place, F.when(F.col("op") != "d", F.col("after")).alias("image")))
+    steps = ordered_prefix(steps, "__this", place, "__last", keys=["__key", "__null"], inclusive=False, blocks=["phase", "file"])
+    left, before = F.col("__last.image"), F.col("before")
+    same = (left.isNull() == before.isNull()) & left[key].eqNullSafe(before[key]) & left[name].eqNullSafe(before[name])
+    return steps.where((F.col("op") != "r") & ~same).select(*changes.columns, left.alias("left"))
+
+
+def changes_per_file(rows: DataFrame, record: str = "feed_offset") -> DataFrame:
+    """``(file, records, changes)``: the feed records that hold changes of each log file, resent ones included, and the changes."""
+    each = rows.groupBy("file", "pos", "row", "id").agg(F.count_distinct(record).alias("records"))
+    return each.groupBy("file").agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("changes"))
+
+
 def cdc_columns(rows: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
     return rows.select(*columns)
 

@@ -63,6 +63,16 @@ def lazy_width(source: DataFrame, column: str, rows_per_block: int, min_blocks:
     return source.agg(F.coalesce(width, F.lit(1)).cast("long").alias("w")).scalar()
 
 
+def lazy_time_width(source: DataFrame, column: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+    """The block width for event times, as a scalar subquery. It comes from the range that holds the middle 98 percent
+    of the rows, so a few wild clocks cannot widen the blocks until a busy key's rows all share one."""
+    few = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    ends = F.percentile_approx(F.col(column), [0.01, 0.99], 1000)
+    blocks = F.least(F.lit(MAX_BLOCKS), F.greatest(F.lit(few), F.ceil(F.count(F.lit(1)) / F.lit(max(1, rows_per_block)))))
+    width = F.greatest(F.lit(1), F.ceil((ends[1].cast("double") - ends[0].cast("double") + 1) / blocks))
+    return source.agg(F.coalesce(width, F.lit(1)).cast("long").alias("w")).scalar()
+
+
 def lazy_block_of(order_col: str, width: Column) -> Column:
     """Monotone block number for a width known only when the plan runs. Division and floor
     in floating point are monotone, which is all a block number needs."""

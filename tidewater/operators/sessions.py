@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.prefix import (DEFAULT_ROWS_PER_BLOCK, lazy_block_of, lazy_width,
+from tidewater.operators.prefix import (DEFAULT_ROWS_PER_BLOCK, lazy_block_of, lazy_time_width,
                                         ordered_prefix)
 
 
@@ -26,8 +26,7 @@ def session_windows(rows: DataFrame, gap_ms: int = 10_000, keys: Sequence[str] =
                     rows_per_block: int | None = None) -> DataFrame:
     """``(keys..., session_start, session_end, cnt, total)``: one row per session."""
     keys = list(keys)
-    shuffle_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    width = lazy_width(rows, time_col, rows_per_block or DEFAULT_ROWS_PER_BLOCK, shuffle_parts)
+    width = lazy_time_width(rows, time_col, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
     # One block column for both scans: the second reuses the first's partitioning and sort.
     rows = rows.withColumn("__tblk", lazy_block_of(time_col, width))
     order = [time_col, tiebreak]

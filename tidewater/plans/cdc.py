@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import cdc
+from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
 # Typed, de-duplicated changes of ops.t1 in DuckDB.
@@ -51,6 +53,19 @@ v AS (SELECT *, sum(live::INTEGER) OVER w AS version, lead(ts_ms) OVER w AS vali
 SELECT id, version::INTEGER AS version, name, ts_ms AS valid_from, valid_to FROM v WHERE live
 """
 
+CDC_FEED_AUDIT_SQL = f"""
+WITH c AS (SELECT *, CASE WHEN is_snapshot THEN 0 ELSE 1 END AS phase, CASE WHEN op <> 'd' THEN after END AS image FROM ({_CHANGES})),
+p AS (SELECT *, lag(image) OVER (PARTITION BY id ORDER BY phase, file, pos, row) AS was FROM c),
+b AS (SELECT file, count(*)::BIGINT AS changes,
+             count(*) FILTER (WHERE op <> 'r' AND ((was IS NULL) <> (before IS NULL) OR was.id IS DISTINCT FROM before.id
+                                                   OR was.name IS DISTINCT FROM before.name))::BIGINT AS broken
+      FROM p GROUP BY file),
+r AS (SELECT j->'source'->>'file' AS file, count(DISTINCT feed_offset)::BIGINT AS records
+      FROM (SELECT feed_offset, value::JSON AS j FROM change_feed WHERE value IS NOT NULL)
+      WHERE (j->>'op') IN ('r', 'c', 'u', 'd') AND (j->'source'->>'db') = 'ops' AND (j->'source'->>'table') = 't1' GROUP BY 1)
+SELECT b.file, records, changes, broken FROM b JOIN r ON b.file IS NOT DISTINCT FROM r.file
+"""
+
 
 def _changes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     """Typed changes of ops.t1. Without ``distinct`` a change resent at a later offset stays
@@ -83,3 +98,21 @@ def cdc_group_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each row of ``ops.t1``, with the times from which and until which it held."""
     return cdc.row_versions(_changes(spark, data_dir))
+
+
+def cdc_feed_audit(spark: SparkSession, data_dir: str, broken_path: str | None = None) -> DataFrame:
+    """Per log file: feed records, changes of ``ops.t1``, and changes that contradict the one before, which a feed
+    without losses never has.
+
+    The contradicting changes are written to ``broken_path`` (by default a new folder under ``spark.checkpoint.dir``),
+    each with the image that the previous change left, so that the rows to read again from the database are known.
+    """
+    path = broken_path or f"{fresh_dir(spark, 'cdc_feed_audit')}/broken_changes"
+    cdc.contradictions(_changes(spark, data_dir)).write.parquet(path)
+    events = cdc.decode_events(read_table(spark, data_dir, "change_feed"))
+    counts = cdc.changes_per_file(cdc.change_rows(events, distinct=False, keep=["feed_offset"]))
+    none = F.lit(0).cast("bigint")
+    broken = spark.read.parquet(path).groupBy("file").agg(F.count(F.lit(1)).alias("broken"))
+    both = counts.withColumn("broken", none).unionByName(
+        broken.select("file", none.alias("records"), none.alias("changes"), "broken"))
+    return both.groupBy("file").agg(*[F.sum(c).alias(c) for c in ("records", "changes", "broken")])
