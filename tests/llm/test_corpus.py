@@ -8,9 +8,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tidewater.llm import language
 from tidewater.llm.language import fit_languages, predict_languages
 from tidewater.llm.lines import drop_repeated_units
 from tidewater.llm.minhash import near_copies
@@ -18,9 +20,10 @@ from tidewater.llm.mixing import fit_domains, mixing_rates
 from tidewater.llm.packing import best_fit, pack_documents
 from tidewater.llm.passages import drop_passages, repeated_starts
 from tidewater.llm.quality_model import fit_quality, quality_scores
-from tidewater.llm.quality_rules import quality_verdicts
+from tidewater.llm.quality_rules import RULES, quality_verdicts
 from tidewater.llm.sharding import assign_shards, least_loaded
 from tidewater.llm.vectors import near_vectors
+from tidewater.llm.words import slices
 
 # Extra columns have names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, size long, id string, spans string, text_hash string"
@@ -147,6 +150,14 @@ def test_shards_hold_equal_bytes_and_keep_copies_together(spark, texts):
     for shard in {r["shard"] for r in rows}:
         own = sorted(r["slot"] for r in rows if r["shard"] == shard)
         assert own == list(range(len(own)))
+    data = [(i, (text or "").encode()) for i, text, _ in texts]
+    assert collections.Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == collections.Counter(
+        (i, len(b) + 1, zlib.crc32(b)) for i, b in data)
+    loads, groups = collections.Counter(), collections.Counter()
+    for r in rows:
+        loads[r["shard"]] += r["size"]
+        groups[r["text_crc32"]] += r["size"]
+    assert len(loads) == 4 and max(loads.values()) - min(loads.values()) <= max(groups.values())
     assert least_loaded([(1, 5), (2, 4), (3, 3), (4, 2)], 2) == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
@@ -195,6 +206,19 @@ def test_quality_rules_count_repeated_words(spark, texts):
         r = got[i]
         assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"]) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
+        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert r["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+
+
+def test_quality_verdict_follows_every_threshold(spark):
+    # Made-up texts: one sound, and the same with too many signs, capitals or repeated lines, or without its common words.
+    rng = random.Random(6)
+    sound = "\n".join(" ".join(["the", "of", *("".join(rng.choices("abcdeilnrst", k=5)) for _ in range(8))]) for _ in range(12))
+    spoilt = [sound.replace(" ", " # $ "), sound.upper(), "\n".join([sound, *[sound.split("\n")[0]] * 12]), re.sub(r"\b(the|of)\b", "zzzzz", sound)]
+    rows = {r["doc_id"]: r for r in quality_verdicts(_table(spark, [(i, t, None) for i, t in enumerate([sound, *spoilt])])).collect()}
+    assert [rows[i]["kept"] for i in range(5)] == [True, False, False, False, False]
+    for r in rows.values():
+        assert r["kept"] == (not r["base_failed"] and all(least <= r[name] <= most for name, least, most in RULES))
 
 
 def test_repeated_units_keep_the_first_place(spark):
@@ -204,6 +228,23 @@ def test_repeated_units_keep_the_first_place(spark):
     assert got == {1: (f"Start here. {unit} And on.", 0), 2: ("other", 1), 3: ("", 0)}
 
 
+def test_whole_units_against_a_plain_loop(spark):
+    # Made-up units of nine words, each a line; the first place in order of document and line stays.
+    rng = random.Random(7)
+    units = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(9)) for _ in range(40)]
+    docs = [(i, [rng.choice(units) for _ in range(rng.randint(1, 6))]) for i in range(60)]
+    seen, want = set(), {}
+    for i, lines in docs:
+        kept = []
+        for line in lines:
+            if line not in seen:
+                kept.append(line)
+            seen.add(line)
+        want[i] = kept
+    got = drop_repeated_units(_table(spark, [(i, "\n".join(lines), None) for i, lines in docs])).collect()
+    assert {r["doc_id"]: [x for x in r["text"].split("\n") if x] for r in got} == want
+
+
 def test_repeated_passages_of_short_sentences_go_as_a_whole(spark):
     passage = "Come in. Sit down here. Have some tea. It is hot. Mind it."
     docs = _table(spark, [(1, f"First text. {passage} Then one left.", None), (2, f"Another text. {passage} They stayed.", None),
@@ -213,6 +254,25 @@ def test_repeated_passages_of_short_sentences_go_as_a_whole(spark):
                    3: ("Come in. ---\nSomething else.", 0), 4: ("--- !!!", 0)}
 
 
+def test_word_scores_sum_over_all_segmentations():
+    chance = {b"a": 0.3, b"b": 0.2, b"ab": 0.25, b"ba": 0.05, b"aba": 0.2}
+
+    def total(word):
+        return sum(p * total(word[len(x):]) for x, p in chance.items() if word.startswith(x)) if word else 1.0
+
+    pieces = list(chance)
+    hashes = language._piece_hashes(pieces)
+    order = np.argsort(hashes)
+    chances = np.array([[chance[pieces[k]]] for k in order] + [[0.0]])
+    words = ["a", "aba", "abaab", "bbabababa", "ac"]
+    part, = slices(pa.array(words), lower=True)
+    at, lengths, word = language._stretches(part, part.offsets[:-1], part.offsets[1:])
+    rising = np.argsort(lengths, kind="stable")
+    ahead = language._forward(language._lattice(part, language._Index(hashes[order]), at[rising], lengths[rising]), chances)
+    for k, row in enumerate(rising):
+        assert ahead[lengths[row], k, 0] == pytest.approx(total(words[word[row]].encode()))
+
+
 def test_languages_and_mixing(spark, texts):
     docs = _table(spark, texts)
     found = predict_languages(docs, fit_languages(docs.where("doc_id % 5 <> 0")), keep=("lang",)).collect()
