@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidewater.plans import cdc, counters, lines, readings, words
+from tidewater.plans import cdc, counters, levels, lines, readings, words
 
 JVM_ONLY = [
     words.word_count_batch, words.word_top_k, words.running_word_counts,
@@ -15,6 +15,7 @@ JVM_ONLY = [
     readings.approx_distinct_sensors_per_window, readings.approx_level_percentiles_per_sensor,
     lines.sensor_lines_parse, lines.window_event_trigger_job, lines.running_count_resume,
     counters.counter_reshard_split, cdc.cdc_current_table, cdc.cdc_group_count_changelog,
+    levels.sensor_level_despike, levels.sensor_flood_alarms, levels.network_level_overview, levels.feed_reconciliation,
 ]
 
 
