@@ -359,3 +359,25 @@ def test_end_marks_in_texts_are_one_token(spark):
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         assert got[i] == (len(ids), zlib.crc32(ids.tobytes()))
+
+
+def test_links_lead_across_shards(spark, monkeypatch):
+    """A tight group that is far larger than a shard keeps all of its links, and one id on two vectors its rows."""
+    monkeypatch.setattr("tidewater.llm.vectors.SHARD_NODES", 60)
+    monkeypatch.setattr("tidewater.llm.vectors.VISITORS", 100)
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=24)
+    vectors = np.concatenate([centre + 0.25 * rng.normal(size=(500, 24)), rng.normal(size=(300, 24))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, (799, (-vectors[3]).tolist(), 1)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors(table).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    close = unit @ unit.T >= 0.93
+    links = {r["vec_id"]: r["n_links"] for r in got}
+    assert len(got) == 801
+    assert sum(links[i] for i in range(500)) >= 0.98 * (close[:500].sum() - 500)
+    assert all(links[i] <= close[i].sum() - 1 for i in range(799))
+    component = np.arange(800)
+    while (least := np.where(close, component, 800).min(1)).tolist() != component.tolist():
+        component = least
+    assert np.mean([r["component_id"] == component[r["vec_id"]] for r in got]) >= 0.99

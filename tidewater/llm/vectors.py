@@ -5,10 +5,11 @@
 2. Each shard builds a flat graph: a node's nearest neighbours, robustly pruned, so that a
    neighbour which a closer one already leads to is left out. A node's lists from all its shards
    are united.
-3. In its nearest shard, each node searches from the shard's medoid: greedily to its own place,
-   then outwards over all neighbours within range. Every link found is verified in double precision.
-4. Recall is audited against all vectors for a sample of queries; below ``least_recall`` the
-   graph is built again with twice the overlap.
+3. Each node searches every shard that can hold a vector within range, which its distance to the border
+   between two centres tells: greedily from the nearest medoid to its own place, then outwards over all
+   neighbours within range. Every link is verified in double precision and counted in its home shard.
+4. Recall is audited against all vectors for a sample of queries; below ``least_recall`` more shards
+   are searched and the graph is built again with twice the overlap.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ SHARD_NODES = 3000
 DEGREE = 32
 #: Similarity below the threshold at which a search still goes on from a vector.
 MARGIN = 0.05
+#: Medoids of a shard from which searches start, and visiting nodes that one task takes for each shard.
+STARTS = 32
+VISITORS = 20_000
+#: Shards that a node joins at most, so that a shard stays small enough for one task.
+MOST_OVERLAP = 8
 
 
 def _matrix(column) -> np.ndarray:
@@ -53,18 +59,31 @@ def pruned_graph(vectors: np.ndarray, degree: int = DEGREE, slack: float = 1.2,
     return out
 
 
-def range_search(vectors: np.ndarray, graph: list[np.ndarray], start: int, query: int, least: float) -> np.ndarray:
-    """The nodes found within ``least`` of node ``query``: greedy from ``start``, then outwards."""
-    target = vectors[query]
-    at, best = start, vectors[start] @ target
-    while at != query and len(graph[at]):
+def medoids(vectors: np.ndarray, n: int = STARTS) -> np.ndarray:
+    """The most central unit vector, then again and again the one that is furthest from all before it."""
+    chosen = [int((vectors @ vectors.mean(0)).argmax())]
+    near = vectors @ vectors[chosen[0]]
+    while len(chosen) < min(n, len(vectors)):
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, vectors @ vectors[chosen[-1]])
+    return np.array(chosen)
+
+
+def range_search(vectors: np.ndarray, graph: list[np.ndarray], starts: np.ndarray, target: np.ndarray, least: float,
+                 own: int | None = None) -> np.ndarray:
+    """The nodes found within ``least`` of ``target``: greedy from the nearest of ``starts``, then outwards.
+    ``own`` is the target's own node, if it has one here; it is not returned."""
+    near = vectors[starts] @ target
+    at, best = starts[near.argmax()], near.max()
+    while at != own and len(graph[at]):
         near = vectors[graph[at]] @ target
         if near.max() <= best:
             break
         at, best = graph[at][near.argmax()], near.max()
     seen = np.zeros(len(vectors), bool)
-    seen[[at, query]] = True
-    found, frontier = [np.array([at])] if at != query and best >= least else [], np.unique([at, query])
+    frontier = np.unique([at] if own is None else [at, own])
+    seen[frontier] = True
+    found = [np.array([at])] if at != own and best >= least else []
     while len(frontier):
         new = np.unique(np.concatenate([graph[x] for x in frontier])).astype(int)
         new = new[~seen[new]]
@@ -75,6 +94,21 @@ def range_search(vectors: np.ndarray, graph: list[np.ndarray], start: int, query
     return np.concatenate(found) if found else np.zeros(0, int)
 
 
+def _linked_groups(vectors: np.ndarray, graph: list[np.ndarray], least: float) -> np.ndarray:
+    """For each node the first node that links of the graph lead to."""
+    a, b = np.repeat(np.arange(len(graph)), [len(x) for x in graph]), np.concatenate([*graph, np.zeros(0, int)]).astype(int)
+    close = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= least
+    a, b, group = a[close], b[close], np.arange(len(graph))
+    while True:
+        first = group.copy()
+        np.minimum.at(first, group[a], group[b])
+        np.minimum.at(first, group[b], group[a])
+        first = first[first[group]]
+        if (first == group).all():
+            return group
+        group = first
+
+
 def _build(table: pa.Table) -> pa.Table:
     ids = table.column("node").to_numpy()
     graph = pruned_graph(_matrix(table.column("vector")))
@@ -83,21 +117,25 @@ def _build(table: pa.Table) -> pa.Table:
 
 def _search(least: float):
     def search(table: pa.Table) -> pa.Table:
-        ids, vectors = table.column("node").to_numpy(), _matrix(table.column("vector"))
-        order = np.argsort(ids)
-        graph = []
-        for near in table.column("near").to_pylist():
-            at = np.minimum(np.searchsorted(ids[order], near), len(ids) - 1).astype(int)
-            graph.append(order[at[ids[order][at] == near]])
-        weight, medoid = table.column("weight").to_numpy(), int((vectors @ vectors.mean(0)).argmax())
+        table = table.sort_by("role")  # members of the shard first, then visitors
+        ids, vectors, role = table.column("node").to_numpy(), _matrix(table.column("vector")), table.column("role").to_numpy()
+        members, weight = int((role < VISITOR).sum()), table.column("weight").to_numpy()
+        order = np.argsort(ids[:members])
+        graph, inside = [], ids[:members][order]
+        for near in table.column("near").to_pylist()[:members]:
+            at = np.minimum(np.searchsorted(inside, near), members - 1).astype(int)
+            graph.append(order[at[inside[at] == near]])
+        local, starts = vectors[:members], medoids(vectors[:members]) if members else None
+        group, counted = _linked_groups(local, graph, least), np.where(role == HOME, weight, 0)
         a, links, linked = [], [], []
-        for query in np.flatnonzero(table.column("home").to_numpy(zero_copy_only=False)):
-            found = range_search(vectors, graph, medoid, query, least)
+        for query in np.flatnonzero(table.column("asks").to_numpy(zero_copy_only=False)) if members else ():
+            own = query if query < members else None
+            found = range_search(local, graph, starts, vectors[query], least, own)
+            if own is None and not len(found):
+                continue
             a.append(ids[query])
-            links.append(int(weight[found].sum() + weight[query] - 1))
-            # A pruned link always leads over two closer ones, so the graph's own links connect all.
-            near = graph[query][vectors[graph[query]] @ vectors[query] >= least]
-            linked.append(ids[np.union1d(near, found[:DEGREE]).astype(int)])
+            links.append(int(counted[found].sum() + (weight[query] - 1 if role[query] == HOME else 0)))
+            linked.append(ids[np.unique(group[found if own is None else np.append(found, own)])])
         return pa.table({"node": pa.array(a, pa.int64()), "n_links": pa.array(links, pa.int64()),
                          "linked": pa.array(linked, pa.list_(pa.int64()))})
     return search
@@ -121,25 +159,58 @@ def _centres(nodes: DataFrame, sample_rows: int) -> dict[int, np.ndarray]:
     return out
 
 
-def _graph_links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, least: float) -> DataFrame:
+#: What a node is to a shard: its home, one that it overlaps, or one that it only searches.
+HOME, OVERLAP, VISITOR = range(3)
+
+
+def _roles(vectors: np.ndarray, centres: np.ndarray, overlap: int, range_: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, shard and role wherever a vector belongs to a shard or can have a vector within ``range_`` there.
+
+    A vector's home is the centre with the largest product, so the border between two homes is a plane, and what
+    lies behind it is at least as far away as the plane.
+    """
+    near = vectors @ centres.T
+    rank = np.argsort(np.argsort(-near, 1, kind="stable"), 1)
+    home = rank.argmin(1)
+    squares = (centres ** 2).sum(1)
+    between = np.sqrt(np.maximum(1e-12, squares[home][:, None] + squares - 2 * centres[home] @ centres.T))
+    border = (near.max(1)[:, None] - near) / between
+    rows, shards = np.nonzero((rank < overlap) | (border <= range_))
+    place = rank[rows, shards]
+    return rows, shards, np.where(place == 0, HOME, np.where(place < overlap, OVERLAP, VISITOR))
+
+
+def _graph_links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, reach: float, least: float) -> DataFrame:
+    """``node``, ``n_links`` and ``linked`` for each shard that a node searched."""
+    range_ = reach * float(np.sqrt(2 - 2 * least))
+
     def dealt(batches):
         for batch in batches:
-            vectors, rows, shards, home = _matrix(batch.column("vector")), [], [], []
-            for row, label in enumerate(batch.column("label").to_pylist()):
-                nearest = np.argsort(-(centres[label] @ vectors[row]))[:overlap] if label in centres else [0]
-                rows += [row] * len(nearest)
-                shards += [int(x) for x in nearest]
-                home += [True] + [False] * (len(nearest) - 1)
-            out = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(shards, pa.int64()), pa.array(home, pa.bool_())],
-                                             [*out.schema.names, "shard", "home"])
-
-    schema = nodes.withColumns({"shard": F.lit(0).cast("long"), "home": F.lit(True)}).schema
-    members = stored(nodes.mapInArrow(dealt, schema), "shards")
+            labels, vectors = batch.column("label").to_numpy(), _matrix(batch.column("vector"))
+            for label in np.unique(labels):
+                own = np.flatnonzero(labels == label)
+                for part in np.array_split(own, -(-len(own) * len(centres.get(label, [0])) // 1_000_000)):
+                    if label in centres:
+                        rows, shards, roles = _roles(vectors[part], centres[label], overlap, range_)
+                    else:
+                        rows, shards, roles = np.arange(len(part)), np.zeros(len(part), int), np.zeros(len(part), int)
+                    out = batch.take(pa.array(part[rows]))
+                    yield pa.RecordBatch.from_arrays([*out.columns, pa.array(shards, pa.int64()), pa.array(roles, pa.int32())],
+                                                     [*out.schema.names, "shard", "role"])
+
+    schema = nodes.withColumns({"shard": F.lit(0).cast("long"), "role": F.lit(0)}).schema
+    rows = stored(nodes.mapInArrow(dealt, schema), "shards")
+    members = rows.where(F.col("role") < VISITOR)
     lists = members.groupBy("label", "shard").applyInArrow(_build, "node long, near array<long>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    return stored(members.join(united, "node").groupBy("label", "shard")
-                  .applyInArrow(_search(least), "node long, n_links long, linked array<long>"), "links")
+    # A shard that many nodes visit is searched in several tasks, each with all of its members.
+    tasks = rows.groupBy("label", "shard").agg((1 + F.floor(F.count_if(F.col("role") == VISITOR) / VISITORS)).cast("int").alias("tasks"))
+    turn = F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int")
+    here = members.join(united, "node").join(tasks, ["label", "shard"]).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    visiting = (rows.where(F.col("role") == VISITOR).join(tasks, ["label", "shard"])
+                .withColumns({"near": F.lit(None).cast("array<long>"), "task": turn}))
+    return stored(here.unionByName(visiting).withColumn("asks", turn == F.col("task")).drop("tasks")
+                  .groupBy("label", "shard", "task").applyInArrow(_search(least), "node long, n_links long, linked array<long>"), "links")
 
 
 def _recall(nodes: DataFrame, found: DataFrame, least: float, audit_rows: int) -> float:
@@ -169,7 +240,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, leas
     reachable by links; ``kept`` marks the vectors that carry it. Vectors link with nothing if they or
     their label are null, if they are zero or empty, or hold null or non-finite numbers; so do rows
     with a null id, whose component is null. Repeated rows each keep their row and count as one
-    vector. All vectors of a label must have one length. An empty table gives an empty result.
+    vector; different vectors with one id keep their rows too, and their links may be added up. All vectors of a label must have one length. An empty table gives an empty result.
     """
     double = F.transform(vector_col, lambda x: x.cast("double"))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).cast("long").alias("label"), double.alias("raw"))
@@ -180,19 +251,21 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, leas
     nodes = stored(rows.where("vector IS NOT NULL").groupBy("label", "vector")
                    .agg(F.min("id").cast("long").alias("node"), F.count_distinct("id").alias("weight")), "nodes")
     centres = _centres(nodes, sample_rows)
+    reach = 0.5
     while True:
-        found = _graph_links(nodes, centres, overlap, least)
+        links = _graph_links(nodes, centres, overlap, reach, least)
+        found = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         recall = _recall(nodes, found, least, audit_rows)
         if recall >= least_recall:
             break
-        if overlap >= max(map(len, centres.values()), default=1):
+        if reach >= 1 and overlap >= min(MOST_OVERLAP, max(map(len, centres.values()), default=1)):
             if recall < 0.9:
                 raise RuntimeError(f"the graph finds only {recall:.0%} of the links")
             break
-        overlap *= 2
-    edges = found.select(F.col("node").alias("a"), F.explode("linked").alias("b"))
+        overlap, reach = min(2 * overlap, MOST_OVERLAP), 1.0
+    edges = links.select(F.col("node").alias("a"), F.explode("linked").alias("b"))
     roots = connected_components(edges).withColumnRenamed("id", "node")
-    named = (nodes.join(found.select("node", "n_links"), "node").join(roots, "node", "left")
+    named = (nodes.join(found, "node").join(roots, "node", "left")
              .select("label", "vector", "n_links", F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (rows.join(named, ["label", "vector"], "left")
