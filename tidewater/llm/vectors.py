@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import connected_components
 from tidewater.llm.tables import stored
 
-SHARD_NODES = 3000
+#: Nodes that a shard is home to, about. Each is compared with all others of its shard when the graph is built.
+SHARD_NODES = 1000
 DEGREE = 32
 #: Similarity below the threshold at which a search still goes on from a vector.
 MARGIN = 0.05
@@ -94,6 +95,14 @@ def range_search(vectors: np.ndarray, graph: list[np.ndarray], starts: np.ndarra
     return np.concatenate(found) if found else np.zeros(0, int)
 
 
+def both_ways(graph: list[np.ndarray]) -> list[np.ndarray]:
+    """The graph with every edge in both directions, so that no node is left without a way to it."""
+    n = len(graph)
+    a, b = np.repeat(np.arange(n), [len(x) for x in graph]), np.concatenate([*graph, np.zeros(0, int)]).astype(int)
+    edges = np.unique(np.concatenate([a * n + b, b * n + a]))
+    return np.split(edges % n, np.searchsorted(edges, n * np.arange(1, n))) if n else []
+
+
 def _linked_groups(vectors: np.ndarray, graph: list[np.ndarray], least: float) -> np.ndarray:
     """For each node the first node that links of the graph lead to."""
     a, b = np.repeat(np.arange(len(graph)), [len(x) for x in graph]), np.concatenate([*graph, np.zeros(0, int)]).astype(int)
@@ -125,6 +134,7 @@ def _search(least: float):
         for near in table.column("near").to_pylist()[:members]:
             at = np.minimum(np.searchsorted(inside, near), members - 1).astype(int)
             graph.append(order[at[inside[at] == near]])
+        graph = both_ways(graph)
         local, starts = vectors[:members], medoids(vectors[:members]) if members else None
         group, counted = _linked_groups(local, graph, least), np.where(role == HOME, weight, 0)
         a, links, linked = [], [], []
