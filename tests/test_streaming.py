@@ -226,6 +226,28 @@ def test_seen_ids_take_little_room(spark, tmp_path):
     assert sorted((r["first"], r["last"]) for r in seen.table.read(spark, 1).collect()) == [(-5, -1), (0, 65_535), (65_536, 99_999)]
 
 
+def test_many_far_apart_ids_are_not_gathered_in_one_task(spark, tmp_path):
+    seen = SeenIds(str(tmp_path / "seen"), "seq")
+    seen.table.buckets = 1
+    ids = spark.range(200_000).selectExpr("id * 3000000 AS seq")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        assert seen.new(ids.unionAll(ids), 0).count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert seen.table.read(spark, 1).where("first = last").count() == 200_000
+    assert len(list((tmp_path / "seen" / "run=0-1" / "__bucket=0").glob("part-*.parquet"))) > 1
+
+
+def test_large_micro_batches_are_cut_into_many_partitions(spark, tmp_path):
+    from tidewater.streaming.runtime import run_each
+    _write_files(str(tmp_path / "src"), [[(1, "a", 0, 1)]])
+    cut = []
+    run_each(_stream(spark, str(tmp_path / "src")), lambda df, _: cut.append(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+             str(tmp_path / "ck"))
+    assert cut == [8 * spark.sparkContext.defaultParallelism]
+
+
 def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
     from datetime import datetime, timedelta
 
