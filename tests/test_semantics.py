@@ -321,3 +321,10 @@ def test_user_fold_sends_one_partial_per_partition_for_a_hot_key(spark):
     assert got["hot"] == sum(v for _, k, v in rows if k == "hot")
     partials = partial_reduce(df, ["id"], "vc", lambda a, b: a + b)
     assert partials.where("id = 'hot'").count() <= df.rdd.getNumPartitions()
+
+
+def test_rows_are_dealt_to_more_tasks_than_the_session_sets_when_there_are_many(spark):
+    from tidewater.operators.prefix import ROWS_PER_TASK, spread
+    rows = spark.range(100).withColumnRenamed("id", "k")
+    assert spread(rows, 100, ["k"]) is rows
+    assert spread(rows, 20 * ROWS_PER_TASK, ["k"]).rdd.getNumPartitions() == 20

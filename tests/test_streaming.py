@@ -358,6 +358,16 @@ def test_hourly_sink_restart_and_compaction(spark, tmp_path):
     assert written == [(dst / "2026-03-02 08" / p).read_bytes() for p in parts]
 
 
+def test_hourly_files_are_written_without_sorting_a_tasks_lines(spark, tmp_path, monkeypatch):
+    from tidewater.streaming import sinks
+    _write_files(str(tmp_path / "src"), [[(1, "a", 0, 1)]])
+    name, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(sinks, "run_available", lambda writer: open_files.append(int(spark.conf.get(name))))
+    sinks.hourly_file_sink(sinks.sensor_text_lines(_stream(spark, str(tmp_path / "src"))), str(tmp_path / "files"), str(tmp_path / "ck"))
+    assert open_files == [sinks.OPEN_FILES] and spark.conf.get(name) == before
+
+
 def test_compacted_parts_are_bounded_by_age(spark, tmp_path):
     from tidewater.streaming import sinks
     lines = [("h1", f"line {i}", (BASE + pd.Timedelta(minutes=i)).to_pydatetime()) for i in range(60)] + [("h2", "open", BASE.to_pydatetime())]

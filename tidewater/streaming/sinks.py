@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ from tidewater.streaming.seen import SeenIds
 SHANGHAI = "Asia/Shanghai"
 HOUR_PATTERN = "yyyy-MM-dd HH"
 
+#: Text files that one task keeps open; with more folders it sorts the lines that are left.
+OPEN_FILES = 64
+
 
 def hour_bucket(ts: str = "arrived_at", zone: str = SHANGHAI, pattern: str = HOUR_PATTERN,
                 session_zone: str = "UTC"):
@@ -55,6 +59,19 @@ def sensor_text_lines(readings: DataFrame, ts: str = "arrived_at", zone: str = S
                            render_sensor().alias("value"), *keep)
 
 
+@contextmanager
+def _side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Writes begun in here keep up to ``OPEN_FILES`` files open for each task and fill them as lines come in, instead of
+    sorting a task's lines by folder first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool = True,
                      interval: str = "2 seconds", max_records_per_file: int | None = None) -> StreamingQuery:
     """Write ``(bucket, value)`` rows as text files under ``path/bucket=<hour>``."""
@@ -62,9 +79,8 @@ def hourly_file_sink(lines: DataFrame, path: str, checkpoint: str, bounded: bool
               .option("checkpointLocation", checkpoint))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if bounded:
-        return run_available(writer)
-    return start(writer, processingTime=interval)
+    with _side_by_side(lines.sparkSession):
+        return run_available(writer) if bounded else start(writer, processingTime=interval)
 
 
 def _sized_parts(lines: DataFrame, max_bytes: int, keys: list[str]) -> DataFrame:
@@ -75,18 +91,21 @@ def _sized_parts(lines: DataFrame, max_bytes: int, keys: list[str]) -> DataFrame
     start just before a part is full; only lines longer than half of ``max_bytes`` can exceed it.
     """
     sized = lines.withColumns({"bytes": (F.octet_length("value") + 1).cast("bigint"), "h": F.xxhash64("value")})
-    placed = ordered_prefix(sized, "bytes", ["h", "value"], "upto", op="sum", keys=keys, inclusive=False)
-    longest = sized.agg(F.coalesce(F.max("bytes"), F.lit(1)).alias("longest")).scalar()
-    step = F.greatest(F.lit(-(-max_bytes // 2)), F.lit(max_bytes + 1) - longest)
+    found = sized.agg(F.min("h"), F.max("h"), F.count(F.lit(1)), F.coalesce(F.max("bytes"), F.lit(1))).first()
+    placed = ordered_prefix(sized, "bytes", ["h", "value"], "upto", op="sum", keys=keys, inclusive=False, span=tuple(found[:3]))
+    step = F.lit(max(-(-max_bytes // 2), max_bytes + 1 - found[3]))
     return placed.withColumn("part", F.floor(F.col("upto") / step).cast("long")).drop("upto")
 
 
 def _write_parts(parts: DataFrame, staging: str, target: str, name: Callable[[str], str]) -> None:
     """Write the lines of each (bucket, part) by a task of its own, then move them to ``target/<bucket>/<name(part)>``.
-    A name that is taken belongs to an earlier attempt with the same lines, and is left alone."""
+    A name that is taken belongs to an earlier attempt with the same lines, and is left alone.
+
+    A task writes its parts side by side as lines come in, so it never sorts a whole part in memory."""
     spark = parts.sparkSession
-    (parts.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "h", "value").select("bucket", "part", "value")
-     .write.mode("overwrite").partitionBy("bucket", "part").text(staging))
+    with _side_by_side(spark):
+        (parts.select("bucket", "part", "value").repartition("bucket", "part")
+         .write.mode("overwrite").partitionBy("bucket", "part").text(staging))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for bucket in fs.listStatus(path(staging)):
@@ -156,10 +175,11 @@ def roll_parts(spark: SparkSession, lines: DataFrame, dst: str, open_from: str |
     newest = lines.agg(F.max("bucket")).first()[0] if open_from is None else open_from
     closed = lines.where(F.col("bucket") < F.lit(newest))
     done = spark.read.parquet(manifest) if path_exists(spark, manifest) else spark.createDataFrame([], "bucket string, part string, bytes bigint")
-    closed = closed.join(done.select("bucket").distinct(), "bucket", "left_anti")
+    # One row for each hour: sent to the lines, as an hour's lines would all meet in one task.
+    closed = closed.join(F.broadcast(done.select("bucket").distinct()), "bucket", "left_anti")
     first = closed.groupBy("bucket").agg(F.min("written_at").alias("__first"))
     age = F.floor((F.unix_seconds("written_at") - F.unix_seconds("__first")) / F.lit(max_age_s)).cast("long")
-    aged = closed.join(first, "bucket").select("bucket", "value", age.alias("age"))
+    aged = closed.join(F.broadcast(first), "bucket").select("bucket", "value", age.alias("age"))
     parts = _sized_parts(aged, max_bytes, ["bucket", "age"]).withColumn("part", F.concat_ws("-", "age", "part")).persist()
     try:
         _write_parts(parts, f"{dst}/_staging/{uuid.uuid4().hex}", dst, lambda part: f"{prefix}-{part}{suffix}")
