@@ -248,6 +248,25 @@ def test_large_micro_batches_are_cut_into_many_partitions(spark, tmp_path):
     assert cut == [8 * spark.sparkContext.defaultParallelism]
 
 
+def test_partitions_follow_the_size_of_a_micro_batch(spark):
+    from tidewater.streaming.runtime import in_shares
+    name, cut = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(name)
+    work = in_shares(lambda df, _: cut.append(int(df.sparkSession.conf.get(name))))
+    for splits in (1, 4, 50):
+        work(spark.range(0, 100, 1, splits), 0)
+    assert cut == [32, 128, 200]
+    assert spark.conf.get(name) == before
+
+
+def test_stored_windows_are_joined_by_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    from tidewater.operators import prefix
+    from tidewater.plans.streams import _by_pane
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 10)
+    panes = spark.range(300).selectExpr("string(id) AS id", "0L AS window_start", "10L AS window_end")
+    assert _by_pane(panes).rdd.getNumPartitions() == 30
+
+
 def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
     from datetime import datetime, timedelta
 
