@@ -259,6 +259,17 @@ def test_partitions_follow_the_size_of_a_micro_batch(spark):
     assert spark.conf.get(name) == before
 
 
+def test_a_whole_keyed_table_is_merged_by_as_many_tasks_as_its_size_needs(spark, tmp_path, monkeypatch):
+    from tidewater.operators import prefix
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 10)
+    table = KeyedTable(str(tmp_path / "table"), "k bigint, n bigint", ["k"], {"n": "sum(n)"})
+    for batch in range(2):
+        table.put(spark.range(150).selectExpr("id AS k", "1L AS n"), batch)
+    merged = table.read(spark)
+    assert merged.rdd.getNumPartitions() == 30
+    assert merged.where("n = 2").count() == 150
+
+
 def test_stored_windows_are_joined_by_as_many_tasks_as_their_number_needs(spark, monkeypatch):
     from tidewater.operators import prefix
     from tidewater.plans.streams import _by_pane
