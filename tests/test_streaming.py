@@ -278,6 +278,14 @@ def test_stored_windows_are_joined_by_as_many_tasks_as_their_number_needs(spark,
     assert _by_pane(panes).rdd.getNumPartitions() == 30
 
 
+def test_records_without_an_id_are_kept_in_the_same_pass(spark, tmp_path):
+    seen = SeenIds(str(tmp_path / "seen"), "seq")
+    rows = spark.range(100).selectExpr("if(id % 2 = 0, null, id % 10) AS seq")
+    new = seen.new(rows, 0)
+    assert sorted(r["seq"] or 0 for r in new.collect()) == [0] * 50 + [1, 3, 5, 7, 9]
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
 def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
     from datetime import datetime, timedelta
 
