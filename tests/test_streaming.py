@@ -11,7 +11,7 @@ from tidewater.operators import triggers, windows
 from tidewater.operators.running import running_total
 from tidewater.operators.watermark import drop_late, mark_late
 from tidewater.schemas import READINGS
-from tidewater.streaming import event_time
+from tidewater.streaming import event_time, sinks
 from tidewater.streaming.ingest import land_feed, landed
 from tidewater.streaming.keyed_table import KeyedTable
 from tidewater.streaming.runtime import run_available
@@ -286,6 +286,15 @@ def test_records_without_an_id_are_kept_in_the_same_pass(spark, tmp_path):
     assert new._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
 
 
+def test_lines_that_fit_into_one_part_are_not_sorted(spark):
+    lines = spark.createDataFrame([("h1", "a" * 9), ("h1", "b" * 9), ("h2", "c" * 9)], "bucket string, value string")
+    one = sinks._sized_parts(lines, 30, ["bucket"])
+    assert "Window" not in one._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["part"] for r in one.collect()} == {0}
+    two = sinks._sized_parts(lines, 19, ["bucket"])
+    assert sorted((r["bucket"], r["part"]) for r in two.collect()) == [("h1", 0), ("h1", 1), ("h2", 0)]
+
+
 def test_records_far_behind_land_and_copies_sent_again_do_not(spark, tmp_path):
     from datetime import datetime, timedelta
 

@@ -88,13 +88,19 @@ def _sized_parts(lines: DataFrame, max_bytes: int, keys: list[str]) -> DataFrame
 
     A line's part is ``floor(bytes before it / step)``, from an ordered prefix sum (block scan, so a large bucket is
     spread over tasks) in a deterministic order (hash, then text). ``step`` leaves room for the longest line, which may
-    start just before a part is full; only lines longer than half of ``max_bytes`` can exceed it.
+    start just before a part is full; only lines longer than half of ``max_bytes`` can exceed it. Where all lines of every
+    one of ``keys`` fit into a first part, their order decides nothing and the scan is left out.
     """
     sized = lines.withColumns({"bytes": (F.octet_length("value") + 1).cast("bigint"), "h": F.xxhash64("value")})
-    found = sized.agg(F.min("h"), F.max("h"), F.count(F.lit(1)), F.coalesce(F.max("bytes"), F.lit(1))).first()
+    each = sized.groupBy(*keys).agg(F.min("h").alias("lo"), F.max("h").alias("hi"), F.count(F.lit(1)).alias("n"),
+                                    F.max("bytes").alias("longest"), F.sum("bytes").alias("all"))
+    found = each.agg(F.min("lo"), F.max("hi"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("longest"), F.lit(1)),
+                     F.coalesce(F.max("all"), F.lit(0))).first()
+    step = max(-(-max_bytes // 2), max_bytes + 1 - found[3])
+    if found[4] <= step:
+        return sized.withColumn("part", F.lit(0).cast("long"))
     placed = ordered_prefix(sized, "bytes", ["h", "value"], "upto", op="sum", keys=keys, inclusive=False, span=tuple(found[:3]))
-    step = F.lit(max(-(-max_bytes // 2), max_bytes + 1 - found[3]))
-    return placed.withColumn("part", F.floor(F.col("upto") / step).cast("long")).drop("upto")
+    return placed.withColumn("part", F.floor(F.col("upto") / F.lit(step)).cast("long")).drop("upto")
 
 
 def _write_parts(parts: DataFrame, staging: str, target: str, name: Callable[[str], str]) -> None:
