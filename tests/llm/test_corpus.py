@@ -21,6 +21,7 @@ from tidewater.llm.packing import best_fit, pack_documents
 from tidewater.llm.passages import drop_passages, repeated_starts
 from tidewater.llm.quality_model import fit_quality, quality_scores
 from tidewater.llm.quality_rules import RULES, quality_verdicts
+from tidewater.llm.queries import drop_repeated_passages
 from tidewater.llm.sharding import assign_shards, least_loaded
 from tidewater.llm.vectors import near_vectors
 from tidewater.llm.words import slices
@@ -118,6 +119,17 @@ def test_a_passage_in_very_many_surroundings(spark, texts, monkeypatch):
     _assert_cut_byte_by_byte(spark, texts + some)
 
 
+def test_the_passage_query_returns_the_remaining_text(spark, tmp_path):
+    # Made-up letters: one passage of 450 bytes stands in two texts.
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=450))
+    _table(spark, [(1, f"One begins.{passage}One ends.", None), (2, f"Two begins:{passage}two ends.", None), (3, None, None)]) \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in drop_repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r["text"] for i, r in got.items()} == {1: "One begins.One ends.", 2: "Two begins:two ends.", 3: ""}
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in got.values())
+
+
 def test_pipeline_cuts_repeated_passages_by_words(spark):
     # Made-up words of four letters or fewer: 55 of them have under 400 bytes.
     rng = random.Random(8)
